@@ -69,12 +69,12 @@ def workbook_datetime_sql(x: str) -> str:
     )
 
 
+def is_number_text_sql(x: str) -> str:
+    return f"coalesce(regexp_full_match({_trim(x)}, {lit(NUMBER_TEXT[1:-1])}), false)"
+
+
 def amount_text_sql(x: str) -> str:
-    t = _trim(x)
-    return (
-        f"coalesce(CASE WHEN regexp_full_match({t}, {lit(NUMBER_TEXT[1:-1])}) "
-        f"THEN TRY_CAST({t} AS DOUBLE) END, 0.0)"
-    )
+    return f"coalesce(CASE WHEN {is_number_text_sql(x)} THEN TRY_CAST({_trim(x)} AS DOUBLE) END, 0.0)"
 
 
 def clean_amount_sql(x: str) -> str:

@@ -15,10 +15,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.plans import kpis, reporting, warehouse
+from ordermart.plans import audits, conform, kpis, names, reporting, staging, warehouse
 from ordermart.session import output_root
+from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.tables import RawTables
 
+FACT_SCHEMA = (
+    "fact_key long, orderid string, source string, orderdate timestamp_ntz, orderdate_key int, "
+    "shippeddate timestamp_ntz, shippeddate_key int, customer_key long, employee_key long, "
+    "delivered int, freight double, company_norm string, employee_norm string"
+)
+
 WAREHOUSE_TABLES = ["dim_customers", "dim_employees", "dim_temps", "fact_orders"]
 KEY_LINEAGE_TABLE = "order_key_lineage"
 KEY_LINEAGE_COLUMNS = ["fact_key", "source", "customer_via", "employee_via", "source_customerid",
@@ -232,3 +239,216 @@ def cube_points(spark: SparkSession, root: str) -> DataFrame:
 def olap_cube(spark: SparkSession, root: str) -> DataFrame:
     wh = built_warehouse(spark, root)
     return reporting.olap_cube(wh.fact_orders, wh.dim_customers, wh.dim_employees, wh.dim_temps)
+
+
+# ------------------------------------------------------------ conform, union
+
+def conform_customers_sql(spark: SparkSession, root: str) -> DataFrame:
+    return conform.conform_customers_sql(RawTables(spark, root).db_customers)
+
+
+def conform_customers_excel(spark: SparkSession, root: str) -> DataFrame:
+    return conform.conform_customers_excel(RawTables(spark, root).wb_customers)
+
+
+def conform_employees_sql(spark: SparkSession, root: str) -> DataFrame:
+    return conform.conform_employees_sql(RawTables(spark, root).db_employees)
+
+
+def conform_employees_excel(spark: SparkSession, root: str) -> DataFrame:
+    return conform.conform_employees_excel(RawTables(spark, root).wb_employees)
+
+
+def conform_orders_sql(spark: SparkSession, root: str) -> DataFrame:
+    return conform.conform_orders_sql(RawTables(spark, root).db_orders)
+
+
+def conform_orders_excel(spark: SparkSession, root: str) -> DataFrame:
+    return conform.conform_orders_excel(RawTables(spark, root).wb_orders)
+
+
+def union_customer_sources(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return conform.union_customer_sources(raw.db_customers, raw.wb_customers)
+
+
+def union_employee_sources(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return conform.union_employee_sources(raw.db_employees, raw.wb_employees)
+
+
+def company_match_keys(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return names.company_match_keys(raw.db_customers, raw.wb_customers)
+
+
+def employee_match_keys(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return names.employee_match_keys(raw.db_employees, raw.wb_employees)
+
+
+# ------------------------------------------------------- staging, consolidation
+
+STAGED_TABLES = ["customers_norm", "employees_norm", "orders_norm"]
+CONSOLIDATED_TABLES = ["customers_all", "employees_all", "orders_all"]
+
+
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    _write(df, path)
+    return spark.read.parquet(path)
+
+
+def stage_customers(spark: SparkSession, root: str) -> DataFrame:
+    out = output_root(spark, root)
+    return _written(spark, staging.stage_customers(RawTables(spark, root).wb_customers), f"{out}/customers_norm")
+
+
+def stage_employees(spark: SparkSession, root: str) -> DataFrame:
+    out = output_root(spark, root)
+    return _written(spark, staging.stage_employees(RawTables(spark, root).wb_employees), f"{out}/employees_norm")
+
+
+def stage_orders(spark: SparkSession, root: str) -> DataFrame:
+    out = output_root(spark, root)
+    return _written(spark, staging.stage_orders(RawTables(spark, root).wb_orders), f"{out}/orders_norm")
+
+
+def consolidate_customers(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    out = output_root(spark, root)
+    staged = stage_customers(spark, root)
+    return _written(spark, staging.consolidate_customers(raw.db_customers, staged), f"{out}/customers_all")
+
+
+def consolidate_employees(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    out = output_root(spark, root)
+    staged = stage_employees(spark, root)
+    return _written(spark, staging.consolidate_employees(raw.db_employees, staged), f"{out}/employees_all")
+
+
+def consolidate_orders(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    out = output_root(spark, root)
+    staged = stage_orders(spark, root)
+    return _written(spark, staging.consolidate_orders(raw.db_orders, staged), f"{out}/orders_all")
+
+
+# --------------------------------------------------------------------- audits
+
+def customer_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    candidates = conform.union_customer_sources(raw.db_customers, raw.wb_customers)
+    return audits.customer_duplicate_groups(candidates, built_warehouse(spark, root).dim_customers)
+
+
+def employee_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    candidates = conform.union_employee_sources(raw.db_employees, raw.wb_employees)
+    return audits.employee_duplicate_groups(candidates, built_warehouse(spark, root).dim_employees)
+
+
+def orders_missing_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.orders_missing_keys(built_warehouse(spark, root).fact_orders)
+
+
+def id_fallback_audit(spark: SparkSession, root: str) -> DataFrame:
+    wh = built_warehouse(spark, root)
+    return audits.id_fallback_audit(wh.fact_orders, wh.key_lineage, wh.dim_customers, wh.dim_employees)
+
+
+def shipments_outside_calendar(spark: SparkSession, root: str) -> DataFrame:
+    wh = built_warehouse(spark, root)
+    _, last_day = warehouse.calendar_bounds(wh.dim_temps)
+    return audits.shipments_outside_calendar(wh.fact_orders, last_day)
+
+
+def parse_failures_by_source(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return audits.parse_failures_by_source(raw.db_orders, raw.wb_orders)
+
+
+# ------------------------------------------------------------ publish, refresh
+
+# Saved summaries and their group keys.
+SUMMARIES = {"orders_by_country": "country", "orders_by_employee": "employee_name", "orders_by_month": "period"}
+
+
+def _summary_frames(wh: Warehouse) -> dict[str, tuple[str, DataFrame]]:
+    fact = wh.fact_orders
+    return {
+        "orders_by_country": ("country", kpis.kpi_by_country(fact, wh.dim_customers)),
+        "orders_by_employee": ("employee_name", kpis.kpi_by_employee(fact, wh.dim_employees)),
+        "orders_by_month": ("period", kpis.kpi_by_month(fact)),
+    }
+
+
+def write_summaries(wh: Warehouse, out_root: str) -> dict[str, str] | None:
+    """Save the three delivery summaries as headed CSV, unless the fact is empty.
+
+    Each summary is sorted by its key; summaries are small (one row per
+    country, employee name or month), so each is written as one file.
+    """
+    if wh.fact_orders.isEmpty():
+        return None
+    paths = {}
+    for name, (key, df) in _summary_frames(wh).items():
+        path = f"{out_root}/kpi_summaries/{name}"
+        sink_csv(kpis.sort_summary(df, key), path, single_file=True)
+        paths[name] = path
+    return paths
+
+
+def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three summaries and return them stacked (nothing when the fact is empty)."""
+    wh = built_warehouse(spark, root)
+    schema = "summary string, group_key string, total_orders long, delivered long, not_delivered long"
+    paths = write_summaries(wh, output_root(spark, root))
+    if paths is None:
+        return spark.createDataFrame([], schema)
+    frames = []
+    for name, path in paths.items():
+        key = SUMMARIES[name]
+        back = read_summary(spark, path)
+        frames.append(back.select(F.lit(name).alias("summary"), F.col(key).alias("group_key"), *kpis.MEASURES))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved summary back with its measures as long."""
+    df = scan_csv_strings(spark, path)
+    return df.select(*[F.col(c).cast("long").alias(c) if c in kpis.MEASURES else F.col(c) for c in df.columns])
+
+
+def sink_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the employee summary as CSV and read it back as written."""
+    path = f"{output_root(spark, root)}/kpi_summaries/orders_by_employee"
+    sink_csv(kpi_by_employee(spark, root), path)
+    return read_summary(spark, path)
+
+
+def scan_csv_typed_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Reload a fact table written as CSV with its declared schema."""
+    return scan_csv_typed(spark, path, FACT_SCHEMA)
+
+
+def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stage, consolidate, build the warehouse and publish, reporting rows per output."""
+    counts: list[tuple[str, int]] = []
+    for name, job in [("customers_norm", stage_customers), ("employees_norm", stage_employees),
+                      ("orders_norm", stage_orders)]:
+        counts.append((name, job(spark, root).count()))
+    for name, job in [("customers_all", consolidate_customers), ("employees_all", consolidate_employees),
+                      ("orders_all", consolidate_orders)]:
+        counts.append((name, job(spark, root).count()))
+    out = output_root(spark, root)
+    wh = write_warehouse(spark, root, out)
+    with _lock:
+        _built[(spark.sparkContext.applicationId, root, out)] = wh
+    counts += [(name, wh.table(name).count()) for name in WAREHOUSE_TABLES]
+    paths = write_summaries(wh, out) or {}
+    counts += [(name, read_summary(spark, paths[name]).count() if name in paths else 0) for name in SUMMARIES]
+    return spark.createDataFrame(counts, "output_name string, row_count long")

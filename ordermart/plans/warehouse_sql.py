@@ -12,9 +12,7 @@ from ordermart.functions.sql_text import (
     clean_amount_sql,
     concat_filled_sql,
     date_key_sql,
-    light_key_sql,
     match_key_sql,
-    staging_key_sql,
     workbook_datetime_sql,
 )
 
@@ -188,9 +186,13 @@ fact AS (
 """
 
 
-def with_warehouse(select: str) -> str:
-    """A statement over the warehouse tables named dim_c, dim_e, dim_t and fact."""
-    return f"WITH {WAREHOUSE_CTES} {select}"
+def with_warehouse(select: str, extra_ctes: str = "") -> str:
+    """A statement over the warehouse tables named dim_c, dim_e, dim_t and fact.
+
+    ``extra_ctes`` are further ``name AS (...)`` definitions over those tables.
+    """
+    more = f", {extra_ctes}" if extra_ctes else ""
+    return f"WITH {WAREHOUSE_CTES}{more} {select}"
 
 
 DIM_CUSTOMERS_SQL = with_warehouse("SELECT * FROM dim_c")
@@ -208,23 +210,3 @@ ORDER_EMPLOYEE_KEYS_SQL = with_warehouse(
 ORDER_DATE_KEYS_SQL = with_warehouse(
     "SELECT fact_key, orderdate, orderdate_key, shippeddate, shippeddate_key FROM fact"
 )
-
-COMPANY_MATCH_KEYS_SQL = f"""
-SELECT DISTINCT source, load_seq, name, {MK('name')} AS match_key,
-       {staging_key_sql('name')} AS staging_key, {light_key_sql('name')} AS light_key
-FROM (SELECT 'sql' AS source, load_seq, companyname AS name FROM db_customers
-      UNION ALL
-      SELECT 'excel' AS source, load_seq, company AS name FROM wb_customers)
-"""
-
-_STRICT = "(first || ' ' || last)"
-EMPLOYEE_MATCH_KEYS_SQL = f"""
-SELECT DISTINCT source, load_seq, {_STRICT} AS strict_name,
-       {concat_filled_sql('first', 'last')} AS filled_name,
-       {MK(concat_filled_sql('first', 'last'))} AS emp_norm,
-       {staging_key_sql(_STRICT)} AS staging_norm,
-       {light_key_sql(_STRICT)} AS light_norm
-FROM (SELECT 'sql' AS source, load_seq, firstname AS first, lastname AS last FROM db_employees
-      UNION ALL
-      SELECT 'excel' AS source, load_seq, first_name AS first, last_name AS last FROM wb_employees)
-"""

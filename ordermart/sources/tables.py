@@ -12,17 +12,17 @@ from pyspark.sql.types import StructType
 
 from ordermart.sources.files import path_exists
 
-DB_CUSTOMERS = StructType.fromDDL(
+DB_CUSTOMERS = (
     "customerid string, companyname string, contactname string, contacttitle string, "
     "address string, city string, region string, postalcode string, country string, "
     "phone string, fax string, load_seq long"
 )
-DB_EMPLOYEES = StructType.fromDDL(
+DB_EMPLOYEES = (
     "employeeid long, lastname string, firstname string, title string, hiredate timestamp_ntz, "
     "city string, region string, country string, homephone string, notes string, "
     "reportsto long, load_seq long"
 )
-DB_ORDERS = StructType.fromDDL(
+DB_ORDERS = (
     "orderid long, customerid string, employeeid long, orderdate timestamp_ntz, "
     "requireddate timestamp_ntz, shippeddate timestamp_ntz, shipvia int, freight double, "
     "shipname string, shipcity string, shipcountry string, loaded_at timestamp_ntz, load_seq long"
@@ -34,9 +34,9 @@ _WB_PARTY = (
     "zip_postal_code string, country_region string, web_page string, notes string, "
     "attachments string, workbook string, load_seq long"
 )
-WB_CUSTOMERS = StructType.fromDDL(_WB_PARTY)
-WB_EMPLOYEES = StructType.fromDDL(_WB_PARTY)
-WB_ORDERS = StructType.fromDDL(
+WB_CUSTOMERS = _WB_PARTY
+WB_EMPLOYEES = _WB_PARTY
+WB_ORDERS = (
     "order_id string, employee string, customer string, order_date string, "
     "shipped_date string, ship_via string, ship_name string, ship_address string, "
     "ship_city string, ship_state_province string, ship_zip_postal_code string, "
@@ -45,7 +45,8 @@ WB_ORDERS = StructType.fromDDL(
     "workbook string, load_seq long"
 )
 
-RAW_SCHEMAS: dict[str, StructType] = {
+# DDL of each raw table, in column order.
+RAW_SCHEMAS: dict[str, str] = {
     "db_customers": DB_CUSTOMERS,
     "db_employees": DB_EMPLOYEES,
     "db_orders": DB_ORDERS,
@@ -61,7 +62,7 @@ def raw_path(root: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table, or an empty table of its shape when it is missing."""
-    schema = RAW_SCHEMAS[name]
+    schema = StructType.fromDDL(RAW_SCHEMAS[name])
     path = raw_path(root, name)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
