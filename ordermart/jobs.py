@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.plans import audits, conform, kpis, names, reporting, staging, warehouse
+from ordermart.plans import audits, conform, entities, kpis, names, reporting, staging, warehouse
 from ordermart.session import output_root
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.tables import RawTables
@@ -452,3 +452,19 @@ def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     paths = write_summaries(wh, out) or {}
     counts += [(name, read_summary(spark, paths[name]).count() if name in paths else 0) for name in SUMMARIES]
     return spark.createDataFrame(counts, "output_name string, row_count long")
+
+
+# ------------------------------------------------------ entities, estimates
+
+def customer_entity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return entities.customer_entity_clusters(raw.db_customers, raw.wb_customers)
+
+
+def approx_active_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return entities.approx_active_customers_by_month(built_warehouse(spark, root).fact_orders)
+
+
+def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    wh = built_warehouse(spark, root)
+    return entities.approx_lead_time_quantiles(wh.fact_orders, wh.dim_customers)
