@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators import columns
 from ordermart.plans import audits, conform, entities, kpis, names, reporting, staging, warehouse
 from ordermart.session import output_root
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
@@ -468,3 +469,25 @@ def approx_active_customers_by_month(spark: SparkSession, root: str) -> DataFram
 def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     wh = built_warehouse(spark, root)
     return entities.approx_lead_time_quantiles(wh.fact_orders, wh.dim_customers)
+
+
+# --------------------------------------------------------- column operators
+
+# Alias spec for workbook customers: per output, aliases in precedence order
+# and the constant used when none exists.
+WORKBOOK_CUSTOMER_ALIASES = {
+    "customerid": (["ID", "Id", "id"], None),
+    "companyname": (["Company", "company", "last_name"], ""),
+    "region": (["State/Province", "State", "state_province"], ""),
+    "phone": (["Business Phone", "business_phone"], ""),
+    "fax": (["Fax Number"], ""),
+    "country": (["Country/Region", "Country"], ""),
+}
+
+
+def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Workbook customers resolved through the alias spec, with load_seq kept."""
+    wb = RawTables(spark, root).wb_customers
+    spec = {**WORKBOOK_CUSTOMER_ALIASES, "load_seq": (["load_seq"], None)}
+    out = columns.resolve_columns(wb, spec)
+    return out.withColumn("load_seq", F.col("load_seq").cast("long"))

@@ -54,3 +54,9 @@ def tag_source(df: DataFrame, source: str, rank: int) -> DataFrame:
 def union_sources(*dfs: DataFrame) -> DataFrame:
     """Union-all by column name; a column missing on one side is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
+def header_report(df: DataFrame) -> DataFrame:
+    """One row per column: position, name as given, stripped name and snake name."""
+    rows = [(i + 1, c, stripped_name(c), snake_name(c)) for i, c in enumerate(df.columns)]
+    return df.sparkSession.createDataFrame(rows, "position int, original string, stripped string, snake string")
