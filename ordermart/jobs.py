@@ -28,9 +28,6 @@ FACT_SCHEMA = (
 )
 
 WAREHOUSE_TABLES = ["dim_customers", "dim_employees", "dim_temps", "fact_orders"]
-KEY_LINEAGE_TABLE = "order_key_lineage"
-KEY_LINEAGE_COLUMNS = ["fact_key", "source", "customer_via", "employee_via", "source_customerid",
-                       "source_employeeid"]
 
 _lock = threading.Lock()
 _built: dict[tuple[str, str, str], "Warehouse"] = {}
@@ -67,13 +64,14 @@ class Warehouse:
         return self.table("fact_orders")
 
     @property
-    def key_lineage(self) -> DataFrame:
-        return self.table(KEY_LINEAGE_TABLE)
+    def key_resolution(self) -> DataFrame:
+        """The fact with how each party key was found."""
+        return warehouse.key_resolution(self.fact_orders, self.dim_customers, self.dim_employees)
 
 
 def write_warehouse(spark: SparkSession, source_root: str, out_root: str,
                     as_of: dt.date | None = None, id_fallback: bool = True) -> Warehouse:
-    """Build and overwrite the four warehouse tables (plus key lineage) under ``out_root``.
+    """Build and overwrite the four warehouse tables under ``out_root``.
 
     Each dimension is written once and read back; the fact is resolved
     against the written dimensions, so the published fact and dimensions
@@ -84,10 +82,9 @@ def write_warehouse(spark: SparkSession, source_root: str, out_root: str,
     _write(warehouse.dim_customers(raw.db_customers, raw.wb_customers), f"{out_root}/dim_customers")
     _write(warehouse.dim_employees(raw.db_employees, raw.wb_employees), f"{out_root}/dim_employees")
     _write(warehouse.dim_temps(raw.db_orders, raw.wb_orders, as_of), f"{out_root}/dim_temps")
-    orders = warehouse.order_candidates(raw.db_orders, raw.wb_orders, raw.db_customers, raw.db_employees)
-    resolved = warehouse.resolve_orders(orders, wh.dim_customers, wh.dim_employees, wh.dim_temps, id_fallback)
+    resolved = warehouse.resolve_orders(raw.db_orders, raw.wb_orders, raw.db_customers, raw.db_employees,
+                                        wh.dim_customers, wh.dim_employees, wh.dim_temps, id_fallback)
     _write(warehouse.fact_orders(resolved), f"{out_root}/fact_orders")
-    _write(resolved.select(*KEY_LINEAGE_COLUMNS), f"{out_root}/{KEY_LINEAGE_TABLE}")
     return wh
 
 
@@ -140,19 +137,13 @@ def order_party_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_customer_keys(spark: SparkSession, root: str) -> DataFrame:
-    wh = built_warehouse(spark, root)
-    return (
-        wh.fact_orders.select("fact_key", "source", "company_norm", "customer_key")
-        .join(wh.key_lineage.select("fact_key", F.col("customer_via").alias("via")), "fact_key")
-    )
+    resolution = built_warehouse(spark, root).key_resolution
+    return resolution.select("fact_key", "source", "company_norm", "customer_key", F.col("customer_via").alias("via"))
 
 
 def order_employee_keys(spark: SparkSession, root: str) -> DataFrame:
-    wh = built_warehouse(spark, root)
-    return (
-        wh.fact_orders.select("fact_key", "source", "employee_norm", "employee_key")
-        .join(wh.key_lineage.select("fact_key", F.col("employee_via").alias("via")), "fact_key")
-    )
+    resolution = built_warehouse(spark, root).key_resolution
+    return resolution.select("fact_key", "source", "employee_norm", "employee_key", F.col("employee_via").alias("via"))
 
 
 def order_date_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -355,7 +346,7 @@ def orders_missing_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def id_fallback_audit(spark: SparkSession, root: str) -> DataFrame:
     wh = built_warehouse(spark, root)
-    return audits.id_fallback_audit(wh.fact_orders, wh.key_lineage, wh.dim_customers, wh.dim_employees)
+    return audits.id_fallback_audit(wh.key_resolution, wh.dim_customers, wh.dim_employees)
 
 
 def shipments_outside_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.lookup import lookup
-from ordermart.session import cut_lineage
+from ordermart.session import materialize
 
 MAX_ROUNDS = 100
 
@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, node_id: str, link_cols: Sequence[str
 
     ``node_id`` must be a unique, non-null long. A null link value links nothing.
     """
-    state = cut_lineage(nodes.select(node_id, *link_cols).withColumn("component", F.col(node_id)))
+    state = materialize(nodes.select(node_id, *link_cols).withColumn("component", F.col(node_id)), "components")
     for _ in range(MAX_ROUNDS):
         updated = state
         for attr in link_cols:
@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame, node_id: str, link_cols: Sequence[str
         updated = lookup(updated, jump, ["component"], salt_by=[node_id]).withColumn(
             "component", F.least("component", F.coalesce("_jump", "component"))
         ).drop("_jump")
-        updated = cut_lineage(updated)
+        updated = materialize(updated, "components")
         changed = (
             updated.select(node_id, F.col("component").alias("_new"))
             .join(state.select(node_id, F.col("component").alias("_old")), node_id)

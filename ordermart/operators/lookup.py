@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.session import broadcast_max_rows
+from ordermart.session import broadcast_max_rows, materialize
 
 HOT_KEY_ROWS_CONF = "ordermart.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
@@ -37,9 +37,36 @@ def reduce_to_last(df: DataFrame, key: str, order_col: str, values: Sequence[str
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
+class LookupTable:
+    """A key-unique table to join onto larger ones, with its broadcast decision.
+
+    The decision needs the table's row count; ``sized`` counts many tables
+    in one Spark job, and the count is reused by every lookup into the table.
+    """
+
+    def __init__(self, df: DataFrame, rows: int | None = None):
+        self.df = df
+        self.rows = rows
+
+    def broadcastable(self) -> bool:
+        if self.rows is None:
+            self.rows = self.df.count()
+        return self.rows <= broadcast_max_rows(self.df.sparkSession)
+
+
+def sized(*tables: DataFrame) -> list[LookupTable]:
+    """Wrap ``tables`` as lookup tables, counting all of them in a single job."""
+    if not tables:
+        return []
+    counts = [t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, t in enumerate(tables)]
+    union = reduce(lambda a, b: a.unionByName(b), counts)
+    by_index = {r["i"]: r["n"] for r in union.collect()}
+    return [LookupTable(t, by_index[i]) for i, t in enumerate(tables)]
+
+
 def lookup(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | LookupTable,
     on: Sequence[str],
     salt_by: Sequence[str] | None = None,
     how: str = "left",
@@ -51,10 +78,26 @@ def lookup(
     a hot key over several tasks (default: every left column).
     """
     on = list(on)
-    spark = left.sparkSession
-    if right.count() <= broadcast_max_rows(spark):
-        return left.join(F.broadcast(right), on, how)
-    return salted_lookup(left, right, on, salt_by, how)
+    table = right if isinstance(right, LookupTable) else LookupTable(right)
+    if table.broadcastable():
+        return left.join(F.broadcast(table.df), on, how)
+    return salted_lookup(left, table.df, on, salt_by, how)
+
+
+def hot_keys(left: DataFrame, on: Sequence[str], hot_rows: int) -> list[tuple]:
+    """Keys of ``left`` holding more than ``hot_rows`` rows, with their row counts.
+
+    A partial aggregate over the key columns only; at most MAX_HOT_KEYS keys
+    (the largest) come back to the driver, so the list has a fixed bound.
+    """
+    rows = (
+        left.groupBy(*on).count()
+        .where(F.col("count") > hot_rows)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .collect()
+    )
+    return [tuple(r) for r in rows]
 
 
 def salted_lookup(
@@ -64,24 +107,20 @@ def salted_lookup(
     salt_by: Sequence[str] | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Shuffle join of ``left`` and key-unique ``right`` with hot keys salted."""
+    """Shuffle join of ``left`` and key-unique ``right`` with hot keys salted.
+
+    The result is written to the shared checkpoint folder: a large lookup is
+    a durable stage boundary, and later steps read it instead of recomputing
+    the shuffle.
+    """
     on = list(on)
     spark = left.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
     hot_names = [f"_hot_{k}" for k in on]
-    hot = (
-        left.groupBy(*on)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(
-            *[F.col(k).alias(h) for k, h in zip(on, hot_names)],
-            F.ceil(F.col("count") / F.lit(hot_rows)).cast("int").alias("_salts"),
-        )
-    )
-    # At most MAX_HOT_KEYS rows: safe to broadcast to both sides.
-    hot = F.broadcast(hot)
+    key_types = [left.schema[k].dataType.simpleString() for k in on]
+    hot_schema = ", ".join([f"{h} {t}" for h, t in zip(hot_names, key_types)] + ["_salts int"])
+    hot_list = [(*key, -(-count // hot_rows)) for *key, count in hot_keys(left, on, hot_rows)]
+    hot = F.broadcast(spark.createDataFrame(hot_list, hot_schema))
     salt_cols = list(salt_by) if salt_by else list(left.columns)
     left_cols = list(left.columns)
     left_match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(h)) for k, h in zip(on, hot_names)])
@@ -95,4 +134,5 @@ def salted_lookup(
         *right_cols,
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt"),
     )
-    return salted_left.join(salted_right, [*on, "_salt"], how).drop("_salt")
+    joined = salted_left.join(salted_right, [*on, "_salt"], how).drop("_salt")
+    return materialize(joined, "lookup")

@@ -3,10 +3,13 @@
 A global ``row_number()`` funnels every row through one task. Instead the
 rows are range-partitioned on the ordering columns and sorted inside each
 partition; each row records its partition and its position there. That
-layout is frozen by a reliable checkpoint (range bounds come from sampling,
-so a recomputation could draw different ones). Counting rows per partition
+layout is frozen by writing it to the shared checkpoint folder (range bounds
+come from sampling, so a recomputation could draw different ones). Counting rows per partition
 gives one small row per partition; a running sum over those few rows is the
 offset each partition adds to its local positions.
+
+``number_by_position`` serves the common case of a numeric landing position
+as the order, with no materialisation at all.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import cut_lineage
+from ordermart.session import materialize
 
 # monotonically_increasing_id puts the partition index above bit 33 and the
 # row position inside the partition below it.
@@ -38,7 +41,7 @@ def number_rows(
         .sortWithinPartitions(*order_cols)
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
-    positioned = cut_lineage(positioned).withColumn(
+    positioned = materialize(positioned, "numbering").withColumn(
         "_part", F.shiftright(F.col("_row_id"), _POSITION_BITS)
     )
     # One row per partition: a proven bound, so a global window and a
@@ -57,3 +60,51 @@ def number_rows(
         .withColumn(key, (F.col("_offset") + local + F.lit(1)).cast("long"))
         .drop("_row_id", "_part", "_offset")
     )
+
+
+def number_by_position(
+    df: DataFrame,
+    rank_col: str,
+    seq_col: str,
+    weight_col: str,
+    key: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Number rows ordered by (``rank_col``, ``seq_col``), each row taking ``weight_col`` keys.
+
+    ``seq_col`` is a landing position (a dense integer sequence), so equal-width
+    slices of its range per rank hold similar numbers of rows. Each slice is a
+    window partition: a running sum of weights inside it plus the slice's
+    offset - the weights of all earlier slices, from a small aggregate - gives
+    the first key of every row. Everything is a function of the row values,
+    so recomputing any task yields the same keys; no checkpoint is needed.
+    Rows with equal (rank, seq) must be identical; their order is free.
+    """
+    spark = df.sparkSession
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = df.groupBy(rank_col).agg(F.min(seq_col).alias("_lo"), F.max(seq_col).alias("_hi"))
+    # One row per rank value: a handful of rows, broadcast to every task.
+    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    slot = F.least(
+        F.floor((F.col(seq_col) - F.col("_lo")).cast("double") * F.lit(n) / width),
+        F.lit(n - 1),
+    ).cast("long")
+    slotted = df.join(F.broadcast(ranges), rank_col).withColumn("_slot", slot).drop("_lo", "_hi")
+    # Weight per (rank, slot): at most ranks * n rows; a global running sum over them is safe.
+    offsets = (
+        slotted.groupBy(rank_col, "_slot")
+        .agg(F.sum(weight_col).alias("_w"))
+        .select(
+            rank_col, "_slot",
+            (F.sum("_w").over(Window.orderBy(rank_col, "_slot")) - F.col("_w")).alias("_offset"),
+        )
+    )
+    within = Window.partitionBy(rank_col, "_slot").orderBy(seq_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        slotted.join(F.broadcast(offsets), [rank_col, "_slot"])
+        .withColumn(key, (F.col("_offset") + F.sum(weight_col).over(within) - F.col(weight_col) + F.lit(1))
+                    .cast("long"))
+        .drop("_slot", "_offset")
+    )

@@ -76,24 +76,22 @@ def orders_missing_keys(fact: DataFrame) -> DataFrame:
     )
 
 
-def id_fallback_audit(fact: DataFrame, key_lineage: DataFrame, dim_customers: DataFrame,
-                      dim_employees: DataFrame) -> DataFrame:
-    """Orders whose customer or employee key came from the source-ID fallback."""
-    lineage = key_lineage.where((F.col("customer_via") == "id") | (F.col("employee_via") == "id"))
-    keys = lookup(lineage, fact.select("fact_key", "customer_key", "employee_key"), ["fact_key"])
-    customers = keys.where(F.col("customer_via") == "id").select(
-        "fact_key", F.lit("customer").alias("party"), F.col("source_customerid").alias("id_value"),
-        F.col("customer_key").alias("resolved_key"),
-    )
+def id_fallback_audit(resolution: DataFrame, dim_customers: DataFrame, dim_employees: DataFrame) -> DataFrame:
+    """Orders whose customer or employee key came from the source-ID fallback.
+
+    The fallback matches the order's ID exactly against the dimension's ID,
+    so the ID shown is that of the matched dimension row.
+    """
+    customers = resolution.where(F.col("customer_via") == "id").select(
+        "fact_key", F.lit("customer").alias("party"), F.col("customer_key").alias("resolved_key"))
     customers = lookup(customers, dim_customers.select(
-        F.col("customer_key").alias("resolved_key"), F.col("source").alias("matched_source"),
-        F.col("companyname").alias("matched_name")), ["resolved_key"])
-    employees = keys.where(F.col("employee_via") == "id").select(
-        "fact_key", F.lit("employee").alias("party"), F.col("source_employeeid").alias("id_value"),
-        F.col("employee_key").alias("resolved_key"),
-    )
+        F.col("customer_key").alias("resolved_key"), F.col("customerid").alias("id_value"),
+        F.col("source").alias("matched_source"), F.col("companyname").alias("matched_name")), ["resolved_key"])
+    employees = resolution.where(F.col("employee_via") == "id").select(
+        "fact_key", F.lit("employee").alias("party"), F.col("employee_key").alias("resolved_key"))
     employees = lookup(employees, dim_employees.select(
-        F.col("employee_key").alias("resolved_key"), F.col("source").alias("matched_source"),
+        F.col("employee_key").alias("resolved_key"), F.col("employeeid").alias("id_value"),
+        F.col("source").alias("matched_source"),
         concat_filled("firstname", "lastname").alias("matched_name")), ["resolved_key"])
     cols = ["fact_key", "party", "id_value", "resolved_key", "matched_source", "matched_name"]
     return customers.select(*cols).unionByName(employees.select(*cols))

@@ -18,17 +18,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.parsing import date_key, parse_workbook_datetime, weekday_name
+from ordermart.functions.parsing import (
+    clean_amount,
+    date_key,
+    parse_amount_text,
+    parse_workbook_datetime,
+    weekday_name,
+)
 from ordermart.functions.text import concat_filled, match_key
 from ordermart.operators.dedup import keep_first
-from ordermart.operators.lookup import lookup, reduce_to_last
-from ordermart.operators.numbering import number_rows
+from ordermart.operators.lookup import LookupTable, lookup, reduce_to_last, sized
+from ordermart.operators.numbering import number_by_position, number_rows
 from ordermart.plans.conform import (
     SOURCE_EXCEL,
     SOURCE_RANK,
     SOURCE_SQL,
-    conform_orders_excel,
-    conform_orders_sql,
     union_customer_sources,
     union_employee_sources,
 )
@@ -124,12 +128,13 @@ def _party_name_tables(db_customers: DataFrame, db_employees: DataFrame) -> tupl
     return customers, employees
 
 
-def _attach_party_names(orders: DataFrame, db_customers: DataFrame, db_employees: DataFrame) -> DataFrame:
-    """Add company_norm and employee_norm to orders carrying customerid and employeeid."""
-    customers, employees = _party_name_tables(db_customers, db_employees)
-    employees = employees.withColumn(
-        "employeeid", F.col("employeeid").cast(orders.schema["employeeid"].dataType)
-    )
+def _attach_party_names(orders: DataFrame, customers: DataFrame | LookupTable,
+                        employees: DataFrame | LookupTable) -> DataFrame:
+    """Add company_norm and employee_norm to orders carrying customerid and employeeid.
+
+    ``customers`` and ``employees`` are the ID tables of ``_party_name_tables``
+    with IDs of the orders' types.
+    """
     named = lookup(orders, customers, ["customerid"], salt_by=["load_seq"])
     named = lookup(named, employees, ["employeeid"], salt_by=["load_seq"])
     return named.withColumns({
@@ -145,54 +150,110 @@ def order_party_names(db_orders: DataFrame, db_customers: DataFrame, db_employee
     null ID gives ''.
     """
     orders = db_orders.select("orderid", "load_seq", "customerid", "employeeid")
-    return _attach_party_names(orders, db_customers, db_employees).select(
+    customers, employees = _party_name_tables(db_customers, db_employees)
+    return _attach_party_names(orders, customers, employees).select(
         "orderid", "load_seq", "customerid", "employeeid", "company_norm", "employee_norm"
     )
 
 
-def order_candidates(db_orders: DataFrame, wb_orders: DataFrame, db_customers: DataFrame,
-                     db_employees: DataFrame) -> DataFrame:
-    """Every order row of both sources with the party match keys and source IDs."""
-    db_named = _attach_party_names(conform_orders_sql(db_orders), db_customers, db_employees)
-    db_part = db_named.select(
-        "orderid",
-        F.lit(SOURCE_SQL).alias("source"),
-        F.lit(SOURCE_RANK[SOURCE_SQL]).cast("int").alias("source_rank"),
-        "load_seq", "orderdate", "shippeddate", "freight",
-        "company_norm", "employee_norm",
+def order_rows(db_orders: DataFrame, wb_orders: DataFrame) -> DataFrame:
+    """Distinct landed order rows of both sources, with the number of copies of each.
+
+    A row landed twice repeats whole, so (source, load_seq) identifies a
+    distinct row. Copies are collapsed by a hash aggregate with a map-side
+    partial step, so even a group of copies holding a large share of all rows
+    never reaches one task whole; ``copies`` restores them at the end.
+    """
+    db = (
+        db_orders.select(
+            F.col("orderid").cast("string").alias("orderid"), "customerid",
+            F.col("employeeid").cast("string").alias("employeeid"),
+            F.col("orderdate").cast("timestamp_ntz").alias("orderdate"),
+            F.col("shippeddate").cast("timestamp_ntz").alias("shippeddate"),
+            "freight", "load_seq",
+        )
+        .groupBy("orderid", "customerid", "employeeid", "orderdate", "shippeddate", "freight", "load_seq")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select(
+            "orderid", F.lit(SOURCE_SQL).alias("source"),
+            F.lit(SOURCE_RANK[SOURCE_SQL]).cast("int").alias("source_rank"), "load_seq", "copies",
+            "customerid", "employeeid", "orderdate", "shippeddate", "freight",
+            *[F.lit(None).cast("string").alias(c) for c in _WB_ORDER_TEXT],
+        )
+    )
+    wb = (
+        wb_orders.select(F.col("order_id").alias("orderid"), *_WB_ORDER_TEXT, "load_seq")
+        .groupBy("orderid", *_WB_ORDER_TEXT, "load_seq")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select(
+            "orderid", F.lit(SOURCE_EXCEL).alias("source"),
+            F.lit(SOURCE_RANK[SOURCE_EXCEL]).cast("int").alias("source_rank"), "load_seq", "copies",
+            F.lit(None).cast("string").alias("customerid"), F.lit(None).cast("string").alias("employeeid"),
+            F.lit(None).cast("timestamp_ntz").alias("orderdate"),
+            F.lit(None).cast("timestamp_ntz").alias("shippeddate"),
+            F.lit(None).cast("double").alias("freight"),
+            *_WB_ORDER_TEXT,
+        )
+    )
+    return db.unionByName(wb)
+
+
+# Workbook order cells the fact reads.
+_WB_ORDER_TEXT = ["customer", "employee", "order_date", "shipped_date", "shipping_fee"]
+
+
+def conform_order_rows(rows: DataFrame, customers: DataFrame | LookupTable,
+                       employees: DataFrame | LookupTable) -> DataFrame:
+    """Dates, freight and party match keys of both sources in one shape.
+
+    Database orders take their party names by ID from the database tables;
+    workbook orders carry the names themselves.
+    """
+    is_sql = F.col("source") == SOURCE_SQL
+    conformed = rows.select(
+        "orderid", "source", "source_rank", "load_seq", "copies", "_first_key",
+        F.when(is_sql, F.col("orderdate")).otherwise(parse_workbook_datetime("order_date")).alias("orderdate"),
+        F.when(is_sql, F.col("shippeddate")).otherwise(parse_workbook_datetime("shipped_date"))
+        .alias("shippeddate"),
+        F.when(is_sql, clean_amount("freight")).otherwise(parse_amount_text("shipping_fee")).alias("freight"),
+        F.col("customerid"),
+        F.col("employeeid"),
+        F.when(~is_sql, match_key("customer")).alias("_wb_company_norm"),
+        F.when(~is_sql, match_key("employee")).alias("_wb_employee_norm"),
+    )
+    named = _attach_party_names(conformed, customers, employees)
+    return named.select(
+        "orderid", "source", "source_rank", "load_seq", "copies", "_first_key",
+        "orderdate", "shippeddate", "freight",
+        F.when(is_sql, F.col("company_norm")).otherwise(F.col("_wb_company_norm")).alias("company_norm"),
+        F.when(is_sql, F.col("employee_norm")).otherwise(F.col("_wb_employee_norm")).alias("employee_norm"),
         F.col("customerid").alias("source_customerid"),
         F.col("employeeid").alias("source_employeeid"),
     )
-    wb = conform_orders_excel(wb_orders)
-    wb_part = wb.select(
-        "orderid",
-        F.lit(SOURCE_EXCEL).alias("source"),
-        F.lit(SOURCE_RANK[SOURCE_EXCEL]).cast("int").alias("source_rank"),
-        "load_seq", "orderdate", "shippeddate", "freight",
-        F.col("customer_norm").alias("company_norm"),
-        F.col("employee_norm").alias("employee_norm"),
-        F.lit(None).cast("string").alias("source_customerid"),
-        F.lit(None).cast("string").alias("source_employeeid"),
+
+
+def key_tables(dim: DataFrame, dim_norm: str, dim_key: str, dim_id: str) -> tuple[DataFrame, DataFrame]:
+    """(match key -> dimension key, source ID -> largest dimension key) of one dimension."""
+    by_name = dim.select(F.col(dim_norm).alias("_name_probe"), F.col(dim_key).alias("_by_name"))
+    by_id = (
+        dim.where(F.col(dim_id).isNotNull())
+        .groupBy(F.col(dim_id).alias("_probe"))
+        .agg(F.max(dim_key).alias("_by_id"))
     )
-    return db_part.unionByName(wb_part)
+    return by_name, by_id
 
 
-def _resolve_key(orders: DataFrame, dim: DataFrame, norm_col: str, dim_norm: str, dim_key: str,
-                 dim_id: str, id_col: str, out_key: str, out_via: str, id_fallback: bool) -> DataFrame:
+def _resolve_key(orders: DataFrame, by_name: DataFrame | LookupTable, by_id: DataFrame | LookupTable,
+                 norm_col: str, id_col: str, out_key: str, out_via: str, id_fallback: bool) -> DataFrame:
     """Resolve one dimension key: by match key, then by source ID for database orders.
 
     The fallback probes only orders whose name step missed and that carry a
     source ID; every other row probes with null, which never matches. For an
     ID held by several dimension rows, of either source, the largest key wins.
     """
-    by_name = dim.select(F.col(dim_norm).alias(norm_col), F.col(dim_key).alias("_by_name"))
-    out = lookup(orders, by_name, [norm_col], salt_by=["source_rank", "load_seq"])
+    out = lookup(orders.withColumn("_name_probe", F.col(norm_col)), by_name, ["_name_probe"],
+                 salt_by=["source_rank", "load_seq"])
     if id_fallback:
-        by_id = (
-            dim.where(F.col(dim_id).isNotNull())
-            .groupBy(F.col(dim_id).alias("_probe"))
-            .agg(F.max(dim_key).alias("_by_id"))
-        )
         probe = F.when(F.col("_by_name").isNull() & (F.col("source") == SOURCE_SQL), F.col(id_col))
         out = lookup(out.withColumn("_probe", probe), by_id, ["_probe"], salt_by=["source_rank", "load_seq"])
     else:
@@ -201,7 +262,7 @@ def _resolve_key(orders: DataFrame, dim: DataFrame, norm_col: str, dim_norm: str
         out_key: F.coalesce("_by_name", "_by_id").cast("long"),
         out_via: F.when(F.col("_by_name").isNotNull(), F.lit("name"))
         .when(F.col("_by_id").isNotNull(), F.lit("id")),
-    }).drop("_by_name", "_by_id", "_probe")
+    }).drop("_by_name", "_by_id", "_probe", "_name_probe")
 
 
 def _day_key(ts_col: str, first_day: dt.date | None, last_day: dt.date | None):
@@ -217,24 +278,92 @@ def _day_key(ts_col: str, first_day: dt.date | None, last_day: dt.date | None):
     return F.when(inside, date_key(day))
 
 
-def resolve_orders(orders: DataFrame, dim_customers_df: DataFrame, dim_employees_df: DataFrame,
-                   dim_temps_df: DataFrame, id_fallback: bool = True) -> DataFrame:
-    """Order candidates with customer, employee and day keys and how each was found.
+# Copies of one order row expanded by a single output row at most.
+COPIES_PER_CHUNK = 100_000
 
-    The result is numbered 1..N (fact_key): database rows in input order, then
-    workbook rows in input order.
-    """
-    first_day, last_day = calendar_bounds(dim_temps_df)
-    keyed = _resolve_key(orders, dim_customers_df, "company_norm", "company_norm", "customer_key",
-                         "customerid", "source_customerid", "customer_key", "customer_via", id_fallback)
-    keyed = _resolve_key(keyed, dim_employees_df, "employee_norm", "emp_norm", "employee_key",
-                         "employeeid", "source_employeeid", "employee_key", "employee_via", id_fallback)
-    keyed = keyed.withColumns({
+
+def _resolve_party_and_day_keys(orders: DataFrame, tables: dict[str, LookupTable],
+                                first_day, last_day, id_fallback: bool) -> DataFrame:
+    keyed = _resolve_key(orders, tables["customer_by_name"], tables["customer_by_id"], "company_norm",
+                         "source_customerid", "customer_key", "customer_via", id_fallback)
+    keyed = _resolve_key(keyed, tables["employee_by_name"], tables["employee_by_id"], "employee_norm",
+                         "source_employeeid", "employee_key", "employee_via", id_fallback)
+    return keyed.withColumns({
         "orderdate_key": _day_key("orderdate", first_day, last_day),
         "shippeddate_key": _day_key("shippeddate", first_day, last_day),
         "delivered": F.col("shippeddate").isNotNull().cast("int"),
     })
-    return number_rows(keyed, ["source_rank", "load_seq"], "fact_key")
+
+
+def _expand_copies(df: DataFrame) -> DataFrame:
+    """One row per landed copy, with consecutive fact keys from ``_first_key``.
+
+    Copies are cut into chunks of at most COPIES_PER_CHUNK, and the chunks
+    are spread over tasks before they are expanded, so no task emits a whole
+    large group of copies.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (
+        df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPIES_PER_CHUNK))))
+        .withColumn("_chunk_start", F.col("_chunk") * COPIES_PER_CHUNK)
+        .withColumn("_chunk_len", F.least(F.lit(COPIES_PER_CHUNK), F.col("copies") - F.col("_chunk_start")))
+        .repartition(n, "source_rank", "load_seq", "_chunk")
+    )
+    return (
+        chunks.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_chunk_len") - 1)))
+        .withColumn("fact_key", F.col("_first_key") + F.col("_chunk_start") + F.col("_copy"))
+        .drop("_chunk", "_chunk_start", "_chunk_len", "_copy")
+    )
+
+
+def resolve_orders(db_orders: DataFrame, wb_orders: DataFrame, db_customers: DataFrame,
+                   db_employees: DataFrame, dim_customers_df: DataFrame, dim_employees_df: DataFrame,
+                   dim_temps_df: DataFrame, id_fallback: bool = True) -> DataFrame:
+    """Every landed order row with customer, employee and day keys and how each was found.
+
+    fact_key numbers the rows 1..N: database rows in input order, then
+    workbook rows in input order. Distinct rows are numbered once, taking as
+    many keys as they have copies; rows landed once (nearly all) go straight
+    through, rows with copies are expanded on a separate, rebalanced path.
+    """
+    first_day, last_day = calendar_bounds(dim_temps_df)
+    rows = number_by_position(order_rows(db_orders, wb_orders), "source_rank", "load_seq", "copies", "_first_key")
+    party_customers, party_employees = _party_name_tables(db_customers, db_employees)
+    party_employees = party_employees.withColumn("employeeid", F.col("employeeid").cast("string"))
+    c_name, c_id = key_tables(dim_customers_df, "company_norm", "customer_key", "customerid")
+    e_name, e_id = key_tables(dim_employees_df, "emp_norm", "employee_key", "employeeid")
+    names = ["party_customers", "party_employees", "customer_by_name", "customer_by_id",
+             "employee_by_name", "employee_by_id"]
+    tables = dict(zip(names, sized(party_customers, party_employees, c_name, c_id, e_name, e_id)))
+
+    def resolve(part: DataFrame) -> DataFrame:
+        conformed = conform_order_rows(part, tables["party_customers"], tables["party_employees"])
+        return _resolve_party_and_day_keys(conformed, tables, first_day, last_day, id_fallback)
+
+    single = resolve(rows.where(F.col("copies") == 1)).withColumn("fact_key", F.col("_first_key"))
+    repeated = _expand_copies(resolve(rows.where(F.col("copies") > 1)))
+    return single.unionByName(repeated).drop("_first_key", "copies")
+
+
+def key_resolution(fact: DataFrame, dim_customers_df: DataFrame, dim_employees_df: DataFrame) -> DataFrame:
+    """How each fact order's customer and employee keys were found: 'name', 'id' or null.
+
+    The name step wins whenever the dimension holds the order's match key, so
+    a key is 'name' exactly then, 'id' when it is set otherwise, else null.
+    """
+    names_c = dim_customers_df.select(F.col("company_norm"), F.lit(True).alias("_c_named"))
+    names_e = dim_employees_df.select(F.col("emp_norm").alias("employee_norm"), F.lit(True).alias("_e_named"))
+    out = lookup(fact, names_c, ["company_norm"], salt_by=["fact_key"])
+    out = lookup(out, names_e, ["employee_norm"], salt_by=["fact_key"])
+
+    def via(named: str, key: str):
+        return F.when(F.col(named), F.lit("name")).when(F.col(key).isNotNull(), F.lit("id"))
+
+    return out.select(
+        *fact.columns,
+        via("_c_named", "customer_key").alias("customer_via"),
+        via("_e_named", "employee_key").alias("employee_via"),
+    )
 
 
 def fact_orders(resolved: DataFrame) -> DataFrame:
