@@ -41,14 +41,22 @@ LATIN_SINGLES = {
 # Capital sigma is lowered here so the result never depends on word position.
 SCRIPT_LOWER = {"Σ": "σ"}
 
-# Whitespace as Python's str.isspace sees it, written as regex escapes that
-# both Java regex and RE2 accept.
+# Whitespace as Python's str.isspace sees it.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regex class, written with escapes both Java regex and RE2 accept.
 WHITESPACE_CLASS = (
     r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 # Combining marks left after a Latin letter once it has been folded.
+COMBINING_MARK = r"[\x{300}-\x{36f}]"
 LATIN_COMBINING = r"([A-Za-z])[\x{300}-\x{36f}]+"
+# Separators the match key reads as spaces, besides whitespace.
+MATCH_SEPARATORS = "-_"
 
 
 def _latin_decomposable() -> dict[str, str]:
@@ -74,19 +82,40 @@ def fold_table() -> tuple[str, str, dict[str, str]]:
     return from_chars, to_chars, dict(LATIN_EXPANSIONS)
 
 
+def _translate_pair(to_space: str) -> tuple[str, str]:
+    """One translate table: the Latin fold, with ``to_space`` characters mapped to ' '.
+
+    A character the fold turns into one of ``to_space`` (an en dash becomes
+    '-') maps straight to ' ' as well.
+    """
+    singles = {**_latin_decomposable(), **LATIN_SINGLES, **SCRIPT_LOWER}
+    table = {c: (" " if t in to_space else t) for c, t in singles.items()}
+    table.update({c: " " for c in to_space})
+    from_chars = "".join(table)
+    return from_chars, "".join(table[c] for c in from_chars)
+
+
 _FROM, _TO, _EXPAND = fold_table()
+_MATCH_FROM, _MATCH_TO = _translate_pair(WHITESPACE_CHARS + MATCH_SEPARATORS)
+_STAGING_FROM, _STAGING_TO = _translate_pair(WHITESPACE_CHARS)
+
+
+def _expand_and_clean(s: Column) -> Column:
+    for src, dst in _EXPAND.items():
+        s = F.replace(s, F.lit(src), F.lit(dst))
+    # The regex runs only on the rare value that carries a combining mark.
+    return F.when(s.rlike(COMBINING_MARK), F.regexp_replace(s, LATIN_COMBINING, "$1")).otherwise(s)
 
 
 def fold_latin(c: Column) -> Column:
     """Transliterate Latin letters, curly quotes and dashes to ASCII."""
-    out = F.translate(c, _FROM, _TO)
-    for src, dst in _EXPAND.items():
-        out = F.replace(out, F.lit(src), F.lit(dst))
-    return F.regexp_replace(out, LATIN_COMBINING, "$1")
+    return _expand_and_clean(F.translate(c, _FROM, _TO))
 
 
-def _collapse_ws(c: Column) -> Column:
-    return F.regexp_replace(c, WHITESPACE_CLASS + "+", " ")
+def _single_spaced(s: Column) -> Column:
+    """Runs of spaces as one space, ends trimmed; the regex runs only where a run exists."""
+    collapsed = F.when(s.contains("  "), F.regexp_replace(s, " {2,}", " ")).otherwise(s)
+    return F.trim(collapsed)
 
 
 def _trim_ws(c: Column) -> Column:
@@ -96,16 +125,15 @@ def _trim_ws(c: Column) -> Column:
 def match_key(c: Column | str) -> Column:
     """Join key of a name; null gives ''."""
     c = F.col(c) if isinstance(c, str) else c
-    s = F.lower(fold_latin(F.coalesce(c, F.lit(""))))
-    s = F.translate(s, "-_\r\n", "    ")
-    return _trim_ws(_collapse_ws(s))
+    s = F.translate(F.coalesce(c, F.lit("")), _MATCH_FROM, _MATCH_TO)
+    return _single_spaced(F.lower(_expand_and_clean(s)))
 
 
 def staging_key(c: Column | str) -> Column:
     """Staging key of a name: separators kept; null gives ''."""
     c = F.col(c) if isinstance(c, str) else c
-    s = F.lower(fold_latin(F.coalesce(c, F.lit(""))))
-    return _trim_ws(_collapse_ws(s))
+    s = F.translate(F.coalesce(c, F.lit("")), _STAGING_FROM, _STAGING_TO)
+    return _single_spaced(F.lower(_expand_and_clean(s)))
 
 
 def light_key(c: Column | str) -> Column:

@@ -69,6 +69,7 @@ def number_by_position(
     weight_col: str,
     key: str,
     buckets: int | None = None,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows ordered by (``rank_col``, ``seq_col``), each row taking ``weight_col`` keys.
 
@@ -79,10 +80,18 @@ def number_by_position(
     the first key of every row. Everything is a function of the row values,
     so recomputing any task yields the same keys; no checkpoint is needed.
     Rows with equal (rank, seq) must be identical; their order is free.
+
+    ``positions``, when given, holds (rank, seq) once per unit of weight - for
+    example the landing positions of the raw rows - so slice bounds and
+    offsets come from a narrow scan instead of recomputing ``df``.
     """
     spark = df.sparkSession
     n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = df.groupBy(rank_col).agg(F.min(seq_col).alias("_lo"), F.max(seq_col).alias("_hi"))
+    if positions is None:
+        positions = df.select(rank_col, seq_col, weight_col)
+    else:
+        positions = positions.select(rank_col, seq_col, F.lit(1).cast("long").alias(weight_col))
+    ranges = positions.groupBy(rank_col).agg(F.min(seq_col).alias("_lo"), F.max(seq_col).alias("_hi"))
     # One row per rank value: a handful of rows, broadcast to every task.
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     slot = F.least(
@@ -90,9 +99,10 @@ def number_by_position(
         F.lit(n - 1),
     ).cast("long")
     slotted = df.join(F.broadcast(ranges), rank_col).withColumn("_slot", slot).drop("_lo", "_hi")
+    slotted_positions = positions.join(F.broadcast(ranges), rank_col).withColumn("_slot", slot)
     # Weight per (rank, slot): at most ranks * n rows; a global running sum over them is safe.
     offsets = (
-        slotted.groupBy(rank_col, "_slot")
+        slotted_positions.groupBy(rank_col, "_slot")
         .agg(F.sum(weight_col).alias("_w"))
         .select(
             rank_col, "_slot",

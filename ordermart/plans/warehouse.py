@@ -29,6 +29,7 @@ from ordermart.functions.text import concat_filled, match_key
 from ordermart.operators.dedup import keep_first
 from ordermart.operators.lookup import LookupTable, lookup, reduce_to_last, sized
 from ordermart.operators.numbering import number_by_position, number_rows
+from ordermart.session import materialize
 from ordermart.plans.conform import (
     SOURCE_EXCEL,
     SOURCE_RANK,
@@ -327,7 +328,12 @@ def resolve_orders(db_orders: DataFrame, wb_orders: DataFrame, db_customers: Dat
     through, rows with copies are expanded on a separate, rebalanced path.
     """
     first_day, last_day = calendar_bounds(dim_temps_df)
-    rows = number_by_position(order_rows(db_orders, wb_orders), "source_rank", "load_seq", "copies", "_first_key")
+    positions = db_orders.select(F.lit(SOURCE_RANK[SOURCE_SQL]).alias("source_rank"), "load_seq").unionByName(
+        wb_orders.select(F.lit(SOURCE_RANK[SOURCE_EXCEL]).alias("source_rank"), "load_seq"))
+    numbered = number_by_position(order_rows(db_orders, wb_orders), "source_rank", "load_seq", "copies",
+                                  "_first_key", positions=positions)
+    # Written once: both the single-copy and the repeated path read it.
+    rows = materialize(numbered, "fact-rows")
     party_customers, party_employees = _party_name_tables(db_customers, db_employees)
     party_employees = party_employees.withColumn("employeeid", F.col("employeeid").cast("string"))
     c_name, c_id = key_tables(dim_customers_df, "company_norm", "customer_key", "customerid")
