@@ -35,7 +35,7 @@ def connected_components(nodes: DataFrame, node_id: str, link_cols: Sequence[str
     """
     state = materialize(nodes.select(node_id, *link_cols).withColumn("component", F.col(node_id)), "components")
     for _ in range(MAX_ROUNDS):
-        updated = state
+        updated = state.withColumn("_previous", F.col("component"))
         for attr in link_cols:
             group_min = (
                 updated.where(F.col(attr).isNotNull())
@@ -50,14 +50,9 @@ def connected_components(nodes: DataFrame, node_id: str, link_cols: Sequence[str
             "component", F.least("component", F.coalesce("_jump", "component"))
         ).drop("_jump")
         updated = materialize(updated, "components")
-        changed = (
-            updated.select(node_id, F.col("component").alias("_new"))
-            .join(state.select(node_id, F.col("component").alias("_old")), node_id)
-            .where(F.col("_new") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        state = updated
+        # Each row carries its label from the start of the round: no join needed.
+        changed = updated.where(F.col("component") != F.col("_previous")).limit(1).count()
+        state = updated.drop("_previous")
         if changed == 0:
             break
     else:
