@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.lookup import lookup
+from ordermart.operators.lookup import LookupTable, lookup
 from ordermart.session import materialize
 
 MAX_ROUNDS = 100
@@ -34,6 +34,9 @@ def connected_components(nodes: DataFrame, node_id: str, link_cols: Sequence[str
     ``node_id`` must be a unique, non-null long. A null link value links nothing.
     """
     state = materialize(nodes.select(node_id, *link_cols).withColumn("component", F.col(node_id)), "components")
+    # Every table looked up below has at most one row per node, so one count
+    # of the nodes bounds them all.
+    bound = state.count()
     for _ in range(MAX_ROUNDS):
         updated = state.withColumn("_previous", F.col("component"))
         for attr in link_cols:
@@ -42,11 +45,11 @@ def connected_components(nodes: DataFrame, node_id: str, link_cols: Sequence[str
                 .groupBy(attr)
                 .agg(F.min("component").alias("_group_min"))
             )
-            updated = lookup(updated, group_min, [attr], salt_by=[node_id]).withColumn(
+            updated = lookup(updated, LookupTable(group_min, bound), [attr], salt_by=[node_id]).withColumn(
                 "component", F.least("component", F.coalesce("_group_min", "component"))
             ).drop("_group_min")
         jump = updated.select(F.col(node_id).alias("component"), F.col("component").alias("_jump"))
-        updated = lookup(updated, jump, ["component"], salt_by=[node_id]).withColumn(
+        updated = lookup(updated, LookupTable(jump, bound), ["component"], salt_by=[node_id]).withColumn(
             "component", F.least("component", F.coalesce("_jump", "component"))
         ).drop("_jump")
         updated = materialize(updated, "components")

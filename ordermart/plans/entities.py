@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.parsing import month_bucket
 from ordermart.functions.text import match_key
 from ordermart.operators.components import connected_components
-from ordermart.operators.lookup import lookup
-from ordermart.operators.numbering import number_rows
+from ordermart.operators.lookup import LookupTable, lookup
+from ordermart.operators.numbering import number_by_position
 from ordermart.plans.conform import SOURCE_EXCEL, SOURCE_RANK, SOURCE_SQL
 
 # Relative standard deviation asked of the distinct-customer sketch; the
@@ -46,7 +46,8 @@ def customer_nodes(db_customers: DataFrame, wb_customers: DataFrame) -> DataFram
     ).drop("_name_key")
     # Node ids follow (source_rank, load_seq), so the smallest id of a
     # component is its first row in priority order.
-    return number_rows(nodes, ["source_rank", "load_seq"], "node_id")
+    return number_by_position(nodes.withColumn("_one", F.lit(1)), "source_rank", "load_seq", "_one",
+                              "node_id").drop("_one")
 
 
 def customer_entity_clusters(db_customers: DataFrame, wb_customers: DataFrame) -> DataFrame:
@@ -59,8 +60,10 @@ def customer_entity_clusters(db_customers: DataFrame, wb_customers: DataFrame) -
         F.col("source").alias("cluster_source"),
         F.col("load_seq").alias("cluster_load_seq"),
     )
-    out = lookup(labelled, heads, ["component"], salt_by=["node_id"])
-    out = lookup(out, sizes, ["component"], salt_by=["node_id"])
+    # One head per node at most; there are no more components than heads.
+    head_table = LookupTable(heads)
+    out = lookup(labelled, head_table, ["component"], salt_by=["node_id"])
+    out = lookup(out, LookupTable(sizes, head_table.rows), ["component"], salt_by=["node_id"])
     return out.select("source", "load_seq", "cluster_source", "cluster_load_seq",
                       F.col("cluster_size").cast("long"))
 
