@@ -482,3 +482,14 @@ def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
     spec = {**WORKBOOK_CUSTOMER_ALIASES, "load_seq": (["load_seq"], None)}
     out = columns.resolve_columns(wb, spec)
     return out.withColumn("load_seq", F.col("load_seq").cast("long"))
+
+
+# ---------------------------------------------------------- further views
+
+def freight_by_country_month(spark: SparkSession, root: str) -> DataFrame:
+    wh = built_warehouse(spark, root)
+    return kpis.freight_by_country_month(wh.fact_orders, wh.dim_customers)
+
+
+def late_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_arrivals_by_month(RawTables(spark, root).db_orders)

@@ -137,3 +137,25 @@ def parse_failures_by_source(db_orders: DataFrame, wb_orders: DataFrame) -> Data
     return unpivot(db, SOURCE_SQL, ["orderdate", "shippeddate", "freight"]).unionByName(
         unpivot(wb, SOURCE_EXCEL, ["order_date", "shipped_date", "shipping_fee"])
     )
+
+
+# Days after the order date beyond which a landed database row counts as late.
+LATE_AFTER_DAYS = 30
+
+
+def late_arrivals_by_month(db_orders: DataFrame) -> DataFrame:
+    """Per order month: database rows landed, and those landed more than 30 days after the order.
+
+    Late extracts change figures already published for past months; this view
+    shows how much each month moved after the fact.
+    """
+    days_late = F.datediff(F.to_date("loaded_at"), F.to_date("orderdate"))
+    return (
+        db_orders.where(F.col("orderdate").isNotNull())
+        .groupBy(F.date_format("orderdate", "yyyy-MM").alias("period"))
+        .agg(
+            F.count(F.lit(1)).alias("rows_landed"),
+            F.count_if(days_late > LATE_AFTER_DAYS).alias("late_rows"),
+            F.max(days_late).cast("long").alias("max_days_late"),
+        )
+    )

@@ -74,3 +74,12 @@ PARSE_FAILURES_BY_SOURCE_SQL = " UNION ALL ".join([
     _field("excel", "wb_orders", "shipping_fee",
            f"shipping_fee IS NOT NULL AND NOT {is_number_text_sql('shipping_fee')}"),
 ])
+
+LATE_ARRIVALS_BY_MONTH_SQL = """
+SELECT strftime(orderdate, '%Y-%m') AS period, CAST(count(*) AS BIGINT) AS rows_landed,
+       CAST(count(*) FILTER (WHERE date_diff('day', CAST(orderdate AS DATE), CAST(loaded_at AS DATE)) > 30)
+            AS BIGINT) AS late_rows,
+       CAST(max(date_diff('day', CAST(orderdate AS DATE), CAST(loaded_at AS DATE))) AS BIGINT) AS max_days_late
+FROM db_orders WHERE orderdate IS NOT NULL
+GROUP BY 1
+"""

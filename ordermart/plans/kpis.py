@@ -91,3 +91,25 @@ def top_by_orders(summary: DataFrame, key: str, k: int = TOP_K) -> DataFrame:
 def sort_summary(summary: DataFrame, key: str) -> DataFrame:
     """A summary in ascending order of its group key."""
     return summary.orderBy(key)
+
+
+def freight_by_country_month(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Total and average freight per customer country and order month.
+
+    Freight is stored on every fact row but no delivery summary uses it; this
+    view shows what shipping costs per market and month.
+    """
+    per_key = (
+        fact.where(F.col("customer_key").isNotNull() & F.col("orderdate").isNotNull())
+        .groupBy("customer_key", month_bucket("orderdate").alias("period"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("freight").alias("_f"))
+    )
+    countries = dim_customers.select("customer_key", "country")
+    joined = lookup(per_key, countries, ["customer_key"], how="inner").where(F.col("country").isNotNull())
+    orders = F.sum("_n").cast("long")
+    freight = F.sum("_f")
+    return joined.groupBy("country", "period").agg(
+        orders.alias("orders"),
+        freight.alias("total_freight"),
+        (freight / orders).alias("avg_freight"),
+    )

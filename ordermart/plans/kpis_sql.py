@@ -55,3 +55,11 @@ def _top(summary_select: str, key: str) -> str:
 
 TOP_COUNTRIES_SQL = _top(_BY_COUNTRY, "country")
 TOP_EMPLOYEES_SQL = _top(_BY_EMPLOYEE, "employee_name")
+
+FREIGHT_BY_COUNTRY_MONTH_SQL = with_warehouse("""
+SELECT c.country, strftime(f.orderdate, '%Y-%m') AS period, CAST(count(*) AS BIGINT) AS orders,
+       sum(f.freight) AS total_freight, sum(f.freight) / count(*) AS avg_freight
+FROM fact f JOIN dim_c c ON f.customer_key = c.customer_key
+WHERE c.country IS NOT NULL AND f.orderdate IS NOT NULL
+GROUP BY 1, 2
+""")

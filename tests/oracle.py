@@ -26,18 +26,31 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), (round(x, 3) if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
+
+
+def _same_row(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -53,7 +66,7 @@ def assert_same(df, con, sql: str, label: str = "") -> None:
     want = rows_of_sql(con, sql)
     cols = con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description
     assert [c[0] for c in cols] == df.columns, f"{label}: columns {df.columns} vs {[c[0] for c in cols]}"
-    if got != want:
+    if len(got) != len(want) or not all(_same_row(a, b) for a, b in zip(got, want)):
         missing = [r for r in want if r not in set(got)][:5]
         extra = [r for r in got if r not in set(want)][:5]
         raise AssertionError(
