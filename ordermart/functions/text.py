@@ -53,7 +53,6 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 # Combining marks left after a Latin letter once it has been folded.
-COMBINING_MARK = r"[\x{300}-\x{36f}]"
 LATIN_COMBINING = r"([A-Za-z])[\x{300}-\x{36f}]+"
 # Separators the match key reads as spaces, besides whitespace.
 MATCH_SEPARATORS = "-_"
@@ -103,8 +102,9 @@ _STAGING_FROM, _STAGING_TO = _translate_pair(WHITESPACE_CHARS)
 def _expand_and_clean(s: Column) -> Column:
     for src, dst in _EXPAND.items():
         s = F.replace(s, F.lit(src), F.lit(dst))
-    # The regex runs only on the rare value that carries a combining mark.
-    return F.when(s.rlike(COMBINING_MARK), F.regexp_replace(s, LATIN_COMBINING, "$1")).otherwise(s)
+    # Written without a guard: a conditional would repeat the whole chain
+    # above in the generated code and cost far more to compile than it saves.
+    return F.regexp_replace(s, LATIN_COMBINING, "$1")
 
 
 def fold_latin(c: Column) -> Column:
@@ -113,9 +113,8 @@ def fold_latin(c: Column) -> Column:
 
 
 def _single_spaced(s: Column) -> Column:
-    """Runs of spaces as one space, ends trimmed; the regex runs only where a run exists."""
-    collapsed = F.when(s.contains("  "), F.regexp_replace(s, " {2,}", " ")).otherwise(s)
-    return F.trim(collapsed)
+    """Runs of spaces as one space, ends trimmed (every whitespace is a space by now)."""
+    return F.trim(F.regexp_replace(s, " {2,}", " "))
 
 
 def _trim_ws(c: Column) -> Column:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +36,25 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-@dataclass
 class Warehouse:
-    """The written warehouse tables of one build."""
+    """The written warehouse tables of one build, each read once."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(f"{self.root}/{name}")
+        return self._frames[name]
+
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Overwrite table ``name`` with ``df`` and read it back in the same schema."""
+        path = f"{self.root}/{name}"
+        _write(df, path)
+        self._frames[name] = self.spark.read.schema(df.schema).parquet(path)
+        return self._frames[name]
 
     @property
     def dim_customers(self) -> DataFrame:
@@ -79,12 +88,12 @@ def write_warehouse(spark: SparkSession, source_root: str, out_root: str,
     """
     raw = RawTables(spark, source_root)
     wh = Warehouse(spark, out_root)
-    _write(warehouse.dim_customers(raw.db_customers, raw.wb_customers), f"{out_root}/dim_customers")
-    _write(warehouse.dim_employees(raw.db_employees, raw.wb_employees), f"{out_root}/dim_employees")
-    _write(warehouse.dim_temps(raw.db_orders, raw.wb_orders, as_of), f"{out_root}/dim_temps")
+    dim_c = wh.publish("dim_customers", warehouse.dim_customers(raw.db_customers, raw.wb_customers))
+    dim_e = wh.publish("dim_employees", warehouse.dim_employees(raw.db_employees, raw.wb_employees))
+    dim_t = wh.publish("dim_temps", warehouse.dim_temps(raw.db_orders, raw.wb_orders, as_of))
     resolved = warehouse.resolve_orders(raw.db_orders, raw.wb_orders, raw.db_customers, raw.db_employees,
-                                        wh.dim_customers, wh.dim_employees, wh.dim_temps, id_fallback)
-    _write(warehouse.fact_orders(resolved), f"{out_root}/fact_orders")
+                                        dim_c, dim_e, dim_t, id_fallback)
+    wh.publish("fact_orders", warehouse.fact_orders(resolved))
     return wh
 
 

@@ -61,24 +61,29 @@ def raw_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table, or an empty table of its shape when it is missing."""
+    """Read one raw table in its declared landing schema, or an empty table of that shape.
+
+    Reading with the declared schema needs no schema-inference pass over the
+    files, and every later step sees the same column order and types.
+    """
     schema = StructType.fromDDL(RAW_SCHEMAS[name])
     path = raw_path(root, name)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    # Keep the declared column order and types whatever the file carries.
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
 
 
 class RawTables:
-    """Lazy access to the six raw tables under one root."""
+    """Lazy access to the six raw tables under one root, each read once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
-            return read_raw(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = read_raw(self.spark, self.root, name)
+        return self._frames[name]
