@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import columns
 from ordermart.plans import audits, conform, entities, kpis, names, reporting, staging, warehouse
-from ordermart.session import output_root
+from ordermart.session import output_root, scratch_scope
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.tables import RawTables
 
@@ -88,12 +88,14 @@ def write_warehouse(spark: SparkSession, source_root: str, out_root: str,
     """
     raw = RawTables(spark, source_root)
     wh = Warehouse(spark, out_root)
-    dim_c = wh.publish("dim_customers", warehouse.dim_customers(raw.db_customers, raw.wb_customers))
-    dim_e = wh.publish("dim_employees", warehouse.dim_employees(raw.db_employees, raw.wb_employees))
-    dim_t = wh.publish("dim_temps", warehouse.dim_temps(raw.db_orders, raw.wb_orders, as_of))
-    resolved = warehouse.resolve_orders(raw.db_orders, raw.wb_orders, raw.db_customers, raw.db_employees,
-                                        dim_c, dim_e, dim_t, id_fallback)
-    wh.publish("fact_orders", warehouse.fact_orders(resolved))
+    # Intermediate tables live only until the four published tables exist.
+    with scratch_scope(spark):
+        dim_c = wh.publish("dim_customers", warehouse.dim_customers(raw.db_customers, raw.wb_customers))
+        dim_e = wh.publish("dim_employees", warehouse.dim_employees(raw.db_employees, raw.wb_employees))
+        dim_t = wh.publish("dim_temps", warehouse.dim_temps(raw.db_orders, raw.wb_orders, as_of))
+        resolved = warehouse.resolve_orders(raw.db_orders, raw.wb_orders, raw.db_customers, raw.db_employees,
+                                            dim_c, dim_e, dim_t, id_fallback)
+        wh.publish("fact_orders", warehouse.fact_orders(resolved))
     return wh
 
 

@@ -8,8 +8,11 @@ cluster also places on shared storage.
 
 from __future__ import annotations
 
+import contextlib
 import os
+import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,15 +60,45 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
+_scopes = threading.local()
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, on leaving, the scratch tables ``materialize`` wrote inside the block.
+
+    Use it around a job whose results are all written by the end of the
+    block; only folders this run created are removed.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    created: list[str] = []
+    stack.append(created)
+    try:
+        yield
+    finally:
+        stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in created:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cheaper than a reliable RDD checkpoint, which computes its input twice
-    unless it is also cached.
+    unless it is also cached. Inside ``scratch_scope`` the folder is removed
+    when the scope ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

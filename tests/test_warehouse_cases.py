@@ -215,3 +215,14 @@ def test_missing_sources_are_empty_tables(build):
     wh, _ = build({"db_orders": [order(0, 1)]})
     assert wh.fact_orders.count() == 1
     assert wh.dim_customers.count() == 0 and wh.dim_employees.count() == 0
+
+
+def test_build_leaves_no_scratch_tables(build, spark):
+    from ordermart.session import checkpoint_dir
+
+    folder = checkpoint_dir(spark).replace("file:", "")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    build({"db_orders": [order(0, 1), order(1, 2), order(1, 2)],
+           "db_customers": [cust(0, "AAAAA", "Acme")]})
+    after = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert not {p for p in after - before if p.startswith(("numbering-", "fact-rows-", "lookup-"))}
