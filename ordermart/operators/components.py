@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermart.operators.lookup import LookupTable, lookup
@@ -52,9 +52,14 @@ def connected_components(nodes: DataFrame, node_id: str, link_cols: Sequence[str
         updated = lookup(updated, LookupTable(jump, bound), ["component"], salt_by=[node_id]).withColumn(
             "component", F.least("component", F.coalesce("_jump", "component"))
         ).drop("_jump")
-        updated = materialize(updated, "components")
-        # Each row carries its label from the start of the round: no join needed.
-        changed = updated.where(F.col("component") != F.col("_previous")).limit(1).count()
+        # Each row carries its label from the start of the round, so the
+        # number of changed labels is observed while the round is written.
+        progress = Observation()
+        updated = materialize(
+            updated.observe(progress, F.count_if(F.col("component") != F.col("_previous")).alias("changed")),
+            "components",
+        )
+        changed = progress.get["changed"]
         state = updated.drop("_previous")
         if changed == 0:
             break

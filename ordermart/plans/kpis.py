@@ -19,7 +19,7 @@ MEASURES = ["total_orders", "delivered", "not_delivered"]
 TOP_K = 20
 
 
-def _partial_counts(*group: Column | str) -> list[Column]:
+def _partial_counts() -> list[Column]:
     return [F.count(F.lit(1)).alias("_n"), F.sum("delivered").alias("_d")]
 
 
