@@ -63,3 +63,14 @@ FROM fact f JOIN dim_c c ON f.customer_key = c.customer_key
 WHERE c.country IS NOT NULL AND f.orderdate IS NOT NULL
 GROUP BY 1, 2
 """)
+
+PUBLISH_KPIS_SQL = with_warehouse(f"""
+SELECT 'orders_by_country' AS summary, country AS group_key, total_orders, delivered, not_delivered
+FROM ({_BY_COUNTRY})
+UNION ALL
+SELECT 'orders_by_employee', employee_name, total_orders, delivered, not_delivered FROM ({_BY_EMPLOYEE})
+UNION ALL
+SELECT 'orders_by_month', period, total_orders, delivered, not_delivered
+FROM (SELECT strftime(f.orderdate, '%Y-%m') AS period, {_MEASURES} FROM fact f
+      WHERE f.orderdate IS NOT NULL GROUP BY 1)
+""")

@@ -210,3 +210,10 @@ ORDER_EMPLOYEE_KEYS_SQL = with_warehouse(
 ORDER_DATE_KEYS_SQL = with_warehouse(
     "SELECT fact_key, orderdate, orderdate_key, shippeddate, shippeddate_key FROM fact"
 )
+
+BUILD_WAREHOUSE_SQL = with_warehouse("""
+SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_c
+UNION ALL SELECT 'dim_employees', CAST(count(*) AS BIGINT) FROM dim_e
+UNION ALL SELECT 'dim_temps', CAST(count(*) AS BIGINT) FROM dim_t
+UNION ALL SELECT 'fact_orders', CAST(count(*) AS BIGINT) FROM fact
+""")
