@@ -64,7 +64,7 @@ WHERE c.country IS NOT NULL AND f.orderdate IS NOT NULL
 GROUP BY 1, 2
 """)
 
-PUBLISH_KPIS_SQL = with_warehouse(f"""
+SUMMARY_ROWS_SELECT = f"""
 SELECT 'orders_by_country' AS summary, country AS group_key, total_orders, delivered, not_delivered
 FROM ({_BY_COUNTRY})
 UNION ALL
@@ -73,4 +73,5 @@ UNION ALL
 SELECT 'orders_by_month', period, total_orders, delivered, not_delivered
 FROM (SELECT strftime(f.orderdate, '%Y-%m') AS period, {_MEASURES} FROM fact f
       WHERE f.orderdate IS NOT NULL GROUP BY 1)
-""")
+"""
+PUBLISH_KPIS_SQL = with_warehouse(SUMMARY_ROWS_SELECT)
