@@ -13,11 +13,20 @@ import pytest
 
 from oracle import assert_same, duck
 from ordermart import jobs, refresh_sql
-from ordermart.plans import audits_sql, kpis_sql, names_sql, reporting_sql, resolve_sql, staging_sql, warehouse_sql
+from ordermart.plans import (
+    audits_sql,
+    entities_sql,
+    kpis_sql,
+    names_sql,
+    reporting_sql,
+    resolve_sql,
+    staging_sql,
+    warehouse_sql,
+)
 
 STATEMENTS = {}
 for module in (warehouse_sql, kpis_sql, reporting_sql, audits_sql, staging_sql, names_sql, resolve_sql,
-               refresh_sql):
+               refresh_sql, entities_sql):
     for attr in dir(module):
         if attr.endswith("_SQL") and not attr.startswith("_"):
             STATEMENTS[attr[: -len("_SQL")].lower()] = getattr(module, attr)
