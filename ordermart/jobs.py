@@ -298,7 +298,7 @@ CONSOLIDATED_TABLES = ["customers_all", "employees_all", "orders_all"]
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     _write(df, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -316,24 +316,27 @@ def stage_orders(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, staging.stage_orders(RawTables(spark, root).wb_orders), f"{out}/orders_norm")
 
 
-def consolidate_customers(spark: SparkSession, root: str) -> DataFrame:
+def consolidate_customers(spark: SparkSession, root: str, staged: DataFrame | None = None) -> DataFrame:
+    """Write customers_all: raw database customers stacked on the staged workbook customers."""
     raw = RawTables(spark, root)
+    staged = staging.stage_customers(raw.wb_customers) if staged is None else staged
     out = output_root(spark, root)
-    staged = stage_customers(spark, root)
     return _written(spark, staging.consolidate_customers(raw.db_customers, staged), f"{out}/customers_all")
 
 
-def consolidate_employees(spark: SparkSession, root: str) -> DataFrame:
+def consolidate_employees(spark: SparkSession, root: str, staged: DataFrame | None = None) -> DataFrame:
+    """Write employees_all: raw database employees stacked on the staged workbook employees."""
     raw = RawTables(spark, root)
+    staged = staging.stage_employees(raw.wb_employees) if staged is None else staged
     out = output_root(spark, root)
-    staged = stage_employees(spark, root)
     return _written(spark, staging.consolidate_employees(raw.db_employees, staged), f"{out}/employees_all")
 
 
-def consolidate_orders(spark: SparkSession, root: str) -> DataFrame:
+def consolidate_orders(spark: SparkSession, root: str, staged: DataFrame | None = None) -> DataFrame:
+    """Write orders_all: raw database orders stacked on the staged workbook orders."""
     raw = RawTables(spark, root)
+    staged = staging.stage_orders(raw.wb_orders) if staged is None else staged
     out = output_root(spark, root)
-    staged = stage_orders(spark, root)
     return _written(spark, staging.consolidate_orders(raw.db_orders, staged), f"{out}/orders_all")
 
 
@@ -441,12 +444,16 @@ def scan_csv_typed_fact(spark: SparkSession, path: str) -> DataFrame:
 def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Stage, consolidate, build the warehouse and publish, reporting rows per output."""
     counts: list[tuple[str, int]] = []
+    staged = {}
     for name, job in [("customers_norm", stage_customers), ("employees_norm", stage_employees),
                       ("orders_norm", stage_orders)]:
-        counts.append((name, job(spark, root).count()))
-    for name, job in [("customers_all", consolidate_customers), ("employees_all", consolidate_employees),
-                      ("orders_all", consolidate_orders)]:
-        counts.append((name, job(spark, root).count()))
+        staged[name] = job(spark, root)
+        counts.append((name, staged[name].count()))
+    # The consolidated stacks read the staged tables just written.
+    for name, job, source in [("customers_all", consolidate_customers, "customers_norm"),
+                              ("employees_all", consolidate_employees, "employees_norm"),
+                              ("orders_all", consolidate_orders, "orders_norm")]:
+        counts.append((name, job(spark, root, staged[source]).count()))
     out = output_root(spark, root)
     wh = write_warehouse(spark, root, out)
     with _lock:
