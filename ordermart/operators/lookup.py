@@ -19,8 +19,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ordermart.session import broadcast_max_rows, materialize
+from ordermart.session import broadcast_max_bytes, broadcast_max_rows, materialize
 
 HOT_KEY_ROWS_CONF = "ordermart.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
@@ -37,6 +38,16 @@ def reduce_to_last(df: DataFrame, key: str, order_col: str, values: Sequence[str
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
+# Rough in-memory bytes per value, by type, for sizing a broadcast.
+_VALUE_BYTES = {T.StringType: 32, T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4,
+                T.DateType: 4, T.FloatType: 4}
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes of one row of ``df``: 8 per value unless a type says otherwise."""
+    return sum(_VALUE_BYTES.get(type(f.dataType), 8) for f in df.schema.fields) + 8
+
+
 class LookupTable:
     """A key-unique table to join onto larger ones, with its broadcast decision.
 
@@ -49,9 +60,12 @@ class LookupTable:
         self.rows = rows
 
     def broadcastable(self) -> bool:
+        """True when both the row count and the estimated size are under the limits."""
         if self.rows is None:
             self.rows = self.df.count()
-        return self.rows <= broadcast_max_rows(self.df.sparkSession)
+        spark = self.df.sparkSession
+        return (self.rows <= broadcast_max_rows(spark)
+                and self.rows * row_bytes(self.df) <= broadcast_max_bytes(spark))
 
 
 def sized(*tables: DataFrame) -> list[LookupTable]:

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_ROOT_CONF = "ordermart.output.root"
 BROADCAST_ROWS_CONF = "ordermart.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES_CONF = "ordermart.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _warehouse_dir(spark: SparkSession) -> str:
@@ -60,6 +62,10 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+
+
 _scopes = threading.local()
 
 
