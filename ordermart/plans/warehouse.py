@@ -342,12 +342,11 @@ def resolve_orders(db_orders: DataFrame, wb_orders: DataFrame, db_customers: Dat
              "employee_by_name", "employee_by_id"]
     tables = dict(zip(names, sized(party_customers, party_employees, c_name, c_id, e_name, e_id)))
 
-    def resolve(part: DataFrame) -> DataFrame:
-        conformed = conform_order_rows(part, tables["party_customers"], tables["party_employees"])
-        return _resolve_party_and_day_keys(conformed, tables, first_day, last_day, id_fallback)
-
-    single = resolve(rows.where(F.col("copies") == 1)).withColumn("fact_key", F.col("_first_key"))
-    repeated = _expand_copies(resolve(rows.where(F.col("copies") > 1)))
+    conformed = conform_order_rows(rows, tables["party_customers"], tables["party_employees"])
+    resolved = _resolve_party_and_day_keys(conformed, tables, first_day, last_day, id_fallback)
+    # Each path reads only its own rows: the copies filter reaches the scan.
+    single = resolved.where(F.col("copies") == 1).withColumn("fact_key", F.col("_first_key"))
+    repeated = _expand_copies(resolved.where(F.col("copies") > 1))
     return single.unionByName(repeated).drop("_first_key", "copies")
 
 
