@@ -65,4 +65,5 @@ def connected_components(nodes: DataFrame, node_id: str, link_cols: Sequence[str
             break
     else:
         raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    return nodes.join(state.select(node_id, "component"), node_id)
+    labels = LookupTable(state.select(node_id, "component"), bound)
+    return lookup(nodes, labels, [node_id], salt_by=[node_id], how="inner")
