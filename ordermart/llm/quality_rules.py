@@ -104,6 +104,12 @@ def apply_policy(ledger: DataFrame, version: int = max(POLICIES)) -> DataFrame:
     return ledger.withColumn("kept", F.col("failed").bitwiseAND(F.lit(policy_mask(version))) == 0)
 
 
+def keep_good(docs: DataFrame, version: int = max(POLICIES)) -> DataFrame:
+    """The rows of ``docs`` that the policy keeps, with all their columns."""
+    whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # carried along in place of the id
+    return apply_policy(quality_ledger(whole), version).where("kept").select("doc_id.*")
+
+
 def ablation(ledger: DataFrame, version: int = max(POLICIES)) -> DataFrame:
     """Per rule of the policy: documents that fail it, and those that only it rejects."""
     mask = policy_mask(version)

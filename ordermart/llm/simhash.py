@@ -167,6 +167,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with only the document of the smallest id of each group; rows without an id stay."""
+    groups = simhash_groups(docs, shingle_words, max_bits)
+    copies = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def _repeats_ids(prints: DataFrame) -> bool:
     """True when one id occurs with different fingerprints."""
     return not prints.groupBy("doc_id").agg(F.min("fp").alias("x"), F.max("fp").alias("y")).where("x <> y").isEmpty()
