@@ -8,6 +8,7 @@ cluster also places on shared storage.
 
 from __future__ import annotations
 
+import atexit
 import contextlib
 import os
 import threading
@@ -69,12 +70,18 @@ def broadcast_max_bytes(spark: SparkSession) -> int:
 _scopes = threading.local()
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 @contextlib.contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Delete, on leaving, the scratch tables ``materialize`` wrote inside the block.
 
     Use it around a job whose results are all written by the end of the
-    block; only folders this run created are removed.
+    block; only folders this run created are removed. A table written with
+    ``keep=True`` belongs to the enclosing scope instead.
     """
     stack = getattr(_scopes, "stack", None)
     if stack is None:
@@ -85,28 +92,36 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         stack.pop()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in created:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(conf).delete(hpath, True)
+            _delete(spark, path)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cheaper than a reliable RDD checkpoint, which computes its input twice
     unless it is also cached. Inside ``scratch_scope`` the folder is removed
-    when the scope ends.
+    when the scope ends. With ``keep`` it outlives the innermost scope; what
+    no scope owns is removed when the Python process ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
-    stack = getattr(_scopes, "stack", None)
-    if stack:
-        stack[-1].append(path)
+    stack = getattr(_scopes, "stack", None) or []
+    owners = stack[:-1] if keep else stack
+    if owners:
+        owners[-1].append(path)
+    else:
+        atexit.register(_delete_at_exit, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    # A stopped session or a JVM that is already gone leaves nothing to call.
+    if spark.sparkContext._jsc is not None:
+        with contextlib.suppress(Exception):
+            _delete(spark, path)
+
+
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
