@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from ordermart.functions.text import WHITESPACE_CLASS
 
 # Accepted workbook date shapes: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss and M/d/yyyy.
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
+ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 # A plain decimal number: optional sign, digits with at most one point, and
 # an optional exponent.
-NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:

@@ -7,9 +7,14 @@ be checked against the Spark job.
 
 from __future__ import annotations
 
-from ordermart.functions.parsing import ISO_DATE, ISO_DATETIME, NUMBER_TEXT, US_DATE
 from ordermart.functions.text import LATIN_COMBINING, WHITESPACE_CLASS, fold_table
 
+# Cells the rules accept, matched in full.
+DATE_CELL = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DATETIME_CELL = DATE_CELL + " [0-9]{2}:[0-9]{2}:[0-5][0-9]"
+US_DATE_CELL = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+NUMBER_CELL = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
 _FROM, _TO, _EXPAND = fold_table()
 
 
@@ -61,16 +66,16 @@ def concat_strict_sql(a: str, sep: str, b: str) -> str:
 
 def workbook_datetime_sql(x: str) -> str:
     return (
-        f"(CASE WHEN regexp_full_match({x}, {lit(ISO_DATETIME[1:-1])}) "
+        f"(CASE WHEN regexp_full_match({x}, {lit(DATETIME_CELL)}) "
         f"THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') "
-        f"WHEN regexp_full_match({x}, {lit(ISO_DATE[1:-1])}) THEN try_strptime({x}, '%Y-%m-%d') "
-        f"WHEN regexp_full_match({x}, {lit(US_DATE[1:-1])}) THEN try_strptime({x}, '%m/%d/%Y') "
+        f"WHEN regexp_full_match({x}, {lit(DATE_CELL)}) THEN try_strptime({x}, '%Y-%m-%d') "
+        f"WHEN regexp_full_match({x}, {lit(US_DATE_CELL)}) THEN try_strptime({x}, '%m/%d/%Y') "
         f"ELSE NULL END)"
     )
 
 
 def is_number_text_sql(x: str) -> str:
-    return f"coalesce(regexp_full_match({_trim(x)}, {lit(NUMBER_TEXT[1:-1])}), false)"
+    return f"coalesce(regexp_full_match({_trim(x)}, {lit(NUMBER_CELL)}), false)"
 
 
 def amount_text_sql(x: str) -> str:

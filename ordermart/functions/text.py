@@ -68,17 +68,28 @@ def _latin_decomposable() -> dict[str, str]:
                 continue
             decomposed = unicodedata.normalize("NFKD", ch)
             base = "".join(c for c in decomposed if not unicodedata.combining(c))
+            base = LATIN_SINGLES.get(base, base)
             if len(base) == 1 and base.isascii() and base.isalpha() and base != ch:
                 table[ch] = base
     return table
 
 
+def _latin_ligatures() -> dict[str, str]:
+    """Accented forms of the letters that need two ASCII letters, such as ae with an acute."""
+    table = dict(LATIN_EXPANSIONS)
+    for code in range(0x00C0, 0x0250):
+        base = "".join(c for c in unicodedata.normalize("NFKD", chr(code)) if not unicodedata.combining(c))
+        if base in LATIN_EXPANSIONS:
+            table[chr(code)] = LATIN_EXPANSIONS[base]
+    return table
+
+
 def fold_table() -> tuple[str, str, dict[str, str]]:
     """(from_chars, to_chars, expansions) describing the Latin fold."""
     singles = {**_latin_decomposable(), **LATIN_SINGLES, **SCRIPT_LOWER}
     from_chars = "".join(singles)
     to_chars = "".join(singles[c] for c in from_chars)
-    return from_chars, to_chars, dict(LATIN_EXPANSIONS)
+    return from_chars, to_chars, _latin_ligatures()
 
 
 def _translate_pair(to_space: str) -> tuple[str, str]:

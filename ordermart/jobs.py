@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a Spark session and the folder of raw tables.
 
-The warehouse is built once per session and source folder: dimensions are
-written first and read back, the fact is built from what was written, and
-every report reads the written tables. Outputs go under
-``ordermart.session.output_root``.
+The warehouse is built once per session and state of the raw tables:
+dimensions are written first and read back, the fact is built from what was
+written, and every report reads the written tables. Each run writes to a
+folder of its own under ``ordermart.session.output_root``; when all of it is
+written, a pointer makes it the current version.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import columns
 from ordermart.plans import audits, conform, entities, kpis, names, reporting, staging, warehouse
-from ordermart.session import output_root, scratch_scope
+from ordermart.session import output_root, publish, run_folder, scratch_scope
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
-from ordermart.sources.tables import RawTables
+from ordermart.sources.files import content_stamp
+from ordermart.sources.tables import RAW_SCHEMAS, RawTables, raw_path
 
 FACT_SCHEMA = (
     "fact_key long, orderid string, source string, orderdate timestamp_ntz, orderdate_key int, "
@@ -29,11 +31,11 @@ FACT_SCHEMA = (
 WAREHOUSE_TABLES = ["dim_customers", "dim_employees", "dim_temps", "fact_orders"]
 
 _lock = threading.Lock()
-_built: dict[tuple[str, str, str], "Warehouse"] = {}
+_built: dict[tuple[str, str, str], tuple[object, "Warehouse"]] = {}
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 class Warehouse:
@@ -49,8 +51,8 @@ class Warehouse:
             self._frames[name] = self.spark.read.parquet(f"{self.root}/{name}")
         return self._frames[name]
 
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Overwrite table ``name`` with ``df`` and read it back in the same schema."""
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as table ``name`` and read it back in the same schema."""
         path = f"{self.root}/{name}"
         _write(df, path)
         self._frames[name] = self.spark.read.schema(df.schema).parquet(path)
@@ -70,53 +72,62 @@ class Warehouse:
 
     @property
     def fact_orders(self) -> DataFrame:
-        return self.table("fact_orders")
+        return warehouse.fact_orders(self.table("fact_orders"))
 
     @property
     def key_resolution(self) -> DataFrame:
-        """The fact with how each party key was found."""
-        return warehouse.key_resolution(self.fact_orders, self.dim_customers, self.dim_employees)
+        """The fact with how each party key was found, as the build recorded it."""
+        return self.table("fact_orders")
 
 
 def write_warehouse(spark: SparkSession, source_root: str, out_root: str,
                     as_of: dt.date | None = None, id_fallback: bool = True) -> Warehouse:
-    """Build and overwrite the four warehouse tables under ``out_root``.
+    """Build the four warehouse tables in the new folder ``out_root``.
 
     Each dimension is written once and read back; the fact is resolved
     against the written dimensions, so the published fact and dimensions
-    always belong together. A rerun, also after a stop, gives the same tables.
+    always belong together. The written fact also keeps how each party key was
+    found. A rerun, also after a stop, gives the same tables.
     """
     raw = RawTables(spark, source_root)
     wh = Warehouse(spark, out_root)
     # Intermediate tables live only until the four published tables exist.
     with scratch_scope(spark):
-        dim_c = wh.publish("dim_customers", warehouse.dim_customers(raw.db_customers, raw.wb_customers))
-        dim_e = wh.publish("dim_employees", warehouse.dim_employees(raw.db_employees, raw.wb_employees))
-        dim_t = wh.publish("dim_temps", warehouse.dim_temps(raw.db_orders, raw.wb_orders, as_of))
+        dim_c = wh.write("dim_customers", warehouse.dim_customers(raw.db_customers, raw.wb_customers))
+        dim_e = wh.write("dim_employees", warehouse.dim_employees(raw.db_employees, raw.wb_employees))
+        dim_t = wh.write("dim_temps", warehouse.dim_temps(raw.db_orders, raw.wb_orders, as_of))
         resolved = warehouse.resolve_orders(raw.db_orders, raw.wb_orders, raw.db_customers, raw.db_employees,
                                             dim_c, dim_e, dim_t, id_fallback)
-        wh.publish("fact_orders", warehouse.fact_orders(resolved))
+        wh.write("fact_orders", resolved.select(*warehouse.FACT_COLUMNS, "customer_via", "employee_via"))
+    return wh
+
+
+def _raw_state(spark: SparkSession, root: str) -> object:
+    return [content_stamp(spark, raw_path(root, name)) for name in RAW_SCHEMAS]
+
+
+def _new_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Build, publish and remember a warehouse over the raw tables as they are now."""
+    state = _raw_state(spark, root)
+    wh = write_warehouse(spark, root, run_folder(spark, root))
+    publish(spark, root, "warehouse", wh.root)
+    _built[(spark.sparkContext.applicationId, root, output_root(spark, root))] = state, wh
     return wh
 
 
 def built_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The warehouse over ``root``, built on first use in this session."""
-    out = output_root(spark, root)
-    key = (spark.sparkContext.applicationId, root, out)
+    """The warehouse over ``root``, built on first use and again when the raw tables have changed."""
     with _lock:
-        if key not in _built:
-            _built[key] = write_warehouse(spark, root, out)
-        return _built[key]
+        state, wh = _built.get((spark.sparkContext.applicationId, root, output_root(spark, root)), (None, None))
+        return wh if wh is not None and state == _raw_state(spark, root) else _new_warehouse(spark, root)
 
 
 # ------------------------------------------------------------------ warehouse
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the four warehouse tables and report each one's row count."""
-    out = output_root(spark, root)
-    wh = write_warehouse(spark, root, out)
     with _lock:
-        _built[(spark.sparkContext.applicationId, root, out)] = wh
+        wh = _new_warehouse(spark, root)
     rows = [(name, wh.table(name).count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
@@ -296,48 +307,45 @@ STAGED_TABLES = ["customers_norm", "employees_norm", "orders_norm"]
 CONSOLIDATED_TABLES = ["customers_all", "employees_all", "orders_all"]
 
 
-def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write and publish one table of its own and read it back."""
+    path = f"{run_folder(spark, root)}/{name}"
     _write(df, path)
+    publish(spark, root, name, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
-    out = output_root(spark, root)
-    return _written(spark, staging.stage_customers(RawTables(spark, root).wb_customers), f"{out}/customers_norm")
+    return _written(spark, staging.stage_customers(RawTables(spark, root).wb_customers), root, "customers_norm")
 
 
 def stage_employees(spark: SparkSession, root: str) -> DataFrame:
-    out = output_root(spark, root)
-    return _written(spark, staging.stage_employees(RawTables(spark, root).wb_employees), f"{out}/employees_norm")
+    return _written(spark, staging.stage_employees(RawTables(spark, root).wb_employees), root, "employees_norm")
 
 
 def stage_orders(spark: SparkSession, root: str) -> DataFrame:
-    out = output_root(spark, root)
-    return _written(spark, staging.stage_orders(RawTables(spark, root).wb_orders), f"{out}/orders_norm")
+    return _written(spark, staging.stage_orders(RawTables(spark, root).wb_orders), root, "orders_norm")
 
 
 def consolidate_customers(spark: SparkSession, root: str, staged: DataFrame | None = None) -> DataFrame:
     """Write customers_all: raw database customers stacked on the staged workbook customers."""
     raw = RawTables(spark, root)
     staged = staging.stage_customers(raw.wb_customers) if staged is None else staged
-    out = output_root(spark, root)
-    return _written(spark, staging.consolidate_customers(raw.db_customers, staged), f"{out}/customers_all")
+    return _written(spark, staging.consolidate_customers(raw.db_customers, staged), root, "customers_all")
 
 
 def consolidate_employees(spark: SparkSession, root: str, staged: DataFrame | None = None) -> DataFrame:
     """Write employees_all: raw database employees stacked on the staged workbook employees."""
     raw = RawTables(spark, root)
     staged = staging.stage_employees(raw.wb_employees) if staged is None else staged
-    out = output_root(spark, root)
-    return _written(spark, staging.consolidate_employees(raw.db_employees, staged), f"{out}/employees_all")
+    return _written(spark, staging.consolidate_employees(raw.db_employees, staged), root, "employees_all")
 
 
 def consolidate_orders(spark: SparkSession, root: str, staged: DataFrame | None = None) -> DataFrame:
     """Write orders_all: raw database orders stacked on the staged workbook orders."""
     raw = RawTables(spark, root)
     staged = staging.stage_orders(raw.wb_orders) if staged is None else staged
-    out = output_root(spark, root)
-    return _written(spark, staging.consolidate_orders(raw.db_orders, staged), f"{out}/orders_all")
+    return _written(spark, staging.consolidate_orders(raw.db_orders, staged), root, "orders_all")
 
 
 # --------------------------------------------------------------------- audits
@@ -392,15 +400,14 @@ def _summary_frames(wh: Warehouse) -> dict[str, tuple[str, DataFrame]]:
 def write_summaries(wh: Warehouse, out_root: str) -> dict[str, str] | None:
     """Save the three delivery summaries as headed CSV, unless the fact is empty.
 
-    Each summary is sorted by its key; summaries are small (one row per
-    country, employee name or month), so each is written as one file.
+    Each summary is sorted by its key, over as many files as its size needs.
     """
     if wh.fact_orders.isEmpty():
         return None
     paths = {}
     for name, (key, df) in _summary_frames(wh).items():
         path = f"{out_root}/kpi_summaries/{name}"
-        sink_csv(kpis.sort_summary(df, key), path, single_file=True)
+        sink_csv(kpis.sort_summary(df, key), path)
         paths[name] = path
     return paths
 
@@ -409,9 +416,11 @@ def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Write the three summaries and return them stacked (nothing when the fact is empty)."""
     wh = built_warehouse(spark, root)
     schema = "summary string, group_key string, total_orders long, delivered long, not_delivered long"
-    paths = write_summaries(wh, output_root(spark, root))
+    out = run_folder(spark, root)
+    paths = write_summaries(wh, out)
     if paths is None:
         return spark.createDataFrame([], schema)
+    publish(spark, root, "kpi_summaries", f"{out}/kpi_summaries")
     frames = []
     for name, path in paths.items():
         key = SUMMARIES[name]
@@ -431,7 +440,7 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def sink_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the employee summary as CSV and read it back as written."""
-    path = f"{output_root(spark, root)}/kpi_summaries/orders_by_employee"
+    path = f"{run_folder(spark, root)}/orders_by_employee"
     sink_csv(kpi_by_employee(spark, root), path)
     return read_summary(spark, path)
 
@@ -454,12 +463,13 @@ def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
                               ("employees_all", consolidate_employees, "employees_norm"),
                               ("orders_all", consolidate_orders, "orders_norm")]:
         counts.append((name, job(spark, root, staged[source]).count()))
-    out = output_root(spark, root)
-    wh = write_warehouse(spark, root, out)
     with _lock:
-        _built[(spark.sparkContext.applicationId, root, out)] = wh
+        wh = _new_warehouse(spark, root)
     counts += [(name, wh.table(name).count()) for name in WAREHOUSE_TABLES]
+    out = run_folder(spark, root)
     paths = write_summaries(wh, out) or {}
+    if paths:
+        publish(spark, root, "kpi_summaries", f"{out}/kpi_summaries")
     counts += [(name, read_summary(spark, paths[name]).count() if name in paths else 0) for name in SUMMARIES]
     return spark.createDataFrame(counts, "output_name string, row_count long")
 
@@ -471,6 +481,11 @@ def customer_entity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return entities.customer_entity_clusters(raw.db_customers, raw.wb_customers)
 
 
+def employee_entity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return entities.employee_entity_clusters(raw.db_employees, raw.wb_employees)
+
+
 def approx_active_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     return entities.approx_active_customers_by_month(built_warehouse(spark, root).fact_orders)
 
@@ -509,5 +524,10 @@ def freight_by_country_month(spark: SparkSession, root: str) -> DataFrame:
     return kpis.freight_by_country_month(wh.fact_orders, wh.dim_customers)
 
 
+def kpi_by_ship_country(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return kpis.kpi_by_ship_country(raw.db_orders, raw.wb_orders)
+
+
 def late_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_arrivals_by_month(RawTables(spark, root).db_orders)

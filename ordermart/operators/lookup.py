@@ -1,31 +1,16 @@
 """Many-to-one lookups that never multiply the probing rows.
 
-Every lookup in the warehouse attaches attributes of a key-unique table
-(a dimension, or a source table reduced to one row per ID) to a much larger
-table of orders. Two physical strategies are used:
-
-* the lookup side is broadcast when a row count proves it small;
-* otherwise both sides are shuffled on the key, and keys that hold a large
-  share of the probing rows (one customer may own a third of all orders,
-  a null key may hold many more) are salted: their probing rows are spread
-  over several buckets by a deterministic row hash, and the single matching
-  lookup row is copied into each bucket. No task then holds a whole hot key.
+A lookup is a plain join with a table reduced to one row per key. Spark
+broadcasts that table when its measured size allows, and otherwise splits the
+partitions of keys that hold a large share of the rows, null keys included.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ordermart.session import broadcast_max_bytes, broadcast_max_rows, materialize
-
-HOT_KEY_ROWS_CONF = "ordermart.skew.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 2_000_000
-MAX_HOT_KEYS = 1000
 
 
 def reduce_to_last(df: DataFrame, key: str, order_col: str, values: Sequence[str]) -> DataFrame:
@@ -38,115 +23,6 @@ def reduce_to_last(df: DataFrame, key: str, order_col: str, values: Sequence[str
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
-# Rough in-memory bytes per value, by type, for sizing a broadcast.
-_VALUE_BYTES = {T.StringType: 32, T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4,
-                T.DateType: 4, T.FloatType: 4}
-
-
-def row_bytes(df: DataFrame) -> int:
-    """Estimated bytes of one row of ``df``: 8 per value unless a type says otherwise."""
-    return sum(_VALUE_BYTES.get(type(f.dataType), 8) for f in df.schema.fields) + 8
-
-
-class LookupTable:
-    """A key-unique table to join onto larger ones, with its broadcast decision.
-
-    The decision needs the table's row count; ``sized`` counts many tables
-    in one Spark job, and the count is reused by every lookup into the table.
-    """
-
-    def __init__(self, df: DataFrame, rows: int | None = None):
-        self.df = df
-        self.rows = rows
-
-    def broadcastable(self) -> bool:
-        """True when both the row count and the estimated size are under the limits."""
-        if self.rows is None:
-            self.rows = self.df.count()
-        spark = self.df.sparkSession
-        return (self.rows <= broadcast_max_rows(spark)
-                and self.rows * row_bytes(self.df) <= broadcast_max_bytes(spark))
-
-
-def sized(*tables: DataFrame) -> list[LookupTable]:
-    """Wrap ``tables`` as lookup tables, counting all of them in a single job."""
-    if not tables:
-        return []
-    counts = [t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, t in enumerate(tables)]
-    union = reduce(lambda a, b: a.unionByName(b), counts)
-    by_index = {r["i"]: r["n"] for r in union.collect()}
-    return [LookupTable(t, by_index[i]) for i, t in enumerate(tables)]
-
-
-def lookup(
-    left: DataFrame,
-    right: DataFrame | LookupTable,
-    on: Sequence[str],
-    salt_by: Sequence[str] | None = None,
-    how: str = "left",
-) -> DataFrame:
-    """Left-join a key-unique ``right`` onto ``left`` on the ``on`` columns.
-
-    ``right`` must hold at most one row per key; the caller reduces it first.
-    ``salt_by`` names left columns that vary between rows; their hash spreads
-    a hot key over several tasks (default: every left column).
-    """
-    on = list(on)
-    table = right if isinstance(right, LookupTable) else LookupTable(right)
-    if table.broadcastable():
-        return left.join(F.broadcast(table.df), on, how)
-    return salted_lookup(left, table.df, on, salt_by, how)
-
-
-def hot_keys(left: DataFrame, on: Sequence[str], hot_rows: int) -> list[tuple]:
-    """Keys of ``left`` holding more than ``hot_rows`` rows, with their row counts.
-
-    A partial aggregate over the key columns only; at most MAX_HOT_KEYS keys
-    (the largest) come back to the driver, so the list has a fixed bound.
-    """
-    rows = (
-        left.groupBy(*on).count()
-        .where(F.col("count") > hot_rows)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    return [tuple(r) for r in rows]
-
-
-def salted_lookup(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    salt_by: Sequence[str] | None = None,
-    how: str = "left",
-) -> DataFrame:
-    """Shuffle join of ``left`` and key-unique ``right`` with hot keys salted.
-
-    The result is written to the shared checkpoint folder: a large lookup is
-    a durable stage boundary, and later steps read it instead of recomputing
-    the shuffle.
-    """
-    on = list(on)
-    spark = left.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_names = [f"_hot_{k}" for k in on]
-    key_types = [left.schema[k].dataType.simpleString() for k in on]
-    hot_schema = ", ".join([f"{h} {t}" for h, t in zip(hot_names, key_types)] + ["_salts int"])
-    hot_list = [(*key, -(-count // hot_rows)) for *key, count in hot_keys(left, on, hot_rows)]
-    hot = F.broadcast(spark.createDataFrame(hot_list, hot_schema))
-    salt_cols = list(salt_by) if salt_by else list(left.columns)
-    left_cols = list(left.columns)
-    left_match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(h)) for k, h in zip(on, hot_names)])
-    salted_left = left.join(hot, left_match, "left").select(
-        *left_cols,
-        F.pmod(F.xxhash64(*salt_cols), F.coalesce(F.col("_salts"), F.lit(1))).alias("_salt"),
-    )
-    right_cols = list(right.columns)
-    right_match = reduce(lambda a, b: a & b, [F.col(k) == F.col(h) for k, h in zip(on, hot_names)])
-    salted_right = right.join(hot, right_match, "left").select(
-        *right_cols,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt"),
-    )
-    joined = salted_left.join(salted_right, [*on, "_salt"], how).drop("_salt")
-    return materialize(joined, "lookup")
+def lookup(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``right``, which has at most one row per key, onto ``left``."""
+    return left.join(right, list(on), how)

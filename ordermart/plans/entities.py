@@ -7,13 +7,13 @@ and follows those links transitively.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import month_bucket
-from ordermart.functions.text import match_key
+from ordermart.functions.text import concat_filled, match_key
 from ordermart.operators.components import connected_components
-from ordermart.operators.lookup import LookupTable, lookup
+from ordermart.operators.lookup import lookup
 from ordermart.operators.numbering import number_by_position
 from ordermart.plans.conform import SOURCE_EXCEL, SOURCE_RANK, SOURCE_SQL
 
@@ -24,48 +24,49 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def customer_nodes(db_customers: DataFrame, wb_customers: DataFrame) -> DataFrame:
-    """One node per distinct (source, load_seq) with its link attributes."""
-    db = db_customers.dropDuplicates(["load_seq"]).select(
-        F.lit(SOURCE_SQL).alias("source"),
-        F.lit(SOURCE_RANK[SOURCE_SQL]).alias("source_rank"),
-        "load_seq",
-        F.concat(F.lit("sql|"), F.col("customerid")).alias("id_link"),
-        match_key("companyname").alias("_name_key"),
-    )
-    wb = wb_customers.dropDuplicates(["load_seq"]).select(
-        F.lit(SOURCE_EXCEL).alias("source"),
-        F.lit(SOURCE_RANK[SOURCE_EXCEL]).alias("source_rank"),
-        "load_seq",
-        F.when(F.col("id").isNotNull(), F.concat_ws("|", F.lit("excel"), F.col("workbook"), F.col("id")))
-        .alias("id_link"),
-        match_key("company").alias("_name_key"),
-    )
-    nodes = db.unionByName(wb).withColumn(
-        "name_link", F.when(F.col("_name_key") != "", F.col("_name_key"))
-    ).drop("_name_key")
+def _nodes(db: DataFrame, wb: DataFrame, db_id: str, db_name: Column, wb_name: Column) -> DataFrame:
+    """One node per distinct (source, load_seq): its ID within its own source and its name key."""
+    shape = lambda df, source, scope, own_id, name: df.dropDuplicates(["load_seq"]).select(
+        F.lit(source).alias("source"), F.lit(SOURCE_RANK[source]).alias("source_rank"), "load_seq",
+        # A struct, so that no text in one part can look like another part.
+        F.when(own_id.isNotNull(), F.struct(F.lit(source).alias("source"), scope.alias("scope"), own_id.alias("id"))).alias("id_link"),
+        F.nullif(name, F.lit("")).alias("name_link"))
+    nodes = shape(db, SOURCE_SQL, F.lit(""), F.col(db_id).cast("string"), db_name).unionByName(
+        shape(wb, SOURCE_EXCEL, F.coalesce("workbook", F.lit("")), F.col("id"), wb_name))
     # Node ids follow (source_rank, load_seq), so the smallest id of a
     # component is its first row in priority order.
     return number_by_position(nodes.withColumn("_one", F.lit(1)), "source_rank", "load_seq", "_one",
                               "node_id").drop("_one")
 
 
-def customer_entity_clusters(db_customers: DataFrame, wb_customers: DataFrame) -> DataFrame:
-    """Each customer row with the first row and size of its entity."""
-    nodes = customer_nodes(db_customers, wb_customers)
+def _clusters(nodes: DataFrame) -> DataFrame:
+    """Each node with the first row and the size of its component."""
     labelled = connected_components(nodes, "node_id", ["id_link", "name_link"])
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    heads = labelled.select(
-        F.col("node_id").alias("component"),
-        F.col("source").alias("cluster_source"),
-        F.col("load_seq").alias("cluster_load_seq"),
-    )
-    # One head per node at most; there are no more components than heads.
-    head_table = LookupTable(heads)
-    out = lookup(labelled, head_table, ["component"], salt_by=["node_id"])
-    out = lookup(out, LookupTable(sizes, head_table.rows), ["component"], salt_by=["node_id"])
-    return out.select("source", "load_seq", "cluster_source", "cluster_load_seq",
-                      F.col("cluster_size").cast("long"))
+    heads = labelled.where("node_id = component").select(
+        "component", F.col("source").alias("cluster_source"), F.col("load_seq").alias("cluster_load_seq"))
+    return lookup(lookup(labelled, heads, ["component"]), sizes, ["component"]).select(
+        "source", "load_seq", "cluster_source", "cluster_load_seq", F.col("cluster_size").cast("long"))
+
+
+def customer_nodes(db_customers: DataFrame, wb_customers: DataFrame) -> DataFrame:
+    """Customer rows of both sources with what links them."""
+    return _nodes(db_customers, wb_customers, "customerid", match_key("companyname"), match_key("company"))
+
+
+def customer_entity_clusters(db_customers: DataFrame, wb_customers: DataFrame) -> DataFrame:
+    """Each customer row with the first row and size of its entity."""
+    return _clusters(customer_nodes(db_customers, wb_customers))
+
+
+def employee_entity_clusters(db_employees: DataFrame, wb_employees: DataFrame) -> DataFrame:
+    """Each employee row with the first row and size of its entity.
+
+    Numbers link rows within the database or one workbook only; between
+    sources equal numbers may be different people.
+    """
+    return _clusters(_nodes(db_employees, wb_employees, "employeeid", match_key(concat_filled("firstname", "lastname")),
+                            match_key(concat_filled("first_name", "last_name"))))
 
 
 def approx_active_customers_by_month(fact: DataFrame) -> DataFrame:

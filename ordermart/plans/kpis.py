@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.parsing import month_bucket, percent_rate
+from ordermart.functions.parsing import month_bucket, parse_workbook_datetime, percent_rate
 from ordermart.functions.text import concat_filled
 from ordermart.operators.lookup import lookup
 
@@ -113,3 +113,11 @@ def freight_by_country_month(fact: DataFrame, dim_customers: DataFrame) -> DataF
         freight.alias("total_freight"),
         (freight / orders).alias("avg_freight"),
     )
+
+
+def kpi_by_ship_country(db_orders: DataFrame, wb_orders: DataFrame) -> DataFrame:
+    """Delivery measures per country an order ships to, over every landed row of both sources."""
+    orders = db_orders.select(F.col("shipcountry").alias("ship_country"), F.col("shippeddate").isNotNull().alias("shipped")).unionByName(
+        wb_orders.select(F.col("ship_country_region").alias("ship_country"), parse_workbook_datetime("shipped_date").isNotNull().alias("shipped")))
+    return orders.where(F.col("ship_country").isNotNull()).groupBy("ship_country").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.count_if("shipped").alias("delivered"), F.count_if(~F.col("shipped")).alias("not_delivered"))

@@ -50,10 +50,9 @@ def _day_attrs(dim_temps: DataFrame) -> DataFrame:
 
 def star_view(fact: DataFrame, dim_customers: DataFrame, dim_employees: DataFrame, dim_temps: DataFrame) -> DataFrame:
     """The fact with customer label, region and ID, employee name, day parts and status."""
-    salt = ["fact_key"]
-    view = lookup(fact, _customer_attrs(dim_customers), ["customer_key"], salt_by=salt)
-    view = lookup(view, _employee_attrs(dim_employees), ["employee_key"], salt_by=salt)
-    view = lookup(view, _day_attrs(dim_temps), ["orderdate_key"], salt_by=salt)
+    view = lookup(fact, _customer_attrs(dim_customers), ["customer_key"])
+    view = lookup(view, _employee_attrs(dim_employees), ["employee_key"])
+    view = lookup(view, _day_attrs(dim_temps), ["orderdate_key"])
     return view.select(
         *fact.columns,
         "customer_and_company", "region", "customerid", "employee_name",

@@ -27,7 +27,7 @@ from ordermart.functions.parsing import (
 )
 from ordermart.functions.text import concat_filled, match_key
 from ordermart.operators.dedup import keep_first
-from ordermart.operators.lookup import LookupTable, lookup, reduce_to_last, sized
+from ordermart.operators.lookup import lookup, reduce_to_last
 from ordermart.operators.numbering import number_by_position, number_rows
 from ordermart.session import materialize
 from ordermart.plans.conform import (
@@ -129,15 +129,15 @@ def _party_name_tables(db_customers: DataFrame, db_employees: DataFrame) -> tupl
     return customers, employees
 
 
-def _attach_party_names(orders: DataFrame, customers: DataFrame | LookupTable,
-                        employees: DataFrame | LookupTable) -> DataFrame:
+def _attach_party_names(orders: DataFrame, customers: DataFrame,
+                        employees: DataFrame) -> DataFrame:
     """Add company_norm and employee_norm to orders carrying customerid and employeeid.
 
     ``customers`` and ``employees`` are the ID tables of ``_party_name_tables``
     with IDs of the orders' types.
     """
-    named = lookup(orders, customers, ["customerid"], salt_by=["load_seq"])
-    named = lookup(named, employees, ["employeeid"], salt_by=["load_seq"])
+    named = lookup(orders, customers, ["customerid"])
+    named = lookup(named, employees, ["employeeid"])
     return named.withColumns({
         "company_norm": F.coalesce("_company_norm", F.lit("")),
         "employee_norm": F.coalesce("_employee_norm", F.lit("")),
@@ -203,8 +203,8 @@ def order_rows(db_orders: DataFrame, wb_orders: DataFrame) -> DataFrame:
 _WB_ORDER_TEXT = ["customer", "employee", "order_date", "shipped_date", "shipping_fee"]
 
 
-def conform_order_rows(rows: DataFrame, customers: DataFrame | LookupTable,
-                       employees: DataFrame | LookupTable) -> DataFrame:
+def conform_order_rows(rows: DataFrame, customers: DataFrame,
+                       employees: DataFrame) -> DataFrame:
     """Dates, freight and party match keys of both sources in one shape.
 
     Database orders take their party names by ID from the database tables;
@@ -244,7 +244,7 @@ def key_tables(dim: DataFrame, dim_norm: str, dim_key: str, dim_id: str) -> tupl
     return by_name, by_id
 
 
-def _resolve_key(orders: DataFrame, by_name: DataFrame | LookupTable, by_id: DataFrame | LookupTable,
+def _resolve_key(orders: DataFrame, by_name: DataFrame, by_id: DataFrame,
                  norm_col: str, id_col: str, out_key: str, out_via: str, id_fallback: bool) -> DataFrame:
     """Resolve one dimension key: by match key, then by source ID for database orders.
 
@@ -252,11 +252,10 @@ def _resolve_key(orders: DataFrame, by_name: DataFrame | LookupTable, by_id: Dat
     source ID; every other row probes with null, which never matches. For an
     ID held by several dimension rows, of either source, the largest key wins.
     """
-    out = lookup(orders.withColumn("_name_probe", F.col(norm_col)), by_name, ["_name_probe"],
-                 salt_by=["source_rank", "load_seq"])
+    out = lookup(orders.withColumn("_name_probe", F.col(norm_col)), by_name, ["_name_probe"])
     if id_fallback:
         probe = F.when(F.col("_by_name").isNull() & (F.col("source") == SOURCE_SQL), F.col(id_col))
-        out = lookup(out.withColumn("_probe", probe), by_id, ["_probe"], salt_by=["source_rank", "load_seq"])
+        out = lookup(out.withColumn("_probe", probe), by_id, ["_probe"])
     else:
         out = out.withColumn("_by_id", F.lit(None).cast("long"))
     return out.withColumns({
@@ -283,7 +282,7 @@ def _day_key(ts_col: str, first_day: dt.date | None, last_day: dt.date | None):
 COPIES_PER_CHUNK = 100_000
 
 
-def _resolve_party_and_day_keys(orders: DataFrame, tables: dict[str, LookupTable],
+def _resolve_party_and_day_keys(orders: DataFrame, tables: dict[str, DataFrame],
                                 first_day, last_day, id_fallback: bool) -> DataFrame:
     keyed = _resolve_key(orders, tables["customer_by_name"], tables["customer_by_id"], "company_norm",
                          "source_customerid", "customer_key", "customer_via", id_fallback)
@@ -340,7 +339,7 @@ def resolve_orders(db_orders: DataFrame, wb_orders: DataFrame, db_customers: Dat
     e_name, e_id = key_tables(dim_employees_df, "emp_norm", "employee_key", "employeeid")
     names = ["party_customers", "party_employees", "customer_by_name", "customer_by_id",
              "employee_by_name", "employee_by_id"]
-    tables = dict(zip(names, sized(party_customers, party_employees, c_name, c_id, e_name, e_id)))
+    tables = dict(zip(names, (party_customers, party_employees, c_name, c_id, e_name, e_id)))
 
     conformed = conform_order_rows(rows, tables["party_customers"], tables["party_employees"])
     resolved = _resolve_party_and_day_keys(conformed, tables, first_day, last_day, id_fallback)
@@ -350,27 +349,6 @@ def resolve_orders(db_orders: DataFrame, wb_orders: DataFrame, db_customers: Dat
     return single.unionByName(repeated).drop("_first_key", "copies")
 
 
-def key_resolution(fact: DataFrame, dim_customers_df: DataFrame, dim_employees_df: DataFrame) -> DataFrame:
-    """How each fact order's customer and employee keys were found: 'name', 'id' or null.
-
-    The name step wins whenever the dimension holds the order's match key, so
-    a key is 'name' exactly then, 'id' when it is set otherwise, else null.
-    """
-    names_c = dim_customers_df.select(F.col("company_norm"), F.lit(True).alias("_c_named"))
-    names_e = dim_employees_df.select(F.col("emp_norm").alias("employee_norm"), F.lit(True).alias("_e_named"))
-    out = lookup(fact, names_c, ["company_norm"], salt_by=["fact_key"])
-    out = lookup(out, names_e, ["employee_norm"], salt_by=["fact_key"])
-
-    def via(named: str, key: str):
-        return F.when(F.col(named), F.lit("name")).when(F.col(key).isNotNull(), F.lit("id"))
-
-    return out.select(
-        *fact.columns,
-        via("_c_named", "customer_key").alias("customer_via"),
-        via("_e_named", "employee_key").alias("employee_via"),
-    )
-
-
 def fact_orders(resolved: DataFrame) -> DataFrame:
     """The order fact in its published shape."""
     return resolved.select(*FACT_COLUMNS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import atexit
 import contextlib
+import hashlib
 import os
 import threading
 import uuid
@@ -18,10 +19,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "ordermart.output.root"
-BROADCAST_ROWS_CONF = "ordermart.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-BROADCAST_BYTES_CONF = "ordermart.broadcast.maxBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _warehouse_dir(spark: SparkSession) -> str:
@@ -46,25 +43,50 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def output_root(spark: SparkSession, source_root: str) -> str:
-    """Where jobs over ``source_root`` write their tables.
+    """The folder for everything jobs over ``source_root`` write.
 
-    ``ordermart.output.root`` wins when set; otherwise one folder per source
-    root under the SQL warehouse folder, so runs over different inputs never
-    overwrite each other.
+    It lies under ``ordermart.output.root``, or under the SQL warehouse folder
+    when that is unset, and is named for the whole source path, so different
+    inputs never share it.
     """
-    base = spark.conf.get(OUTPUT_ROOT_CONF, None)
-    if base:
-        return base
-    name = os.path.basename(os.path.normpath(source_root)) or "default"
-    return _join(_warehouse_dir(spark), "ordermart", name)
+    base = spark.conf.get(OUTPUT_ROOT_CONF, None) or _join(_warehouse_dir(spark), "ordermart")
+    whole = source_root.rstrip("/")
+    name = os.path.basename(whole) or "root"
+    return _join(base, f"{name}-{hashlib.sha256(whole.encode()).hexdigest()[:12]}")
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+def run_folder(spark: SparkSession, source_root: str) -> str:
+    """A new folder for the tables of one run; no other run writes there."""
+    return _join(output_root(spark, source_root), "runs", uuid.uuid4().hex)
 
 
-def broadcast_max_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+def publish(spark: SparkSession, source_root: str, name: str, folder: str) -> None:
+    """Make ``folder`` the current version of output ``name``.
+
+    A small pointer file is replaced in one step, so a reader sees the old
+    version or the new one, never parts of both.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs_package = jvm.org.apache.hadoop.fs
+    root = output_root(spark, source_root)
+    pointer, fresh = fs_package.Path(_join(root, f"{name}.current")), fs_package.Path(_join(root, f".{name}.{uuid.uuid4().hex}"))
+    fs = pointer.getFileSystem(conf)
+    stream = fs.create(fresh, True)
+    stream.write(bytearray(folder.encode()))
+    stream.close()
+    overwrite = spark.sparkContext._gateway.new_array(getattr(fs_package, "Options$Rename"), 1)
+    overwrite[0] = getattr(fs_package, "Options$Rename").OVERWRITE
+    qualified = fs.makeQualified(pointer)
+    fs_package.FileContext.getFileContext(qualified.toUri(), conf).rename(fs.makeQualified(fresh), qualified, overwrite)
+
+
+def published(spark: SparkSession, source_root: str, name: str) -> str | None:
+    """The folder of the current version of output ``name``; null before the first."""
+    pointer = _join(output_root(spark, source_root), f"{name}.current")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pointer)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return None
+    return spark.read.text(pointer).first()[0]
 
 
 _scopes = threading.local()

@@ -23,3 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str] | None:
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         return None
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
+
+
+def content_stamp(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Bytes, files and time of change of a table's folder or file; None when it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    content = fs.getContentSummary(hpath)
+    return content.getLength(), content.getFileCount(), fs.getFileStatus(hpath).getModificationTime()

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.operators.components import connected_components
+from ordermart.operators.components import component_labels, connected_components
 from ordermart.plans import entities
 from ordermart.sources.tables import RAW_SCHEMAS
 
@@ -55,6 +55,15 @@ def test_long_chain_converges(spark):
     assert got == _union_find(rows, [1, 2])
 
 
+def test_long_chains_in_any_order_are_one_component(spark):
+    n = 4096
+    for order in (range(n), [x for i in range(n // 2) for x in (i, n - 1 - i)]):
+        order = list(order)
+        links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+        got = component_labels(links, "a", "b")
+        assert got.count() == n and [r[0] for r in got.select("component").distinct().collect()] == [0]
+
+
 def test_customer_clusters_match_union_find(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     db = spark.read.parquet(f"{root}/db_customers.parquet")

@@ -1,67 +1,32 @@
-"""Key-unique lookups: the salted path equals the broadcast path on skewed keys."""
+"""Lookups keep every row, and Spark splits the keys that hold most of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from ordermart.operators.lookup import lookup, reduce_to_last
 
-from ordermart.operators.lookup import LookupTable, hot_keys, lookup, reduce_to_last, salted_lookup, sized
+# Sizes from which a partition counts as skewed, lowered to fit a small test.
+SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
 
 
-def _left(spark):
-    # A third of the rows share one key, some keys are null, some never match.
-    rows = [(i, "HOT" if i % 3 == 0 else (None if i % 7 == 0 else f"K{i % 11}")) for i in range(600)]
-    return spark.createDataFrame(rows, "seq long, k string")
-
-
-def _right(spark):
-    return spark.createDataFrame([("HOT", "hot name")] + [(f"K{j}", f"name {j}") for j in range(8)],
-                                 "k string, name string")
-
-
-def test_hot_keys_are_found_with_their_counts(spark):
-    found = dict(hot_keys(_left(spark), ["k"], hot_rows=40))
-    assert found["HOT"] == 200
-    assert found[None] == 57  # the null key is hot too
-    assert all(count > 40 for count in found.values())
-
-
-def test_salted_equals_broadcast_for_left_and_inner(spark):
-    spark.conf.set("ordermart.skew.hotKeyRows", "30")
-    try:
-        for how in ("left", "inner"):
-            left, right = _left(spark), _right(spark)
-            broadcast = left.join(F.broadcast(right), ["k"], how)
-            salted = salted_lookup(left, right, ["k"], salt_by=["seq"], how=how)
-            assert sorted(salted.columns) == sorted(broadcast.columns)
-            a = sorted((tuple(r) for r in salted.select(*broadcast.columns).collect()), key=str)
-            b = sorted((tuple(r) for r in broadcast.collect()), key=str)
-            assert a == b
-        assert salted_lookup(_left(spark), _right(spark), ["k"], salt_by=["seq"]).count() == 600
-    finally:
-        spark.conf.unset("ordermart.skew.hotKeyRows")
-
-
-def test_lookup_picks_a_strategy_from_the_size(spark):
-    left, right = _left(spark), _right(spark)
-    small = LookupTable(right, rows=9)
-    assert small.broadcastable()
-    spark.conf.set("ordermart.broadcast.maxRows", "5")
+def test_a_hot_key_and_a_hot_null_key_are_split(spark):
+    before = {k: spark.conf.get(k) for k in SMALL}
+    for k, v in SMALL.items():
+        spark.conf.set(k, v)
     try:
-        assert not LookupTable(right, rows=9).broadcastable()
-        out = lookup(left, LookupTable(right, rows=9), ["k"], salt_by=["seq"])
-        assert out.count() == 600 and out.where(F.col("k") == "HOT").select("name").distinct().count() == 1
+        for hot in ("'HOT'", "null"):
+            left = spark.range(0, 200_000, 1, 8).selectExpr("id seq", f"if(id % 2 = 0, {hot}, concat('K', id % 997)) k")
+            right = spark.range(900).selectExpr("concat('K', id) k", "id name").union(spark.sql("select 'HOT', -1L"))
+            out = lookup(left, right, ["k"])
+            assert len(out.collect()) == 200_000
+            assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("ordermart.broadcast.maxRows")
-    spark.conf.set("ordermart.broadcast.maxBytes", "100")
-    try:
-        assert not LookupTable(right, rows=9).broadcastable()
-    finally:
-        spark.conf.unset("ordermart.broadcast.maxBytes")
-
-
-def test_sized_counts_every_table(spark):
-    a, b = _left(spark), _right(spark)
-    assert [t.rows for t in sized(a, b, b.limit(0))] == [600, 9, 0]
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_reduce_to_last_keeps_the_latest_row_nulls_included(spark):

@@ -50,16 +50,14 @@ def test_matches_sql(spark, folder, con, name):
     assert_same(getattr(jobs, name)(spark, folder), con, STATEMENTS[name], name)
 
 
-@pytest.mark.parametrize("name", ["fact_orders", "order_customer_keys", "order_employee_keys", "star_view",
-                                  "kpi_by_country", "olap_cube"])
-def test_salted_path_matches_sql(spark, data_dir, name, tmp_path):
+@pytest.mark.parametrize("name", ["fact_orders", "order_customer_keys", "star_view", "olap_cube"])
+def test_shuffled_joins_match_sql(spark, data_dir, name, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
-    spark.conf.set("ordermart.broadcast.maxRows", "0")
-    spark.conf.set("ordermart.skew.hotKeyRows", "20")
-    spark.conf.set("ordermart.output.root", str(tmp_path / "salted"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("ordermart.output.root", str(tmp_path / "shuffled"))
     try:
         assert_same(getattr(jobs, name)(spark, folder), duck(folder), STATEMENTS[name], name)
     finally:
-        spark.conf.unset("ordermart.broadcast.maxRows")
-        spark.conf.unset("ordermart.skew.hotKeyRows")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.unset("ordermart.output.root")
