@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.session import materialize
+from ordermart.session import materialize, scratch_scope
 
 LENGTH = 200
 # Different contexts around one anchor up to which their suffixes are sorted in one task.
@@ -151,9 +151,12 @@ def sort_suffixes(raw: np.ndarray, suffix: np.ndarray, group: np.ndarray, length
     def extension(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Bytes two suffixes have in common, up to ``length``."""
         common = np.zeros(len(a), np.int64)
+        sums, before_a, before_b = hashes.sums, hashes.sums[a], hashes.sums[b]
+        shift_a, shift_b = hashes.inverse[a], hashes.inverse[b]
         for step in steps:
             longer = np.minimum(common + step, length)
-            common = np.where(hashes(a, longer) == hashes(b, longer), longer, common)
+            equal = (sums[a + longer] - before_a) * shift_a == (sums[b + longer] - before_b) * shift_b
+            common = np.where(equal, longer, common)
         return common
 
     order = np.argsort(group, kind="stable")
@@ -260,17 +263,20 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED
     may overlap and are in no order. Texts without repeats have no row.
     """
     keyed = _keyed(docs)
-    found = materialize(keyed.select("key", "text").mapInPandas(
-        _find_contexts(length), "anchor long, context long, key long, place long"), "contexts")
-    anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("a"), F.max("context").alias("b")) \
-        .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
-    repeated = materialize(found.join(anchors, "anchor"), "repeated")
+    with scratch_scope(docs.sparkSession):
+        found = materialize(keyed.select("key", "text").mapInPandas(
+            _find_contexts(length), "anchor long, context long, key long, place long"), "contexts")
+        anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("a"), F.max("context").alias("b")) \
+            .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
+        repeated = materialize(found.join(anchors, "anchor"), "repeated", keep=True)
     # Contexts around one anchor that differ, each with one of its places.
     different = repeated.where("mixed").groupBy("anchor", "context").agg(
         (F.count(F.lit(1)) > 1).alias("copied"), F.min(F.struct("key", "place")).alias("one"))
     different = materialize(different.select("anchor", "context", "copied", "one.key", "one.place"), "different")
-    full = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded).select("anchor", F.lit(True).alias("crowded"))
-    full = materialize(full, "crowded")
+    # Around an anchor whose contexts are all copied, everything is known to repeat.
+    open_anchors = materialize(different.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.every("copied").alias("known"))
+                               .where("not known").select("anchor", "n"), "open-anchors")
+    full = open_anchors.where(F.col("n") > crowded).select("anchor")
 
     def bodies(wanted: DataFrame) -> DataFrame:
         per_text = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "copied", "place")).alias("wanted"))
@@ -278,11 +284,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED
             _cut_contexts(length), "anchor long, copied boolean, key long, place long, body binary")
 
     no_crowds = full.isEmpty()
-    sorted_apart = different if no_crowds else different.join(full, "anchor", "left_anti")
+    sorted_apart = different.join(open_anchors.where(F.col("n") <= crowded).select("anchor"), "anchor")
     partial = bodies(sorted_apart).repartition("anchor").sortWithinPartitions("anchor") \
         .mapInPandas(_sort_around_anchors(length), "key long, start int, stop int")
     if not no_crowds:
-        strings = materialize(bodies(different.join(full.drop("crowded"), "anchor")).mapInPandas(
+        strings = materialize(bodies(different.join(full, "anchor")).mapInPandas(
             _suffix_hashes(length), "string long, uses int, key long, start int"), "strings")
         twice = strings.groupBy("string").agg(F.sum("uses").alias("n")).where("n > 1").select("string")
         partial = partial.unionByName(strings.where("uses = 1").join(twice, "string").select(
