@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -149,7 +150,7 @@ class _PieceEncoder:
     model's own splitter.
     """
 
-    REMEMBERED = 400_000
+    REMEMBERED, SHORT = 200_000, 7
 
     def __init__(self, model: str):
         import regex
@@ -167,10 +168,14 @@ class _PieceEncoder:
         new = list({p for p in pieces if p not in ids})
         if new:
             if len(ids) > self.REMEMBERED:
+                # Short pieces recur most; they stay unless they alone fill half the room.
+                short = {p: i for p, i in ids.items() if len(p) <= self.SHORT}
                 ids.clear()
-                new = list(set(pieces))
+                if len(short) < self.REMEMBERED // 2:
+                    ids.update(short)
+                new = list({p for p in pieces if p not in ids})
             for piece, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                ids[piece] = np.array(encoded.ids, np.int32).tobytes()
+                ids[piece] = array("i", encoded.ids).tobytes()
         return np.frombuffer(b"".join([ids[p] for p in pieces]), np.int32)
 
 
