@@ -108,14 +108,15 @@ class ByteBpe:
                     found = [(e.ids, [a for a, _ in e.offsets], [b for _, b in e.offsets])
                              for part in slices(texts) for e in tokenizer.encode_batch(part, add_special_tokens=False)]
                     yield pd.DataFrame(found, columns=["ids", "starts", "ends"])
-            return encode_with_offsets(text)
+            return encode_with_offsets.asNondeterministic()(text)
 
         @F.pandas_udf("array<int>")
         def encode_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             pieces = _PieceEncoder(model.value)
             for texts in batches:
                 yield pd.Series([pieces.encode(text or "") for text in texts], dtype=object)
-        return encode_ids(text)
+        # Declared so, what uses the ids reads them; else each use would encode the text again.
+        return encode_ids.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The exact bytes the ids stand for.
