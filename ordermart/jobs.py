@@ -20,7 +20,7 @@ from ordermart.plans import audits, conform, entities, kpis, names, reporting, s
 from ordermart.session import output_root, publish, run_folder, scratch_scope
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.files import content_stamp
-from ordermart.sources.tables import RAW_SCHEMAS, RawTables, raw_path
+from ordermart.sources.tables import RAW_SCHEMAS, RawTables, table_path
 
 FACT_SCHEMA = (
     "fact_key long, orderid string, source string, orderdate timestamp_ntz, orderdate_key int, "
@@ -103,7 +103,8 @@ def write_warehouse(spark: SparkSession, source_root: str, out_root: str,
 
 
 def _raw_state(spark: SparkSession, root: str) -> object:
-    return [content_stamp(spark, raw_path(root, name)) for name in RAW_SCHEMAS]
+    paths = [table_path(spark, root, name) for name in RAW_SCHEMAS]
+    return [path and (path, content_stamp(spark, path)) for path in paths]
 
 
 def _new_warehouse(spark: SparkSession, root: str) -> Warehouse:

@@ -1,15 +1,20 @@
 """The six raw landing tables and how to read them.
 
-Each table is one Parquet folder ``<root>/<name>.parquet``. A source that is
-missing becomes an empty table of its declared shape, so a warehouse build
-over a partial landing still runs.
+Each table is one Parquet folder ``<root>/<name>.parquet``, or a folder as the
+landing jobs write it, whose columns still have the names of the database or the
+sheets. A source that is missing becomes an empty table of its declared shape,
+so a warehouse build over a partial landing still runs.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.operators.numbering import number_rows
 from ordermart.sources.files import path_exists
 
 DB_CUSTOMERS = (
@@ -56,8 +61,57 @@ RAW_SCHEMAS: dict[str, str] = {
 }
 
 
-def raw_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+# Folder in which the landing jobs leave each raw table.
+LANDED = {
+    "db_customers": "db_customers", "db_employees": "db_employees", "db_orders": "db_orders",
+    "wb_customers": "customers", "wb_employees": "employees", "wb_orders": "orders",
+}
+# Further names of a column, by preference, tried after its own. Case, spaces and signs do not count.
+ALIASES = {
+    "companyname": ["Company"],
+    "company": ["Company Name"],
+    "state_province": ["State", "Region"],
+    "country_region": ["Country"],
+    "job_title": ["Title"],
+    "customer": ["Company"],
+    "employee": ["Employee Name"],
+    "shipping_fee": ["Freight"],
+}
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Where raw table ``name`` lies under ``root``; None when it is missing."""
+    base = root.rstrip("/")
+    return next((p for p in (f"{base}/{name}.parquet", f"{base}/{LANDED[name]}") if path_exists(spark, p)), None)
+
+
+def _plain(column: str) -> str:
+    return re.sub(r"[\W_]+", "", column).lower()
+
+
+def conform_landed(landed: DataFrame, name: str) -> DataFrame:
+    """A landed table with the columns and types of raw table ``name``.
+
+    Columns that were not landed are null, as are values that do not fit their
+    type. Workbooks may name a column differently from each other, so a sheet row
+    takes the first of the names under which it has a value. Rows without ``load_seq`` are numbered: sheet rows by workbook and
+    row, database rows by their first column.
+    """
+    schema = StructType.fromDDL(RAW_SCHEMAS[name])
+    present = {_plain(c): c for c in reversed(landed.columns)}
+    columns = []
+    for field in schema:
+        found = [F.col(f"`{present[_plain(a)]}`") for a in [field.name, *ALIASES.get(field.name, [])] if _plain(a) in present]
+        value = F.coalesce(*found[:None if "sheetrow" in present else 1]) if found else F.lit(None)
+        columns.append(value.try_cast(field.dataType).alias(field.name))
+    if "loadseq" in present:
+        return landed.select(*columns)
+    if "sheetrow" in present:
+        order = ["workbook", "_sheet_row"]
+        columns.append(F.col(f"`{present['sheetrow']}`").alias("_sheet_row"))
+    else:
+        order = [schema[0].name]
+    return number_rows(landed.select(*columns).drop("load_seq"), order, "load_seq").select(*schema.names)
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,10 +121,12 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     files, and every later step sees the same column order and types.
     """
     schema = StructType.fromDDL(RAW_SCHEMAS[name])
-    path = raw_path(root, name)
-    if not path_exists(spark, path):
+    path = table_path(spark, root, name)
+    if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    if path.endswith(".parquet"):
+        return spark.read.schema(schema).parquet(path)
+    return conform_landed(spark.read.parquet(path), name)
 
 
 class RawTables:
