@@ -21,7 +21,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Words with a leading space, numbers, punctuation runs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,10 +129,29 @@ class ByteBpe:
         def decode_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             table = _byte_table(model.value)
             for rows in batches:
-                yield pd.Series([b"".join([table[i] for i in row.tolist()]) if row is not None else None for row in rows],
-                                dtype=object)
+                yield pd.Series([_decoded(row, table) if row is not None else None for row in rows], dtype=object)
         return decode_ids(ids)
 
+    def digest(self, text: Column) -> Column:
+        """Number of ids of each whole text, and digests of the ids and of the bytes decoded from them.
+
+        Encodes and decodes text by text in one Python process per task, so no
+        more than one text's ids are held at a time.
+        """
+        model = self._model
+
+        @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            pieces, table = _PieceEncoder(model.value), _byte_table(model.value)
+            for texts in batches:
+                found = []
+                for text in texts:
+                    ids = pieces.encode(text or "")
+                    found.append((len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
+                                  hashlib.sha256(_decoded(ids, table)).hexdigest()))
+                yield pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        return digests.asNondeterministic()(text)
+
     def decode_text(self, ids: Column) -> Column:
         """The decoded text; bytes of an incomplete character become U+FFFD."""
         @F.pandas_udf("string")
@@ -206,9 +224,8 @@ def _byte_table(model: str) -> list[bytes]:
     return _cached[key]
 
 
-@F.pandas_udf(T.StringType())
-def _ids_digest(rows: pd.Series) -> pd.Series:
-    return pd.Series([hashlib.sha256(np.asarray(row, "<u4").tobytes()).hexdigest() for row in rows], dtype=object)
+def _decoded(ids: np.ndarray, table: list[bytes]) -> bytes:
+    return b"".join([table[i] for i in ids.tolist()])
 
 
 def token_digests(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -217,10 +234,7 @@ def token_digests(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     A null text counts as empty; repeated rows give repeated results; other
     columns of ``docs`` are ignored.
     """
-    encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", bpe.digest(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def document_token_digests(spark: SparkSession, sf_dir: str, rank_file: str | None = None) -> DataFrame:
