@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import columns
-from ordermart.plans import audits, conform, entities, kpis, names, reporting, staging, warehouse
-from ordermart.session import output_root, publish, run_folder, scratch_scope
+from ordermart.plans import audits, conform, current_orders, entities, kpis, names, near_names, reporting, staging, teams, warehouse
+from ordermart.session import output_root, publish, published, run_folder, scratch_scope
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.files import content_stamp
 from ordermart.sources.tables import RAW_SCHEMAS, RawTables, table_path
@@ -532,3 +532,46 @@ def kpi_by_ship_country(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_arrivals_by_month(RawTables(spark, root).db_orders)
+
+
+def on_time_by_shipper(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.on_time_by_shipper(RawTables(spark, root).db_orders)
+
+
+def manager_rollup(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return teams.manager_rollup(raw.db_employees, raw.db_orders)
+
+
+def customer_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return near_names.customer_near_duplicates(built_warehouse(spark, root).dim_customers)
+
+
+# ------------------------------------------------------- incremental orders
+
+def merge_order_load(spark: SparkSession, root: str, load: DataFrame, stored: str | None) -> str:
+    """Merge one load of named orders into the tables in folder ``stored`` and publish the result.
+
+    Orders and customer keys are written to a new folder and become current
+    together; its path is returned. A stop leaves the earlier version current.
+    """
+    read = lambda name, schema: spark.read.schema(schema).parquet(f"{stored}/{name}") if stored else spark.createDataFrame([], schema)
+    folder = run_folder(spark, root)
+    with scratch_scope(spark):
+        _write(current_orders.merge_customer_keys(read("customer_keys", current_orders.CUSTOMER_KEYS_SCHEMA), load), f"{folder}/customer_keys")
+        _write(current_orders.merge_orders(read("orders_current", current_orders.ORDERS_SCHEMA), load), f"{folder}/orders_current")
+    publish(spark, root, "orders_current", folder)
+    return folder
+
+
+def incremental_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the database orders into the stored current orders, one load per year of arrival, oldest first."""
+    raw = RawTables(spark, root)
+    orders = current_orders.named_orders(raw.db_orders, raw.db_customers)
+    stored = published(spark, root, "orders_current")
+    for (year,) in sorted(raw.db_orders.select(F.year("loaded_at")).distinct().collect()):
+        stored = merge_order_load(spark, root, orders.where(F.year("loaded_at") == year), stored)
+    if stored is None:
+        stored = merge_order_load(spark, root, orders, None)
+    return current_orders.current_orders(spark.read.schema(current_orders.ORDERS_SCHEMA).parquet(f"{stored}/orders_current"),
+                                         spark.read.schema(current_orders.CUSTOMER_KEYS_SCHEMA).parquet(f"{stored}/customer_keys"))

@@ -121,3 +121,11 @@ def kpi_by_ship_country(db_orders: DataFrame, wb_orders: DataFrame) -> DataFrame
         wb_orders.select(F.col("ship_country_region").alias("ship_country"), parse_workbook_datetime("shipped_date").isNotNull().alias("shipped")))
     return orders.where(F.col("ship_country").isNotNull()).groupBy("ship_country").agg(
         F.count(F.lit(1)).alias("total_orders"), F.count_if("shipped").alias("delivered"), F.count_if(~F.col("shipped")).alias("not_delivered"))
+
+
+def on_time_by_shipper(db_orders: DataFrame) -> DataFrame:
+    """Orders per shipper and month due: shipped by the required day, after it, or not at all."""
+    due, shipped = F.to_date("requireddate"), F.to_date("shippeddate")
+    return db_orders.where(F.col("requireddate").isNotNull()).groupBy("shipvia", month_bucket("requireddate").alias("due_month")).agg(
+        F.count(F.lit(1)).alias("total_orders"), F.count_if(shipped <= due).alias("on_time"),
+        F.count_if(shipped > due).alias("late"), F.count_if(shipped.isNull()).alias("not_shipped"))

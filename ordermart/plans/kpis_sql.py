@@ -75,3 +75,27 @@ FROM (SELECT strftime(f.orderdate, '%Y-%m') AS period, {_MEASURES} FROM fact f
       WHERE f.orderdate IS NOT NULL GROUP BY 1)
 """
 PUBLISH_KPIS_SQL = with_warehouse(SUMMARY_ROWS_SELECT)
+
+ON_TIME_BY_SHIPPER_SQL = """
+SELECT CAST(shipvia AS INTEGER) AS shipvia, strftime(requireddate, '%Y-%m') AS due_month, count(*) AS total_orders,
+       count(*) FILTER (WHERE CAST(shippeddate AS DATE) <= CAST(requireddate AS DATE)) AS on_time,
+       count(*) FILTER (WHERE CAST(shippeddate AS DATE) > CAST(requireddate AS DATE)) AS late,
+       count(*) FILTER (WHERE shippeddate IS NULL) AS not_shipped
+FROM db_orders WHERE requireddate IS NOT NULL GROUP BY ALL
+"""
+
+# Every team is followed person by person.
+MANAGER_ROLLUP_SQL = """
+WITH RECURSIVE people AS (
+  SELECT DISTINCT ON (employeeid) employeeid, reportsto FROM db_employees ORDER BY employeeid, load_seq DESC
+),
+team(manager, member) AS (
+  SELECT employeeid, employeeid FROM people
+  UNION
+  SELECT t.manager, p.employeeid FROM team t JOIN people p ON p.reportsto = t.member
+),
+orders AS (SELECT employeeid, count(*) AS n, count(shippeddate) AS d FROM db_orders GROUP BY employeeid)
+SELECT manager AS employeeid, count(*) AS team_size, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_orders,
+       CAST(coalesce(sum(d), 0) AS BIGINT) AS delivered, CAST(coalesce(sum(n - d), 0) AS BIGINT) AS not_delivered
+FROM team LEFT JOIN orders o ON o.employeeid = team.member GROUP BY manager
+"""

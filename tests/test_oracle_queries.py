@@ -1,8 +1,8 @@
 """Every job with an SQL statement of its result matches DuckDB on the same tables.
 
 Run over the smallest scale and over the odd tables (nulls, repeated rows and
-repeated keys), once with broadcast lookups and once with the salted shuffle
-path forced.
+repeated keys), once with broadcast lookups and once with shuffled joins
+forced.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from oracle import assert_same, duck
 from ordermart import jobs, refresh_sql
 from ordermart.plans import (
     audits_sql,
+    current_orders_sql,
     entities_sql,
     kpis_sql,
     names_sql,
@@ -26,7 +27,7 @@ from ordermart.plans import (
 
 STATEMENTS = {}
 for module in (warehouse_sql, kpis_sql, reporting_sql, audits_sql, staging_sql, names_sql, resolve_sql,
-               refresh_sql, entities_sql):
+               refresh_sql, entities_sql, current_orders_sql):
     for attr in dir(module):
         if attr.endswith("_SQL") and not attr.startswith("_"):
             STATEMENTS[attr[: -len("_SQL")].lower()] = getattr(module, attr)
