@@ -41,11 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each whole text, and whether decoding them gives its exact bytes."""
-    bpe = ByteBpe(spark, default_ranks())
-    encoded = docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"),
-                          bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                          (F.sha2(bpe.decode(F.col("ids")), 256) == F.col("digest")).alias("exact"))
+    encoded = docs.select("doc_id", "lang", "source", ByteBpe(spark, default_ranks()).encode_checked(F.col("text")).alias("found"))
+    return encoded.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), "found.exact")
 
 
 STAGES = [

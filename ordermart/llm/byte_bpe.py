@@ -152,6 +152,22 @@ class ByteBpe:
                 yield pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
         return digests.asNondeterministic()(text)
 
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of ``ids`` of each whole text and ``exact``: decoding them gives back its bytes.
+
+        Both are done text by text in one Python process per task.
+        """
+        model = self._model
+
+        @F.pandas_udf("ids array<int>, exact boolean")
+        def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            pieces, table = _PieceEncoder(model.value), _byte_table(model.value)
+            for texts in batches:
+                ids = [pieces.encode(text or "") for text in texts]
+                exact = [_decoded(i, table) == (text or "").encode("utf-8", "surrogatepass") for i, text in zip(ids, texts)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
+        return encode_and_decode.asNondeterministic()(text)
+
     def decode_text(self, ids: Column) -> Column:
         """The decoded text; bytes of an incomplete character become U+FFFD."""
         @F.pandas_udf("string")
