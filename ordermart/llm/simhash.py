@@ -168,10 +168,29 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the document of the smallest id of each group; rows without an id stay."""
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    copies = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each group of nearly equal texts.
+
+    That is the row of the smallest id; rows without an id stay only in groups
+    where no row has one. Of a row that is repeated whole, one copy stays.
+    Different texts under one id are separate documents.
+    """
+    # Ids have no spaces, so equal keys mean equal ids and texts.
+    key = F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit(""))))
+    prints = materialize(docs.select("doc_id", key.alias("row"), fingerprint(F.col("text"), shingle_words).alias("fp")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    distinct = materialize(prints.groupBy("fp").agg(first.alias("first")), "distinct")
+    labels = component_labels(fingerprint_links(distinct.select("fp", F.col("fp").alias("node")), max_bits), "a", "b")
+    kept = distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left") \
+        .groupBy(F.coalesce("component", "fp").alias("component")).agg(F.min("first").alias("first")) \
+        .select("first.row", F.lit(True).alias("kept"))
+    copies = materialize(prints.groupBy("row").agg(F.count(F.lit(1)).alias("n")).join(kept, "row", "left")
+                         .where("kept is null or n > 1").select(F.col("row").alias("_row"), F.coalesce("kept", F.lit(False)).alias("kept")), "copies")
+    keyed = docs.withColumn("_row", key)
+    left = keyed.join(copies, "_row", "left_anti")
+    repeated = copies.where("kept").select("_row")
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.select(*docs.columns)
 
 
 def _repeats_ids(prints: DataFrame) -> bool:

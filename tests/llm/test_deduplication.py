@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import xxhash
 
+from corpus_pipeline import cut_repeats, drop_copies
 from ordermart.llm import embedding_dedup
 from ordermart.llm.simhash import drop_near_duplicates, simhash_groups
 from ordermart.llm.suffix_dedup import remove_repeats, repeat_digests
@@ -96,6 +97,16 @@ def test_simhash_groups_match_all_pairs(spark):
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whole(spark):
+    long = [" ".join(f"{name}{i}" for i in range(80)) for name in ("oak", "elm", "fir", "ash")]
+    rows = [(1, long[0], "x")] * 3 + [(None, long[1], "x")] * 2 + [(None, long[2], "y"), (7, long[2], "y"), (7, long[3], "y"), (9, long[3], "y")]
+    docs = spark.createDataFrame(rows + [(None, None, None)] * 2, "doc_id long, text string, source string")
+    expected = [(1, long[0], "x"), (7, long[2], "y"), (7, long[3], "y"), (None, None, None), (None, long[1], "x")]
+    kept = drop_copies(spark, docs, "")
+    for got in (kept, cut_repeats(spark, kept, "")):
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_vector_groups_match_all_pairs(spark, monkeypatch):
     for name, value in (("CELL_VECTORS", 20), ("BLOCK_VECTORS", 15), ("SLICE_VECTORS", 7)):
         monkeypatch.setattr(embedding_dedup, name, value)
