@@ -83,6 +83,22 @@ def test_page_text_is_the_article_only():
     assert [main_text(x) for x in (None, "", "plain", "<script>x")] == ["", "", "plain", ""]
 
 
+def test_page_text_survives_elements_around_and_before_it():
+    text = "<h1>Title</h1><p>One two three<p>Four five six"
+    article = "Title\n\nOne two three\n\nFour five six"
+    for page in (
+        f"<article><p class='ad'>Buy{text}</article>",
+        f"<article><ul><li class=share>Share<li class=share>Send</ul>{text}</article>",
+        f"<article><div class='ad'>Buy</article><article>{text}</article>",
+        f"<div class='has-sidebar'><div class='sidebar'>Popular</div>{text}</div>",
+        f"<div class='widget'><nav>Home</nav><article>{text}</article></div>",
+        f"<form action='/'><div class='menu'>Home</div>{text}</form>",
+        f"<head><title>T</title><body>{text}",
+        f"<article>{text}<form><table><tr><td>Search</form></table><ol id='comments'>{'<li class=comment>I think so, too' * 9}</ol></article>",
+    ):
+        assert main_text(page) == article, page
+
+
 def test_listed_rules_win_and_mined_rules_judge_the_rest(spark):
     urls = [None, "no scheme", "HTTP://WWW.Example.COM/en/x?a#b", "http://example.com", "x://a.example.com/en/1", "http://com/"]
     urls += [f"http://s{i}.net/fr/casino/{i}" for i in range(50)] + [f"http://t{i}.com/shop/{i}" for i in range(50)]
