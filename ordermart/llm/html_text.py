@@ -2,8 +2,8 @@
 
 Markup is stripped so that each block element becomes a line. Elements that are
 never part of an article (menus, footers, adverts, forms, comments) are left
-out, unless the article itself is in them; borders of page regions become empty
-lines. The text length of a few neighbouring lines is summed for every
+out, unless the article itself is in them; borders of page regions outside the
+article become empty lines. The text length of a few neighbouring lines is summed for every
 position: it surges where running text begins and dives where it ends. The
 stretch between surge and dive with most text is the article, in full.
 """
@@ -41,6 +41,8 @@ STATES = re.compile(r"(?<!\S)(?:(?:\S*[_-])?(?:has|with|no|without)[_-]\S+|\S+[_
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Page regions: text before and after them does not run on.
 REGIONS = frozenset("article body main nav footer".split())
+# Inside these, a menu or footer belongs to the text around it.
+TEXT_HOLDERS = ("article", "main", "blockquote", "figure")
 
 # End tags may be left out: which open elements a start tag ends, and the elements it does not look beyond.
 _CELLS = frozenset("button caption html object table td template th".split())
@@ -90,14 +92,22 @@ def _parts(page: str) -> tuple[list[str | int], list[_Element]]:
     # Open elements: tag, the innermost listed element, and whether that is this one.
     tags, inside, own = ["#"], [0], [False]
     n_open: dict[str, int] = defaultdict(int)
+    # Where the last article inside main ended, and where regions began between paragraphs, by the parent's depth.
+    article_end = None
+    borders: dict[int, list[int]] = {}
     at = 0
 
+    def border(tag: str) -> int:
+        """Empty lines where a region begins or ends: none inside the article."""
+        return WINDOW if tag in REGIONS and not any(n_open[x] for x in TEXT_HOLDERS) else 0
+
     def close(i: int) -> None:
         """End the open elements from the i-th on."""
         for j in range(i, len(tags)):
             if own[j]:
                 elements[inside[j]].end = len(parts)
             n_open[tags[j]] -= 1
+            borders.pop(j, None)
         del tags[i:], inside[i:], own[i:]
 
     def end_open(names: frozenset[str], limits: frozenset[str]) -> None:
@@ -138,15 +148,28 @@ def _parts(page: str) -> tuple[list[str | int], list[_Element]]:
                         elements[inside[i]].end = len(parts)
                     n_open[tag] -= 1
                     del tags[i], inside[i], own[i]
+            if tag == "article" and n_open["main"] and not n_open["article"]:
+                article_end = len(parts)
             if tag in REGIONS:
-                parts.append(WINDOW)
+                if tag in ("nav", "footer") and len(tags) - 1 in borders:
+                    borders[len(tags) - 1].append(len(parts))
+                parts.append(border(tag))
             continue
         if n_open["p"] and tag in _ENDS:
             end_open(*_ENDS[tag])
         if tag in _ENDS_TOO:
             end_open(*_ENDS_TOO[tag])
+        if tag == "p":
+            # Text goes on behind a menu or footer that stands between paragraphs.
+            for i in borders.get(len(tags) - 1, ()):
+                parts[i] = 0
+            borders[len(tags) - 1] = []
+        elif tag in ("nav", "footer") and len(tags) - 1 in borders:
+            borders[len(tags) - 1].append(len(parts))
+        elif tag == "article" and n_open["main"] and not n_open["article"] and article_end is not None:
+            parts[article_end] = WINDOW  # one of several articles
         if tag in BLOCKS:
-            parts.append(WINDOW if tag in REGIONS else 0)
+            parts.append(border(tag))
         elif tag == "br":
             parts.append(" ")
         if tag in VOID:

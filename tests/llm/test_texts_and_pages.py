@@ -99,6 +99,16 @@ def test_page_text_survives_elements_around_and_before_it():
         assert main_text(page) == article, page
 
 
+def test_page_text_runs_on_past_menus_and_footers_inside_it():
+    inner = "<p>Lead</p><nav>1. Part</nav><p>One two</p><blockquote><p>Said</p><footer>A. Person</footer></blockquote><p>Three four</p>"
+    text = "Lead\n\nOne two\n\nSaid\n\nThree four"
+    around = "<div>Site</div><nav>Home</nav>{}<footer>Imprint</footer><div>Powered by</div>"
+    for page in (f"<article>{inner}</article>", f"<main>{inner}</main>", f"<div>{inner}</div>",
+                 inner.replace("</p><nav>", "</p><article><nav>", 1).join(("<main>", "</article></main>"))):
+        assert main_text(around.format(page)) == text, page
+    assert main_text(f"<main><article>{inner}</article><article>Another</article></main>") == text
+
+
 def test_listed_rules_win_and_mined_rules_judge_the_rest(spark):
     urls = [None, "no scheme", "HTTP://WWW.Example.COM/en/x?a#b", "http://example.com", "x://a.example.com/en/1", "http://com/"]
     urls += [f"http://s{i}.net/fr/casino/{i}" for i in range(50)] + [f"http://t{i}.com/shop/{i}" for i in range(50)]
