@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import textwrap
 
 import tiktoken
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermart.llm import toxicity
 from ordermart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, default_ranks
 from ordermart.llm.html_text import main_text
-from ordermart.llm.licenses import scan_licenses
+from ordermart.llm.licenses import TEMPLATES, scan_licenses
 from ordermart.llm.mixing import mix, mixing_plan
 from ordermart.llm.quality_rules import ablation, apply_policy, keep_good, quality_ledger
 from ordermart.llm.url_filters import filter_urls
@@ -130,3 +131,31 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
     assert got == {"a/LICENSE": ("MIT", "notice"), "a/b/x.py": ("MIT", "directory"), "a/c/COPYING": ("GPL-3.0", "notice"),
                    "a/c/d/y": ("GPL-3.0", "directory"), "z": (None, None), None: ("Apache-2.0", "notice"),
                    "a/b/w": ("CC-BY-NC-4.0", "notice")}
+
+
+def test_licences_of_wrapped_headers_and_whole_files(spark):
+    gpl = """{0} This file is part of Sample.
+{0}
+{0} Sample is free software: you can redistribute it and/or modify
+{0} it under the terms of the GNU General Public License as published by
+{0} the Free Software Foundation, either version {1} of the License, or
+{0} (at your option) any later version.
+{0}
+{0} Sample is distributed in the hope that it will be useful,
+{0} but WITHOUT ANY WARRANTY; without even the implied warranty of
+{0} MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+{0} GNU General Public License for more details.
+import os
+print("much code follows here", os.name)
+"""
+    whole = {name: max((text for n, text in TEMPLATES if n == name), key=len) for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT")}
+    files = {
+        "a.py": (gpl.format("#", 3), "GPL-3.0"), "b.c": ("/*\n" + gpl.format(" *", 2).replace("import", " */\nimport"), "GPL-2.0"),
+        "c.js": ("// SPDX-License-Identifier: MIT\nlet x = 1", "MIT"), "d.rs": ("/* SPDX-License-Identifier: Apache-2.0 */\n", "Apache-2.0"),
+        "e.sh": ("#!/bin/sh\n# SPDX-License-Identifier: GPL-3.0-only\n", "GPL-3.0"),
+        "f/COPYING": ("        GNU GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation", "GPL-3.0"),
+        "f/x": ("text", "GPL-3.0"),
+        **{f"{name}/LICENSE": ("Copyright (c) 2020, A. Person\n\n" + textwrap.fill(text, 70), name) for name, text in whole.items()},
+    }
+    rows = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(rows).collect()} == {path: name for path, (_, name) in files.items()}
