@@ -114,9 +114,13 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     if rows < 2:
         return spark.createDataFrame([], "a long, b long")
     pivots = spark.sparkContext.broadcast(_pivots(vectors, rows))
-    placed = _assign(vectors, pivots, float(np.sqrt(2 - 2 * min_cosine)))
+    return _links_in_cells(_assign(vectors, pivots, float(np.sqrt(2 - 2 * min_cosine))), min_cosine)
+
+
+def _links_in_cells(placed: DataFrame, min_cosine: float) -> DataFrame:
+    """(a, b): near pairs of each cell's own vectors with one another and with its guests."""
     counts = placed.where("own").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
-    sized = placed.join(F.broadcast(counts), "cell")  # one row per pivot at most
+    sized = placed.join(F.broadcast(counts), "cell")  # one row per pivot or vector length at most
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = sized.where("own").select("cell", block.alias("block"), F.lit(True).alias("member"), "home", "node", "vector")
     beside = sized.select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
@@ -171,10 +175,13 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> D
     good = rows.where(_usable("vector"))
     distinct = materialize(good.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
                            .where("node is not null"), "vectors")
-    lengths = [r[0] for r in distinct.select(F.size("vector")).distinct().limit(1_000).collect()]
-    links = spark.createDataFrame([], "a long, b long")
-    for length in lengths:
-        links = links.unionByName(vector_links(distinct.where(F.size("vector") == length), min_cosine))
+    lengths = distinct.groupBy(F.size("vector").alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+    lengths = materialize(lengths, "lengths")
+    # Each length with few vectors is a cell of its own; one join serves them all.
+    few = distinct.withColumn("cell", F.size("vector")).join(F.broadcast(lengths.where(F.col("n") <= CELL_VECTORS)), "cell")
+    links = _links_in_cells(few.select("cell", F.lit(True).alias("own"), F.lit(0).alias("home"), "node", "vector"), min_cosine)
+    for r in lengths.where(F.col("n") > CELL_VECTORS).collect():
+        links = links.unionByName(vector_links(distinct.where(F.size("vector") == r.cell), min_cosine))
     links = materialize(links, "vector_links")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     linked = both.join(distinct.select(F.col("node").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("near"))

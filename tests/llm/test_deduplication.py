@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeats, drop_copies
 from ordermart.llm import embedding_dedup
@@ -125,3 +126,11 @@ def test_vector_groups_match_all_pairs(spark, monkeypatch):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (near[i].sum(), expected[i], expected[i] == i)
     assert all(got[i].n_links == 0 and got[i].kept for i in range(203, 208))
     assert embedding_dedup.embedding_groups(table.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    # Two nearly equal vectors of each of 1,100 lengths.
+    vector = F.concat(F.array(1 + F.col("id") % 2 * 0.01), F.array_repeat(F.lit(1.0), (F.col("id") / 2).cast("int")))
+    table = spark.range(2_200).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    got = embedding_dedup.embedding_groups(table).where("vec_id >= 2").collect()
+    assert len(got) == 2_198 and all((r.n_links, r.component_id) == (1, r.vec_id // 2 * 2) for r in got)
