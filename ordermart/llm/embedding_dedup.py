@@ -1,17 +1,18 @@
 """Near-duplicate vectors by an exact metric range join.
 
 Unit vectors with cosine c lie sqrt(2 - 2c) apart, so a cosine threshold is a
-distance r. A vector belongs to the cell of its nearest pivot. By the triangle
-inequality two vectors within r can only lie in different cells p and q if each
-is close to the border: the distance of a vector to the plane halfway between p
-and q is at most r, and its distance to the other pivot is at most that cell's
-radius plus r. Vectors that meet both bounds are copied to the other cell as
-guests. Every cell then compares its members with its members and guests on its
-own; no pair is lost and none is met twice.
+distance r. A vector belongs to the cell of its nearest pivot. Two vectors in
+different cells lie on either side of the plane halfway between the pivots, so
+by the triangle inequality their distances to that plane add up to r at most
+and one of them is r / 2. Only vectors that near to the plane are copied to the
+other cell, as guests. Every cell then compares its members with one another
+and with its guests on its own. No pair is lost; one that two cells could meet
+is counted in the cell with the smaller number.
 
 Equal vectors are one entry with a count. Large cells are cut into blocks of
 members, each with all guests and members of its cell, so no task holds a cell
-that grows with the data. Blocks are compared by matrix products in slices.
+that grows with the data. A block returns how many vectors each of its rows is
+linked to and just enough links to connect its groups, not a row per pair.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ MIN_COSINE = 0.95
 CELL_VECTORS = 4_000
 MAX_PIVOTS = 4_096
 # Members compared at a time, and the rows of each slice on the other side.
-BLOCK_VECTORS = 4_000
-SLICE_VECTORS = 2_000
+BLOCK_VECTORS = 8_000
+SLICE_VECTORS = 1_000
 
 
 def _usable(vector: str) -> F.Column:
@@ -57,78 +58,137 @@ def _pivots(vectors: DataFrame, rows: int) -> np.ndarray:
 
 
 def _assign(vectors: DataFrame, pivots, radius: float) -> DataFrame:
-    """Each vector once in its own cell and once, as guest, in every cell it may have neighbours in."""
+    """Each vector once in its own cell and once, as guest, in every cell whose border is near.
+
+    A vector in its own cell also lists the cells it is a guest of.
+    """
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         centres = pivots.value
         between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-        for batch in batches:
-            if batch.empty:
-                continue
-            dots = _unit(batch["vector"]) @ centres.T
-            home = dots.argmax(axis=1)
-            best = dots[np.arange(len(home)), home]
-            # Distance to the plane halfway between the pivots, written without division.
-            guest = best[:, None] - dots <= (radius + 1e-9) * between[home]
-            guest[np.arange(len(home)), home] = False
-            row, cell = np.nonzero(guest)
-            for at, where, own in ((np.arange(len(home)), home, True), (row, cell, False)):
-                for cut in range(0, len(at), 20_000):
-                    part = at[cut:cut + 20_000]
-                    yield pd.DataFrame({"cell": where[cut:cut + 20_000].astype("int32"), "own": own,
-                                        "home": home[part].astype("int32"), "node": batch["node"].to_numpy()[part],
-                                        "vector": batch["vector"].to_numpy()[part]})
-    return vectors.mapInPandas(cells, f"cell int, own boolean, home int, node long, vector {vectors.schema['vector'].dataType.simpleString()}")
+        for whole in batches:
+            for cut in range(0, len(whole), 2_000):
+                batch = whole.iloc[cut:cut + 2_000]
+                dots = _unit(batch["vector"]) @ centres.T
+                every = np.arange(len(dots))
+                home = dots.argmax(axis=1).astype(np.int32)
+                # Distance to the plane halfway between the pivots, written without division.
+                guest = dots[every, home][:, None] - dots <= (radius / 2 + 1e-9) * between[home]
+                guest[every, home] = False
+                rows = batch[["node", "copies", "vector"]]
+                yield rows.assign(cell=home, home=home, visits=[np.flatnonzero(g).astype(np.int32) for g in guest])
+                row, cell = np.nonzero(guest)
+                for part in range(0, len(row), 20_000):
+                    at = row[part:part + 20_000]
+                    yield rows.iloc[at].assign(cell=cell[part:part + 20_000].astype(np.int32), home=home[at], visits=None)
+    kept = [vectors.schema[c].dataType.simpleString() for c in ("node", "copies", "vector")]
+    return vectors.mapInPandas(cells, "node {}, copies {}, vector {}, cell int, home int, visits array<int>".format(*kept))
+
+
+class _Groups:
+    """Joins ids into groups and says which links were needed for it."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def _top(self, x: int) -> int:
+        while (up := self.above.get(x, x)) != x:
+            self.above[x] = x = self.above.get(up, up)
+        return x
+
+    def join(self, a: int, b: int) -> bool:
+        a, b = self._top(a), self._top(b)
+        self.above[a] = b
+        return a != b
 
 
 def _compare(min_cosine: float):
-    """Links between the members of one block and everything beside them in their cell."""
-    def links(key, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        members, others = None, None
+    """Link counts and connecting links between the members of one block and everything beside them in their cell."""
+    def links(cell: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, members, groups = [], None, _Groups()
         for batch in batches:  # sorted: members of the block first
             mine = batch["member"].to_numpy()
             if mine.any():
-                part = batch[mine]
-                new = (part["node"].to_numpy(), part["home"].to_numpy(), _unit(part["vector"]))
-                members = new if members is None else tuple(np.concatenate(x) for x in zip(members, new))
+                parts.append(batch[mine])
             others = batch[~mine]
-            if others.empty or members is None:
+            if others.empty or not parts:
                 continue
-            node, home, unit = members
-            for at in range(0, len(others), SLICE_VECTORS):
-                part = others.iloc[at:at + SLICE_VECTORS]
-                i, j = np.nonzero(unit @ _unit(part["vector"]).T >= min_cosine)
-                a, b = node[i], part["node"].to_numpy()[j]
-                # Within a cell and across cells, the smaller home and id meets the larger.
-                first = (home[i] < part["home"].to_numpy()[j]) | ((home[i] == part["home"].to_numpy()[j]) & (a < b))
-                yield pd.DataFrame({"a": a[first], "b": b[first]})
-    return links
+            if members is None:
+                members = pd.concat(parts).sort_values("node")
+                node, copies, unit = members["node"].to_numpy(), members["copies"].to_numpy(np.float64), _unit(members["vector"])
+                near = np.zeros(len(node))
+                visits = {}  # by cell: which members are guests there
+                lists = [v if v is not None else [] for v in members["visits"]]
+                at, where = np.repeat(np.arange(len(lists)), [len(v) for v in lists]), np.concatenate([*lists, []]).astype(int)
+                for other in np.unique(where[where < cell]):
+                    visits[other] = np.zeros(len(node), bool)
+                    visits[other][at[where == other]] = True
+            for cut in range(0, len(others), SLICE_VECTORS):
+                part = others.iloc[cut:cut + SLICE_VECTORS]
+                ids, home, weight = part["node"].to_numpy(), part["home"].to_numpy(), part["copies"].to_numpy(np.float64)
+                hit = unit @ _unit(part["vector"]).T >= min_cosine
+                # A vector is not its own neighbour.
+                same = np.minimum(np.searchsorted(node, ids), len(node) - 1)
+                equal = np.flatnonzero(node[same] == ids)
+                hit[same[equal], equal] = False
+                rows, columns = np.flatnonzero(hit.any(axis=1)), np.flatnonzero(hit.any(axis=0))
+                if not len(rows):
+                    continue
+                hit = hit[np.ix_(rows, columns)]
+                for k in np.flatnonzero(home[columns] < cell):  # met in the smaller cell as well, if the member is a guest there
+                    if (there := visits.get(home[columns[k]])) is not None:
+                        hit[there[rows], k] = False
+                met = hit.astype(np.float64)
+                near[rows] += met @ weight[columns]
+                # Members of this cell are counted in their own blocks.
+                guests = home[columns] != cell
+                gained = copies[rows] @ met[:, guests]
+                yield pd.DataFrame({"a": ids[columns[guests]], "near": gained.astype(np.int64)})[gained > 0]
+                # Every column joins its first member, and so does every other member that it meets.
+                first, some = hit.argmax(axis=0), hit.any(axis=0)
+                found = [(node[rows[f]], other) for f, other in zip(first[some], ids[columns[some]])]
+                for f in np.unique(first[some]):
+                    found += [(node[rows[f]], other) for other in node[rows[hit[:, some & (first == f)].any(axis=1)]]]
+                needed = [(a, b) for a, b in found if groups.join(a, b)]
+                if needed:
+                    yield pd.DataFrame(needed, columns=["a", "b"])
+        if members is not None and near.any():
+            yield pd.DataFrame({"a": node, "near": near.astype(np.int64)})[near > 0]
+
+    def shaped(cell, batches):
+        for rows in links(cell, batches):
+            yield rows.reindex(columns=["a", "b", "near"]).astype({"a": "int64", "b": "Int64", "near": "Int64"})
+    return shaped
 
 
 def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(a, b): all pairs of ``node`` ids whose ``vector`` has a cosine of at least ``min_cosine``.
+    """How distinct vectors are linked by a cosine of at least ``min_cosine``.
 
-    ``vectors`` holds distinct, usable vectors of one length.
+    ``vectors`` holds distinct, usable vectors of one length with their ``node``
+    id and ``copies``. Rows with b are links (a, b) that connect the groups;
+    rows with near add to the number of vectors, copies included, near to a.
     """
     spark = vectors.sparkSession
     rows = vectors.count()
     if rows < 2:
-        return spark.createDataFrame([], "a long, b long")
+        return spark.createDataFrame([], "a long, b long, near long")
     pivots = spark.sparkContext.broadcast(_pivots(vectors, rows))
     return _links_in_cells(_assign(vectors, pivots, float(np.sqrt(2 - 2 * min_cosine))), min_cosine)
 
 
 def _links_in_cells(placed: DataFrame, min_cosine: float) -> DataFrame:
-    """(a, b): near pairs of each cell's own vectors with one another and with its guests."""
-    counts = placed.where("own").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
+    """``vector_links`` from each cell's own vectors and its guests."""
+    own = F.col("home") == F.col("cell")
+    counts = placed.where(own).groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
     sized = placed.join(F.broadcast(counts), "cell")  # one row per pivot or vector length at most
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = sized.where("own").select("cell", block.alias("block"), F.lit(True).alias("member"), "home", "node", "vector")
+    columns = ["home", "node", "copies", "vector"]
+    members = sized.where(own).select("cell", block.alias("block"), F.lit(True).alias("member"), *columns, "visits")
     beside = sized.select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                          F.lit(False).alias("member"), "home", "node", "vector")
+                          F.lit(False).alias("member"), *columns, F.lit(None).cast("array<int>").alias("visits"))
     both = members.unionByName(beside)
     # Sorting puts the members first; the group then streams through in batches.
     ordered = both.repartition(F.col("cell"), F.col("block")).sortWithinPartitions("cell", "block", F.desc("member"))
-    return ordered.mapInPandas(_by_block(_compare(min_cosine)), "a long, b long")
+    return ordered.mapInPandas(_by_block(_compare(min_cosine)), "a long, b long, near long")
 
 
 def _by_block(compare):
@@ -156,7 +216,7 @@ def _by_block(compare):
                         following.append(after)
                         return
                     part = after[1]
-            yield from compare(key, same_block())
+            yield from compare(int(key) >> 32, same_block())
             held = following[0]
     return run
 
@@ -179,14 +239,14 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> D
     lengths = materialize(lengths, "lengths")
     # Each length with few vectors is a cell of its own; one join serves them all.
     few = distinct.withColumn("cell", F.size("vector")).join(F.broadcast(lengths.where(F.col("n") <= CELL_VECTORS)), "cell")
-    links = _links_in_cells(few.select("cell", F.lit(True).alias("own"), F.lit(0).alias("home"), "node", "vector"), min_cosine)
+    links = _links_in_cells(few.select("node", "copies", "vector", "cell", F.col("cell").alias("home"),
+                                       F.lit(None).cast("array<int>").alias("visits")), min_cosine)
     for r in lengths.where(F.col("n") > CELL_VECTORS).collect():
         links = links.unionByName(vector_links(distinct.where(F.size("vector") == r.cell), min_cosine))
     links = materialize(links, "vector_links")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both.join(distinct.select(F.col("node").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("near"))
-    labels = component_labels(links, "a", "b")
-    groups = distinct.join(linked.withColumnRenamed("a", "node"), "node", "left").join(labels, "node", "left").select(
+    linked = links.where("near is not null").groupBy(F.col("a").alias("node")).agg(F.sum("near").alias("near"))
+    labels = component_labels(links.where("b is not null"), "a", "b")
+    groups = distinct.join(linked, "node", "left").join(labels, "node", "left").select(
         "vector", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))
     found = good.join(groups, "vector", "left").select(
