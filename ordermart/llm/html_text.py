@@ -28,12 +28,15 @@ WINDOW = 3
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main nav ol option p pre section select summary table
 tbody td tfoot th thead title tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content is never article text.
 DROPPED = frozenset("aside button dialog footer iframe nav noscript select svg template".split())
 # Names in class, id or role that mark such content.
 DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|"
     r"notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Names of page headers, which also mark the heading of an article.
+HEADERS = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 # Names of readers' comments, which may be longer than the article.
 READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.I)
 # Names that say what a page has or allows, not what the element is.
@@ -56,7 +59,7 @@ _ENDS_TOO = {
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>", re.S | re.I)
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -64,11 +67,13 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 class _Element:
     """An element that may be left out or may be the article, as a range of the page's parts."""
 
-    kind: str  # page, region, dropped, named or readers
+    kind: str  # page, region, dropped, named, header or readers
     parent: int
     begin: int
     end: int = -1
     chars: int = 0  # of text, without dropped elements and readers' comments inside
+    nested: bool = False  # below the top level of the page
+    titled: bool = False  # a nested header with a heading
 
 
 def _kind(tag: str, attrs: str) -> str | None:
@@ -82,7 +87,9 @@ def _kind(tag: str, attrs: str) -> str | None:
         return None if readers else "region"
     if readers:
         return "readers"
-    return "named" if tag == "form" or any(map(DROPPED_NAMES.search, names)) else None
+    if tag == "form" or any(map(DROPPED_NAMES.search, names)):
+        return "named"
+    return "header" if tag == "header" or any(map(HEADERS.search, names)) else None
 
 
 def _parts(page: str) -> tuple[list[str | int], list[_Element]]:
@@ -111,10 +118,12 @@ def _parts(page: str) -> tuple[list[str | int], list[_Element]]:
         del tags[i:], inside[i:], own[i:]
 
     def end_open(names: frozenset[str], limits: frozenset[str]) -> None:
-        found = 0
+        found, left = 0, sum(n_open[x] for x in names)
         for i in range(len(tags) - 1, 0, -1):
+            if not left:
+                break
             if tags[i] in names:
-                found = i
+                found, left = i, left - 1
             elif tags[i] in limits:
                 break
         if found:
@@ -125,6 +134,7 @@ def _parts(page: str) -> tuple[list[str | int], list[_Element]]:
             parts.append(text)
             elements[inside[-1]].chars += len(text.strip())
 
+    page += ">"  # ends a tag that is still open at the end of the page
     for m in _MARKUP.finditer(page):
         add(page[at:m.start()])
         at = m.end()
@@ -176,19 +186,25 @@ def _parts(page: str) -> tuple[list[str | int], list[_Element]]:
             continue
         kind = _kind(tag, m["attrs"]) if elements[inside[-1]].kind != "dropped" else None
         if kind:
-            elements.append(_Element(kind, inside[-1], len(parts)))
+            elements.append(_Element(kind, inside[-1], len(parts), nested=tags[-1] not in ("#", "html", "body")))
+        elif tag in HEADINGS and elements[inside[-1]].kind == "header":
+            elements[inside[-1]].titled = elements[inside[-1]].nested
         tags.append(tag)
         n_open[tag] += 1
         inside.append(len(elements) - 1 if kind else inside[-1])
         own.append(kind is not None)
-    add(page[at:])
+    add(page[at:-1])
     close(0)
     elements[0].end = len(parts)
     return parts, elements
 
 
 def _left_out(elements: list[_Element]) -> list[_Element]:
-    """The elements that are no part of the article: named ones stay if they hold it or most of its text."""
+    """The elements that are no part of the article: named ones stay if they hold it or most of its text.
+
+    Headers also stay inside an article element. Where a page has none, one with
+    a heading stays unless it stands at the top level, as a site's header does.
+    """
     for e in reversed(elements[1:]):
         if e.kind not in ("dropped", "readers"):
             elements[e.parent].chars += e.chars
@@ -198,9 +214,11 @@ def _left_out(elements: list[_Element]) -> list[_Element]:
     article = next((e for e in reversed(regions) if 2 * e.chars > most), elements[0])
     out = []
     for e in elements:
-        if e.kind in ("named", "readers"):
+        if e.kind in ("named", "header", "readers"):
             holds = e.begin <= article.begin and article.end <= e.end and article is not elements[0]
             within = article.begin <= e.begin and e.end <= article.end
+            if e.kind == "header" and within and (e.titled or article is not elements[0]):
+                continue
             if holds or within and e.chars > article.chars * (9 if e.kind == "readers" else 0.5):
                 continue
         elif e.kind != "dropped":
