@@ -25,6 +25,8 @@ LISTED = [
 ]
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.8
+# A mined rule must block this many times as often as labelled URLs are blocked on average.
+MIN_LIFT = 1.25
 BLOCK_ITEM, ALLOW_ITEM = "verdict=block", "verdict=allow"
 
 
@@ -58,6 +60,12 @@ def url_tokens(url: Column, host_col: Column, path_col: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(parts, segments, query), lambda x: ~x.endswith(":")))
 
 
+def tested_tokens(rules=None) -> list[str]:
+    """Tokens of the listed rules. Labels follow from them, so they say nothing about other URLs."""
+    listed = LISTED if rules is None else rules
+    return sorted({f"host:{x}" for h, _, _ in listed for x in h.split(".")} | {f"path:{x}" for _, p, _ in listed for x in p.split("/") if x})
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(rule_id, tokens, confidence): token combinations that go with a block.
 
@@ -69,7 +77,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
         .select(F.array_append("tokens", F.concat(F.lit("verdict="), "verdict")).alias("items"), F.explode(F.sequence(F.lit(1), F.col("n"))))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items.select("items"))
     rules = model.associationRules.where(
-        (F.size("consequent") == 1) & (F.col("consequent")[0] == BLOCK_ITEM) & ~F.array_contains("antecedent", ALLOW_ITEM))
+        (F.size("consequent") == 1) & (F.col("lift") >= MIN_LIFT) & (F.col("consequent")[0] == BLOCK_ITEM) & ~F.array_contains("antecedent", ALLOW_ITEM))
     return materialize(rules.select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"),
                                     F.col("antecedent").alias("tokens"), "confidence"), "rules")
 
@@ -87,13 +95,14 @@ def filter_urls(pages: DataFrame, rules=None, min_support: float = MIN_SUPPORT,
     """Judge every URL: page_id, host, path, rule and verdict (allow or block).
 
     A URL that no listed rule covers is blocked when a mined rule holds and
-    allowed otherwise; so are null URLs and those without ``://``. Without a
+    allowed otherwise; mined rules leave out what the listed ones test; so are null URLs and those without ``://``. Without a
     labelled URL there are no mined rules.
     """
     read = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     rule, listed = listed_rule(F.col("host"), F.col("path"), rules)
     judged = read.select("page_id", "host", "path", rule.alias("rule"), listed.alias("listed"),
-                         url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"))
+                         F.array_except(url_tokens(F.col("url"), F.col("host"), F.col("path")),
+                                        F.array(*map(F.lit, tested_tokens(rules))).cast("array<string>")).alias("tokens"))
     judged = materialize(judged, "urls")
     labelled = judged.where("listed is not null").select("tokens", F.col("listed").alias("verdict"))
     open_urls = judged.where("listed is null")
