@@ -40,7 +40,7 @@ def _source() -> Column:
 
 def _place(pass_number: Column, seed: int) -> Column:
     """The row's place in its source's permutation of one pass: a whole number below SLICES squared."""
-    return F.pmod(F.xxhash64(F.lit(seed), pass_number.cast("int"), "doc_id", F.xxhash64("text")), F.lit(SLICES * SLICES))
+    return F.pmod(F.xxhash64(F.lit(seed), pass_number.cast("int"), "doc_id", "text_hash"), F.lit(SLICES * SLICES))
 
 
 def mixing_exponent(sources: DataFrame, max_passes: float | None = MAX_PASSES, min_entropy: float | None = None) -> float:
@@ -120,22 +120,26 @@ def mixing_plan(docs: DataFrame, max_passes: float | None = MAX_PASSES, min_entr
     return materialize(planned.join(ends, "source", "left").withColumn("cut", F.coalesce("cut", F.lit(0)).cast("long")), "plan")
 
 
-def mix(docs: DataFrame, plan: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
-    """The mixture: ``docs`` with each row as often as ``plan`` says.
+def mix_rows(docs: DataFrame, plan: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
+    """The mixture: each row of ``docs``, as column ``doc``, as often as ``plan`` says.
 
-    Adds mix_pass (0 for the first), mix_block (0 to ``blocks`` - 1; each holds
-    every source in its weight) and mix_order, by which a block is shuffled.
-    Null and empty source names are one source.
+    Beside it are mix_pass (0 for the first), mix_block (0 to ``blocks`` - 1; each
+    holds every source in its weight) and mix_order, by which a block is
+    shuffled. Null and empty source names are one source.
     """
-    weights = plan.select(F.col("source").alias("_mix_source"), F.col("passes").alias("_mix_passes"), F.col("cut").alias("_mix_cut"))
-    rows = docs.withColumn("_mix_source", _source()).join(weights, "_mix_source")
-    rows = rows.select(*docs.columns, "_mix_passes", "_mix_cut",
-                       F.explode(F.sequence(F.lit(0), F.floor("_mix_passes").cast("int"))).alias("mix_pass"))
-    rows = rows.withColumn("_mix_place", _place(F.col("mix_pass"), seed)) \
-        .where((F.col("mix_pass") < F.floor("_mix_passes")) | (F.col("_mix_place") < F.col("_mix_cut")))
-    along = (F.col("mix_pass") + F.col("_mix_place") / (SLICES * SLICES)) / F.greatest("_mix_passes", F.lit(1e-9))
-    return rows.select(*docs.columns, "mix_pass", F.least(F.floor(along * blocks), F.lit(blocks - 1)).cast("int").alias("mix_block"),
-                       F.xxhash64(F.lit(seed + 1), "_mix_place", "doc_id").alias("mix_order"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"), _source().alias("source"))
+    rows = rows.join(plan.select("source", "passes", "cut"), "source") \
+        .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.floor("passes").cast("int"))))
+    rows = rows.withColumn("place", _place(F.col("mix_pass"), seed)).where((F.col("mix_pass") < F.floor("passes")) | (F.col("place") < F.col("cut")))
+    along = (F.col("mix_pass") + F.col("place") / (SLICES * SLICES)) / F.greatest("passes", F.lit(1e-9))
+    return rows.select("doc", "mix_pass", F.least(F.floor(along * blocks), F.lit(blocks - 1)).cast("int").alias("mix_block"),
+                       F.xxhash64(F.lit(seed + 1), "place", "doc_id").alias("mix_order"))
+
+
+def mix(docs: DataFrame, plan: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
+    """``mix_rows`` with the columns of ``docs`` themselves; those named like an added one are replaced."""
+    added = ["mix_pass", "mix_block", "mix_order"]
+    return mix_rows(docs, plan, blocks, seed).select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in added], *added)
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

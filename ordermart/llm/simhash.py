@@ -184,13 +184,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
         .groupBy(F.coalesce("component", "fp").alias("component")).agg(F.min("first").alias("first")) \
         .select("first.row", F.lit(True).alias("kept"))
     copies = materialize(prints.groupBy("row").agg(F.count(F.lit(1)).alias("n")).join(kept, "row", "left")
-                         .where("kept is null or n > 1").select(F.col("row").alias("_row"), F.coalesce("kept", F.lit(False)).alias("kept")), "copies")
-    keyed = docs.withColumn("_row", key)
-    left = keyed.join(copies, "_row", "left_anti")
-    repeated = copies.where("kept").select("_row")
+                         .where("kept is null or n > 1").select("row", F.coalesce("kept", F.lit(False)).alias("kept")), "copies")
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("row"))  # column names cannot clash
+    left = keyed.join(copies, "row", "left_anti")
+    repeated = copies.where("kept").select("row")
     if not repeated.isEmpty():
-        left = left.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
-    return left.select(*docs.columns)
+        left = left.unionByName(keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return left.select("doc.*")
 
 
 def _repeats_ids(prints: DataFrame) -> bool:

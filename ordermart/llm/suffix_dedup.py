@@ -337,7 +337,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     repeated string covers only in part stay. Null texts stay null; a text
     that is all repeats becomes empty. Columns keep their names and order.
     """
-    spans = repeated_spans(docs, length).withColumnRenamed("key", "_spans_key").withColumnRenamed("spans", "_spans")
+    spans = repeated_spans(docs, length)
 
     @F.pandas_udf(docs.schema["text"].dataType)
     def remaining(texts: pd.Series, found: pd.Series) -> pd.Series:
@@ -348,8 +348,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 text = _kept(raw, _whole_characters(raw, _merged(spans_of, len(raw)))).decode("utf-8", "surrogatepass")
             out.append(text)
         return pd.Series(out, dtype=object)
-    joined = docs.withColumn("_spans_key", F.xxhash64("doc_id", "text")).join(spans, "_spans_key", "left")
-    return joined.withColumn("text", remaining("text", "_spans")).select(*docs.columns)
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("key"))  # column names cannot clash
+    joined = packed.join(spans, "key", "left")
+    return joined.select(*[remaining("doc.text", "spans").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def repeat_digests(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
