@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.byte_bpe import ByteBpe, default_ranks
-from ordermart.llm.mixing import mix, mixing_plan
+from ordermart.llm.mixing import mix_rows, mixing_plan
 from ordermart.llm.quality_rules import keep_good
 from ordermart.llm.simhash import drop_near_duplicates
 from ordermart.llm.suffix_dedup import remove_repeats
@@ -35,14 +35,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of rarer sources by the mixing plan, in the order to train on."""
-    mixed = mix(docs, mixing_plan(docs))
-    return mixed.repartitionByRange("mix_block", "mix_order").sortWithinPartitions("mix_block", "mix_order").select(*docs.columns)
+    mixed = mix_rows(docs, mixing_plan(docs)).select("doc", "mix_block", "mix_order")
+    return mixed.repartitionByRange("mix_block", "mix_order").sortWithinPartitions("mix_block", "mix_order").select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each whole text, and whether decoding them gives its exact bytes."""
-    encoded = docs.select("doc_id", "lang", "source", ByteBpe(spark, default_ranks()).encode_checked(F.col("text")).alias("found"))
-    return encoded.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), "found.exact")
+    """Token ids of each whole text, and whether decoding them gives its exact bytes.
+
+    ``part`` and ``part_row`` are the file of ``docs`` and the row in it that a
+    text comes from. Sorted by them, the rows are in the order to train on.
+    """
+    place = [F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("part_row")]
+    encoded = docs.select("doc_id", "lang", "source", *place, ByteBpe(spark, default_ranks()).encode_checked(F.col("text")).alias("found"))
+    return encoded.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), "found.exact",
+                          "part", "part_row")
 
 
 STAGES = [
