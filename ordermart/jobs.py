@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from ordermart.plans import audits, conform, current_orders, entities, kpis, nam
 from ordermart.session import output_root, publish, published, run_folder, scratch_scope
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.files import content_stamp
+from ordermart.sources.jdbc import land_database_tables
 from ordermart.sources.tables import RAW_SCHEMAS, RawTables, table_path
+from ordermart.sources.workbooks import land_workbooks
 
 FACT_SCHEMA = (
     "fact_key long, orderid string, source string, orderdate timestamp_ntz, orderdate_key int, "
@@ -28,6 +31,7 @@ FACT_SCHEMA = (
     "delivered int, freight double, company_norm string, employee_norm string"
 )
 
+DATABASE_TABLES = ["db_customers", "db_employees", "db_orders"]
 WAREHOUSE_TABLES = ["dim_customers", "dim_employees", "dim_temps", "fact_orders"]
 
 _lock = threading.Lock()
@@ -125,6 +129,21 @@ def built_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 # ------------------------------------------------------------------ warehouse
 
+def refresh_from_sources(spark: SparkSession, url: str, options: Mapping[str, str], workbooks: str, raw_root: str,
+                         partition_columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Land the sales database and the office workbooks in ``raw_root``, build the warehouse from them and return its fact.
+
+    ``url`` and ``options`` reach the database, which holds the tables
+    ``db_customers``, ``db_employees`` and ``db_orders``; ``workbooks`` is a folder
+    of .xlsx files. Nothing but the landed tables is read by the build, and the
+    fact is published together with its dimensions.
+    """
+    land_database_tables(spark, url, DATABASE_TABLES, raw_root, options, partition_columns)
+    land_workbooks(spark, workbooks, raw_root)
+    with _lock:
+        return _new_warehouse(spark, raw_root).fact_orders
+
+
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the four warehouse tables and report each one's row count."""
     with _lock:

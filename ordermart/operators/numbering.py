@@ -14,8 +14,10 @@ as the order, with no materialisation at all.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +64,12 @@ def number_rows(
     )
 
 
+def even_slices(df: DataFrame, column: str, count: int, out: str) -> Bucketizer:
+    """Cuts the values of ``column`` into at most ``count`` ranges that hold about equally many rows of ``df``."""
+    cuts = df.approxQuantile(column, [i / count for i in range(1, count)], 1 / (2 * count))
+    return Bucketizer(splits=[-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf], inputCol=column, outputCol=out)
+
+
 def number_by_position(
     df: DataFrame,
     rank_col: str,
@@ -73,8 +81,8 @@ def number_by_position(
 ) -> DataFrame:
     """Number rows ordered by (``rank_col``, ``seq_col``), each row taking ``weight_col`` keys.
 
-    ``seq_col`` is a landing position (a dense integer sequence), so equal-width
-    slices of its range per rank hold similar numbers of rows. Each slice is a
+    ``seq_col`` is a landing position. Its range is cut at quantiles, so that
+    slices hold similar numbers of rows however the positions are spread. Each slice is a
     window partition: a running sum of weights inside it plus the slice's
     offset - the weights of all earlier slices, from a small aggregate - gives
     the first key of every row. Everything is a function of the row values,
@@ -91,15 +99,8 @@ def number_by_position(
         positions = df.select(rank_col, seq_col, weight_col)
     else:
         positions = positions.select(rank_col, seq_col, F.lit(1).cast("long").alias(weight_col))
-    ranges = positions.groupBy(rank_col).agg(F.min(seq_col).alias("_lo"), F.max(seq_col).alias("_hi"))
-    # One row per rank value: a handful of rows, broadcast to every task.
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    slot = F.least(
-        F.floor((F.col(seq_col) - F.col("_lo")).cast("double") * F.lit(n) / width),
-        F.lit(n - 1),
-    ).cast("long")
-    slotted = df.join(F.broadcast(ranges), rank_col).withColumn("_slot", slot).drop("_lo", "_hi")
-    slotted_positions = positions.join(F.broadcast(ranges), rank_col).withColumn("_slot", slot)
+    slices = even_slices(positions, seq_col, n, "_slot")
+    slotted, slotted_positions = slices.transform(df), slices.transform(positions)
     # Weight per (rank, slot): at most ranks * n rows; a global running sum over them is safe.
     offsets = (
         slotted_positions.groupBy(rank_col, "_slot")

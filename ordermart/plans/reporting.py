@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.parsing import percent_rate
 from ordermart.functions.text import concat_strict
 from ordermart.operators.lookup import lookup
+from ordermart.session import materialize
 
 DELIVERED = "Livré"
 NOT_DELIVERED = "Non livré"
@@ -145,21 +146,33 @@ def cube_points(star: DataFrame) -> DataFrame:
 def olap_cube(fact: DataFrame, dim_customers: DataFrame, dim_employees: DataFrame, dim_temps: DataFrame) -> DataFrame:
     """Delivery measures over all subsets of (employee, customer, day), grand total included.
 
-    The fact is first reduced to one row per (employee, customer, day) key
-    triple; the eight grouping sets then expand only those reduced rows.
+    The fact is reduced to one row per combination of all three. Coarser levels
+    are then summed from the next finer one, so the orders are read once and no
+    level copies more rows than the one below it has.
     """
     per = fact.groupBy("employee_key", "customer_key", "orderdate_key").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("delivered").alias("_d")
+        F.count(F.lit(1)).alias("total_orders"), F.coalesce(F.sum("delivered"), F.lit(0)).cast("long").alias("delivered")
     )
     per = lookup(per, _employee_attrs(dim_employees), ["employee_key"])
     per = lookup(per, _customer_attrs(dim_customers).select("customer_key", "customer_and_company"), ["customer_key"])
     per = lookup(per, _day_attrs(dim_temps).select("orderdate_key", "date"), ["orderdate_key"])
-    total = F.sum("_n").cast("long")
-    delivered = F.coalesce(F.sum("_d"), F.lit(0)).cast("long")
-    return (
-        per.cube("employee_name", "customer_and_company", "date")
-        .agg(F.grouping_id().cast("int").alias("grouping_level"),
-             total.alias("total_orders"), delivered.alias("delivered"), (total - delivered).alias("not_delivered"))
-        .select("employee_name", "customer_and_company", "date", "grouping_level",
-                "total_orders", "delivered", "not_delivered")
-    )
+    dims = ["employee_name", "customer_and_company", "date"]
+
+    def level(finer: DataFrame, *kept: str) -> DataFrame:
+        """Sums per ``kept``; grouping_level has a bit for each column summed over, the last column's lowest."""
+        summed = sum(4 >> i for i, c in enumerate(dims) if c not in kept)
+        sums = finer.groupBy(*kept).agg(F.sum("total_orders").alias("total_orders"), F.sum("delivered").alias("delivered"))
+        if not kept:  # nothing to sum up gives no grand total
+            sums = sums.where("total_orders is not null")
+        return sums.select(*[F.col(c) if c in kept else F.lit(None).cast(per.schema[c].dataType).alias(c) for c in dims],
+                           F.lit(summed).alias("grouping_level"), "total_orders", "delivered")
+
+    employee, customer, day = dims
+    finest = materialize(level(per, *dims), "cube")
+    pairs = materialize(level(finest, employee, customer).unionByName(level(finest, employee, day))
+                        .unionByName(level(finest, customer, day)), "cube-pairs")
+    of = lambda n: pairs.where(F.col("grouping_level") == n)
+    days = level(of(4), day)
+    out = finest.unionByName(pairs).unionByName(level(of(1), employee)).unionByName(level(of(4), customer)) \
+        .unionByName(days).unionByName(level(days))
+    return out.withColumn("not_delivered", F.col("total_orders") - F.col("delivered"))

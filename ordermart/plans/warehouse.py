@@ -6,16 +6,16 @@ per-partition counts ever reach the driver.
 * Dimensions keep one whole row per match key - database rows first, then
   input order - and number the keys 1..N in code-point order of the key.
 * The fact keeps every order row of both sources. Database orders name their
-  parties by ID, workbook orders by display name, so both are turned into
-  match keys; a key is resolved by name first and, for database orders, by
-  source ID as a fallback.
+  parties by ID, workbook orders by display name. A table of all IDs and names
+  says which dimension key each has - by name first and, for IDs, by the ID as
+  a fallback - so that one join per party resolves the orders of both.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import (
@@ -119,29 +119,17 @@ def _party_name_tables(db_customers: DataFrame, db_employees: DataFrame) -> tupl
     """ID to match-key tables from the database parties, one row per ID.
 
     For an ID listed several times the row with the largest ``load_seq`` wins.
+    Both are written, so that Spark can split joins where one ID has very many
+    orders; it does not split a join with a table that was just grouped by the
+    same key.
     """
     customers = reduce_to_last(db_customers, "customerid", "load_seq", ["companyname"]).select(
-        "customerid", match_key("companyname").alias("_company_norm")
+        "customerid", match_key("companyname").alias("company_norm")
     )
     employees = reduce_to_last(db_employees, "employeeid", "load_seq", ["firstname", "lastname"]).select(
-        "employeeid", match_key(concat_filled("firstname", "lastname")).alias("_employee_norm")
+        "employeeid", match_key(concat_filled("firstname", "lastname")).alias("employee_norm")
     )
-    return customers, employees
-
-
-def _attach_party_names(orders: DataFrame, customers: DataFrame,
-                        employees: DataFrame) -> DataFrame:
-    """Add company_norm and employee_norm to orders carrying customerid and employeeid.
-
-    ``customers`` and ``employees`` are the ID tables of ``_party_name_tables``
-    with IDs of the orders' types.
-    """
-    named = lookup(orders, customers, ["customerid"])
-    named = lookup(named, employees, ["employeeid"])
-    return named.withColumns({
-        "company_norm": F.coalesce("_company_norm", F.lit("")),
-        "employee_norm": F.coalesce("_employee_norm", F.lit("")),
-    }).drop("_company_norm", "_employee_norm")
+    return materialize(customers, "customer-names"), materialize(employees, "employee-names")
 
 
 def order_party_names(db_orders: DataFrame, db_customers: DataFrame, db_employees: DataFrame) -> DataFrame:
@@ -152,9 +140,9 @@ def order_party_names(db_orders: DataFrame, db_customers: DataFrame, db_employee
     """
     orders = db_orders.select("orderid", "load_seq", "customerid", "employeeid")
     customers, employees = _party_name_tables(db_customers, db_employees)
-    return _attach_party_names(orders, customers, employees).select(
-        "orderid", "load_seq", "customerid", "employeeid", "company_norm", "employee_norm"
-    )
+    named = lookup(lookup(orders, customers, ["customerid"]), employees, ["employeeid"])
+    return named.select("orderid", "load_seq", "customerid", "employeeid", F.coalesce("company_norm", F.lit("")).alias("company_norm"),
+                        F.coalesce("employee_norm", F.lit("")).alias("employee_norm"))
 
 
 def order_rows(db_orders: DataFrame, wb_orders: DataFrame) -> DataFrame:
@@ -203,66 +191,67 @@ def order_rows(db_orders: DataFrame, wb_orders: DataFrame) -> DataFrame:
 _WB_ORDER_TEXT = ["customer", "employee", "order_date", "shipped_date", "shipping_fee"]
 
 
-def conform_order_rows(rows: DataFrame, customers: DataFrame,
-                       employees: DataFrame) -> DataFrame:
-    """Dates, freight and party match keys of both sources in one shape.
+def _is_sql() -> Column:
+    return F.col("source") == SOURCE_SQL
+
 
-    Database orders take their party names by ID from the database tables;
-    workbook orders carry the names themselves.
+def _party_probe(id_col: str, name_col: str) -> Column:
+    """What an order is looked up by in ``party_keys``: an ID or a name.
+
+    Orders without an ID get a probe of their own each, which matches nothing
+    and spreads them over all tasks.
     """
-    is_sql = F.col("source") == SOURCE_SQL
-    conformed = rows.select(
-        "orderid", "source", "source_rank", "load_seq", "copies", "_first_key",
-        F.when(is_sql, F.col("orderdate")).otherwise(parse_workbook_datetime("order_date")).alias("orderdate"),
-        F.when(is_sql, F.col("shippeddate")).otherwise(parse_workbook_datetime("shipped_date"))
-        .alias("shippeddate"),
-        F.when(is_sql, clean_amount("freight")).otherwise(parse_amount_text("shipping_fee")).alias("freight"),
-        F.col("customerid"),
-        F.col("employeeid"),
-        F.when(~is_sql, match_key("customer")).alias("_wb_company_norm"),
-        F.when(~is_sql, match_key("employee")).alias("_wb_employee_norm"),
-    )
-    named = _attach_party_names(conformed, customers, employees)
-    return named.select(
-        "orderid", "source", "source_rank", "load_seq", "copies", "_first_key",
-        "orderdate", "shippeddate", "freight",
-        F.when(is_sql, F.col("company_norm")).otherwise(F.col("_wb_company_norm")).alias("company_norm"),
-        F.when(is_sql, F.col("employee_norm")).otherwise(F.col("_wb_employee_norm")).alias("employee_norm"),
-        F.col("customerid").alias("source_customerid"),
-        F.col("employeeid").alias("source_employeeid"),
-    )
+    by_id = F.coalesce(F.concat(F.lit("i"), id_col), F.concat(F.lit("?"), F.col("load_seq").cast("string")))
+    return F.when(_is_sql(), by_id).otherwise(F.concat(F.lit("n"), match_key(name_col)))
 
 
-def key_tables(dim: DataFrame, dim_norm: str, dim_key: str, dim_id: str) -> tuple[DataFrame, DataFrame]:
-    """(match key -> dimension key, source ID -> largest dimension key) of one dimension."""
-    by_name = dim.select(F.col(dim_norm).alias("_name_probe"), F.col(dim_key).alias("_by_name"))
-    by_id = (
-        dim.where(F.col(dim_id).isNotNull())
-        .groupBy(F.col(dim_id).alias("_probe"))
-        .agg(F.max(dim_key).alias("_by_id"))
+def conform_order_rows(rows: DataFrame) -> DataFrame:
+    """Dates and freight of both sources in one shape, and by what each order's parties are looked up."""
+    return rows.select(
+        "orderid", "source", "source_rank", "load_seq", "copies", "_first_key",
+        F.when(_is_sql(), F.col("orderdate")).otherwise(parse_workbook_datetime("order_date")).alias("orderdate"),
+        F.when(_is_sql(), F.col("shippeddate")).otherwise(parse_workbook_datetime("shipped_date")).alias("shippeddate"),
+        F.when(_is_sql(), clean_amount("freight")).otherwise(parse_amount_text("shipping_fee")).alias("freight"),
+        _party_probe("customerid", "customer").alias("_customer"),
+        _party_probe("employeeid", "employee").alias("_employee"),
     )
-    return by_name, by_id
 
 
-def _resolve_key(orders: DataFrame, by_name: DataFrame, by_id: DataFrame,
-                 norm_col: str, id_col: str, out_key: str, out_via: str, id_fallback: bool) -> DataFrame:
-    """Resolve one dimension key: by match key, then by source ID for database orders.
+def party_keys(listed: DataFrame, dim: DataFrame, dim_norm: str, dim_key: str, dim_id: str,
+               id_fallback: bool = True) -> DataFrame:
+    """(_probe, _norm, _key, _via): every source ID and every name with its dimension key and how it was found.
 
-    The fallback probes only orders whose name step missed and that carry a
-    source ID; every other row probes with null, which never matches. For an
-    ID held by several dimension rows, of either source, the largest key wins.
+    ``listed`` has the IDs of the database with their match keys, in this
+    order. An ID's key is that of its name; where the name is not in the
+    dimension, it is the largest key of the dimension rows with that ID, of
+    either source. An ID the database does not list has an empty name.
     """
-    out = lookup(orders.withColumn("_name_probe", F.col(norm_col)), by_name, ["_name_probe"])
-    if id_fallback:
-        probe = F.when(F.col("_by_name").isNull() & (F.col("source") == SOURCE_SQL), F.col(id_col))
-        out = lookup(out.withColumn("_probe", probe), by_id, ["_probe"])
-    else:
-        out = out.withColumn("_by_id", F.lit(None).cast("long"))
-    return out.withColumns({
-        out_key: F.coalesce("_by_name", "_by_id").cast("long"),
-        out_via: F.when(F.col("_by_name").isNotNull(), F.lit("name"))
-        .when(F.col("_by_id").isNotNull(), F.lit("id")),
-    }).drop("_by_name", "_by_id", "_probe", "_name_probe")
+    names = dim.select(F.col(dim_norm).alias("_norm"), F.col(dim_key).alias("_by_name"))
+    by_id = dim.where(F.col(dim_id).isNotNull()).groupBy(F.col(dim_id).alias("_id")).agg(F.max(dim_key).alias("_by_id"))
+    ids = listed.toDF("_id", "_norm").withColumn("_id", F.col("_id").cast("string")).join(by_id, "_id", "full") \
+        .withColumn("_norm", F.coalesce("_norm", F.lit("")))
+    fallback = F.col("_by_id") if id_fallback else F.lit(None).cast("long")
+    of_ids = lookup(ids, names, ["_norm"]).select(
+        F.concat(F.lit("i"), "_id").alias("_probe"), "_norm", F.coalesce("_by_name", fallback).cast("long").alias("_key"),
+        F.when(F.col("_by_name").isNotNull(), F.lit("name")).when(fallback.isNotNull(), F.lit("id")).alias("_via"))
+    of_names = names.select(F.concat(F.lit("n"), "_norm").alias("_probe"), "_norm", F.col("_by_name").cast("long").alias("_key"),
+                            F.lit("name").alias("_via"))
+    return materialize(of_ids.unionByName(of_names), "party-keys")
+
+
+def _resolve_party(orders: DataFrame, keys: DataFrame, probe: str, norm: str, key: str, via: str) -> DataFrame:
+    """Add a party's match key, dimension key and how it was found, by one join.
+
+    A database order whose ID is null or unknown has an empty name, which may
+    have a dimension row of its own.
+    """
+    nameless = keys.where("_probe = 'n'").first()
+    missed = _is_sql() & F.col("_norm").isNull()
+    return orders.join(keys, orders[probe] == keys["_probe"], "left").withColumns({
+        key: F.when(missed, F.lit(nameless and nameless["_key"]).cast("long")).otherwise(F.col("_key")),
+        via: F.when(missed, F.lit(nameless and "name").cast("string")).otherwise(F.col("_via")),
+        norm: F.when(_is_sql(), F.coalesce("_norm", F.lit(""))).otherwise(F.substr(probe, F.lit(2))),
+    }).drop("_probe", "_norm", "_key", "_via", probe)
 
 
 def _day_key(ts_col: str, first_day: dt.date | None, last_day: dt.date | None):
@@ -282,19 +271,6 @@ def _day_key(ts_col: str, first_day: dt.date | None, last_day: dt.date | None):
 COPIES_PER_CHUNK = 100_000
 
 
-def _resolve_party_and_day_keys(orders: DataFrame, tables: dict[str, DataFrame],
-                                first_day, last_day, id_fallback: bool) -> DataFrame:
-    keyed = _resolve_key(orders, tables["customer_by_name"], tables["customer_by_id"], "company_norm",
-                         "source_customerid", "customer_key", "customer_via", id_fallback)
-    keyed = _resolve_key(keyed, tables["employee_by_name"], tables["employee_by_id"], "employee_norm",
-                         "source_employeeid", "employee_key", "employee_via", id_fallback)
-    return keyed.withColumns({
-        "orderdate_key": _day_key("orderdate", first_day, last_day),
-        "shippeddate_key": _day_key("shippeddate", first_day, last_day),
-        "delivered": F.col("shippeddate").isNotNull().cast("int"),
-    })
-
-
 def _expand_copies(df: DataFrame) -> DataFrame:
     """One row per landed copy, with consecutive fact keys from ``_first_key``.
 
@@ -333,16 +309,15 @@ def resolve_orders(db_orders: DataFrame, wb_orders: DataFrame, db_customers: Dat
                                   "_first_key", positions=positions)
     # Written once: both the single-copy and the repeated path read it.
     rows = materialize(numbered, "fact-rows")
-    party_customers, party_employees = _party_name_tables(db_customers, db_employees)
-    party_employees = party_employees.withColumn("employeeid", F.col("employeeid").cast("string"))
-    c_name, c_id = key_tables(dim_customers_df, "company_norm", "customer_key", "customerid")
-    e_name, e_id = key_tables(dim_employees_df, "emp_norm", "employee_key", "employeeid")
-    names = ["party_customers", "party_employees", "customer_by_name", "customer_by_id",
-             "employee_by_name", "employee_by_id"]
-    tables = dict(zip(names, (party_customers, party_employees, c_name, c_id, e_name, e_id)))
-
-    conformed = conform_order_rows(rows, tables["party_customers"], tables["party_employees"])
-    resolved = _resolve_party_and_day_keys(conformed, tables, first_day, last_day, id_fallback)
+    customers, employees = _party_name_tables(db_customers, db_employees)
+    customer_keys = party_keys(customers, dim_customers_df, "company_norm", "customer_key", "customerid", id_fallback)
+    employee_keys = party_keys(employees, dim_employees_df, "emp_norm", "employee_key", "employeeid", id_fallback)
+    resolved = _resolve_party(conform_order_rows(rows), customer_keys, "_customer", "company_norm", "customer_key", "customer_via")
+    resolved = _resolve_party(resolved, employee_keys, "_employee", "employee_norm", "employee_key", "employee_via").withColumns({
+        "orderdate_key": _day_key("orderdate", first_day, last_day),
+        "shippeddate_key": _day_key("shippeddate", first_day, last_day),
+        "delivered": F.col("shippeddate").isNotNull().cast("int"),
+    })
     # Each path reads only its own rows: the copies filter reaches the scan.
     single = resolved.where(F.col("copies") == 1).withColumn("fact_key", F.col("_first_key"))
     repeated = _expand_copies(resolved.where(F.col("copies") > 1))

@@ -85,9 +85,8 @@ def null_tokens_to_null(df: DataFrame, tokens: list[str] | None = None) -> DataF
 def infer_column_types(df: DataFrame) -> dict[str, str]:
     """The narrowest type per text column, from one aggregate pass.
 
-    A column whose non-null values are all integers is ``bigint`` (``double``
-    when it also has nulls); all decimal numbers, ``double``; otherwise
-    ``string``. An all-null column stays ``string``.
+    A column whose non-null values are all integers is ``bigint``; all decimal
+    numbers, ``double``; otherwise ``string``. An all-null column stays ``string``.
     """
     aggs = []
     for i, c in enumerate(df.columns):
@@ -95,16 +94,15 @@ def infer_column_types(df: DataFrame) -> dict[str, str]:
         is_int = col.rlike(INTEGER_TEXT) & col.try_cast("long").isNotNull()
         aggs += [
             F.count(col).alias(f"n{i}"),
-            F.count_if(col.isNull()).alias(f"z{i}"),
             F.count_if(is_int).alias(f"i{i}"),
             F.count_if(col.rlike(DECIMAL_TEXT) & col.try_cast("double").isNotNull()).alias(f"d{i}"),
         ]
     stats = df.agg(*aggs).first()
     types = {}
     for i, c in enumerate(df.columns):
-        present, nulls, ints, decimals = stats[f"n{i}"], stats[f"z{i}"], stats[f"i{i}"], stats[f"d{i}"]
+        present, ints, decimals = stats[f"n{i}"], stats[f"i{i}"], stats[f"d{i}"]
         if present and ints == present:
-            types[c] = "double" if nulls else "bigint"
+            types[c] = "bigint"
         elif present and decimals == present:
             types[c] = "double"
         else:

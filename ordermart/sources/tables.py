@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,26 +89,38 @@ def _plain(column: str) -> str:
     return re.sub(r"[\W_]+", "", column).lower()
 
 
+def _landed_value(landed: DataFrame, aliases: list[str]) -> Column:
+    """The first column among ``aliases`` that exists; for sheet rows, that their own sheet has.
+
+    A sheet's choice is the same for all its rows, so a blank cell stays null
+    also where another column could fill it.
+    """
+    names = [c for a in aliases for c in landed.columns if _plain(c) == _plain(a)]
+    if names and "sheet_header" not in landed.columns:
+        return F.col(f"`{names[0]}`")
+    value = F.lit(None)
+    for name in reversed(names):
+        # The file's path is no cell of the sheet.
+        there = F.lit(True) if name == "workbook" else F.array_contains("sheet_header", name.lower())
+        value = F.when(there, F.col(f"`{name}`")).otherwise(value)
+    return value
+
+
 def conform_landed(landed: DataFrame, name: str) -> DataFrame:
     """A landed table with the columns and types of raw table ``name``.
 
     Columns that were not landed are null, as are values that do not fit their
-    type. Workbooks may name a column differently from each other, so a sheet row
-    takes the first of the names under which it has a value. Rows without ``load_seq`` are numbered: sheet rows by workbook and
-    row, database rows by their first column.
+    type. Workbooks may name a column differently from each other, so the
+    names are chosen by each sheet's own header. Rows without ``load_seq`` are
+    numbered: sheet rows by workbook and row, database rows by their first column.
     """
     schema = StructType.fromDDL(RAW_SCHEMAS[name])
-    present = {_plain(c): c for c in reversed(landed.columns)}
-    columns = []
-    for field in schema:
-        found = [F.col(f"`{present[_plain(a)]}`") for a in [field.name, *ALIASES.get(field.name, [])] if _plain(a) in present]
-        value = F.coalesce(*found[:None if "sheetrow" in present else 1]) if found else F.lit(None)
-        columns.append(value.try_cast(field.dataType).alias(field.name))
-    if "loadseq" in present:
+    columns = [_landed_value(landed, [f.name, *ALIASES.get(f.name, [])]).try_cast(f.dataType).alias(f.name) for f in schema]
+    if "load_seq" in {c.lower() for c in landed.columns}:
         return landed.select(*columns)
-    if "sheetrow" in present:
+    if "sheet_row" in landed.columns:
         order = ["workbook", "_sheet_row"]
-        columns.append(F.col(f"`{present['sheetrow']}`").alias("_sheet_row"))
+        columns.append(F.col("sheet_row").alias("_sheet_row"))
     else:
         order = [schema[0].name]
     return number_rows(landed.select(*columns).drop("load_seq"), order, "load_seq").select(*schema.names)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.sources.jdbc import land_database_tables
+from ordermart.sources.tables import conform_landed
 from ordermart.sources.workbooks import land_workbooks, sheet_rows
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -79,3 +80,12 @@ def test_warehouse_from_landed_database_and_workbooks(spark, tmp_path):
         (3, "30", dt.datetime(2006, 1, 15), 1, 4.5)]
     assert names == ["Fjord & Co", "Harbour", "Lakeside"]
     assert countries == {"Fjord & Co": "Norway", "Harbour": "Portugal", "Lakeside": "Finland"}
+
+
+def test_a_blank_cell_takes_no_value_from_another_column(spark):
+    rows = [("a.xlsx", 1, ["id", "state/province", "region"], "1", None, "north", None),
+            ("b.xlsx", 1, ["id", "region"], "2", None, "south", None), ("c.xlsx", 1, ["orderid", "id"], "3", "x", None, "4")]
+    landed = spark.createDataFrame(rows, "workbook string, sheet_row long, sheet_header array<string>, ID string, "
+                                         "`State/Province` string, Region string, OrderID string")
+    got = {r.workbook: (r.id, r.state_province, r.load_seq) for r in conform_landed(landed, "wb_customers").collect()}
+    assert got == {"a.xlsx": ("1", None, 1), "b.xlsx": ("2", "south", 2), "c.xlsx": ("3", None, 3)}

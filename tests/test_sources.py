@@ -11,7 +11,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from ordermart.operators.columns import clean_headers, header_report, resolve_columns, union_sources
+from ordermart.operators.columns import clean_headers, header_report, resolve_columns, select_existing, union_sources
 from ordermart.sources import csv as csv_source
 from ordermart.sources.jdbc import land_database_tables
 from ordermart.sources.optional import find_source, read_optional_csv
@@ -76,7 +76,7 @@ def test_land_workbooks_one_table_per_kind(spark, tmp_path):
     assert report == {("customers", "office_1/Customers.xlsx"): 2, ("customers", "office_2/customers.xlsx"): 0,
                       ("orders", "office_2/Orders.xlsx"): 1}
     landed = spark.read.parquet(f"{raw}/customers")
-    assert landed.columns == ["ID", "Company", "City", "workbook", "sheet_row"]
+    assert landed.columns == ["ID", "Company", "City", "workbook", "sheet_row", "sheet_header"]
     assert sorted((r.ID, r.Company, r.City) for r in landed.collect()) == [("1", "Fjord & Co", " Oslo "),
                                                                           ("2", None, "Bergen")]
 
@@ -98,11 +98,16 @@ def test_inferred_csv_turns_tokens_into_nulls_and_picks_types(spark, tmp_path):
     path = str(tmp_path / "in")
     csv_source.sink_csv(df, path)
     got = csv_source.scan_csv_inferred(spark, path)
-    assert dict(got.dtypes) == {"a": "bigint", "b": "double", "c": "double", "d": "string", "e": "string"}
-    assert sorted(tuple(r) for r in got.collect()) == [(1, 12.0, 1.5, None, "x"), (2, 13.0, None, None, None),
+    assert dict(got.dtypes) == {"a": "bigint", "b": "bigint", "c": "double", "d": "string", "e": "string"}
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 12, 1.5, None, "x"), (2, 13, None, None, None),
                                                       (3, None, 2.0, None, "y")]
 
 
+def test_select_existing_keeps_the_wanted_order(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "b int, a int, c int")
+    assert select_existing(df, ["a", "missing", "b"]).columns == ["a", "b"]
+
+
 def test_optional_source_matches_names_without_case(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
