@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import columns
-from ordermart.plans import audits, conform, current_orders, entities, kpis, names, near_names, reporting, staging, teams, warehouse
+from ordermart.plans import audits, behaviour, conform, current_orders, entities, kpis, names, near_names, reporting, staging, teams, warehouse
 from ordermart.session import output_root, publish, published, run_folder, scratch_scope
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.files import content_stamp
@@ -566,6 +566,26 @@ def customer_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_names.customer_near_duplicates(built_warehouse(spark, root).dim_customers)
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.customer_retention(built_warehouse(spark, root).fact_orders)
+
+
+def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    wh = built_warehouse(spark, root)
+    return behaviour.open_orders_by_day(wh.fact_orders, wh.dim_customers, *warehouse.calendar_bounds(wh.dim_temps))
+
+
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every state of every database order as the table order_history."""
+    return _written(spark, behaviour.order_history(RawTables(spark, root).db_orders), root, "order_history")
+
+
+def golden_customers(spark: SparkSession, root: str) -> DataFrame:
+    raw, wh = RawTables(spark, root), built_warehouse(spark, root)
+    return entities.golden_customers(conform.union_customer_sources(raw.db_customers, raw.wb_customers),
+                                     customer_entity_clusters(spark, root), wh.fact_orders, wh.dim_customers)
+
+
 # ------------------------------------------------------- incremental orders
 
 def merge_order_load(spark: SparkSession, root: str, load: DataFrame, stored: str | None) -> str:

@@ -102,3 +102,29 @@ def approx_lead_time_quantiles(fact: DataFrame, dim_customers: DataFrame) -> Dat
             F.col("_q")[1].cast("double").alias("p90_days"),
         )
     )
+
+
+def golden_customers(candidates: DataFrame, clusters: DataFrame, fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """One record per customer entity, its gaps filled from its other rows, with its order counts.
+
+    Each value is the first non-null one among the entity's rows, database rows
+    first, then in landing order. ``candidates`` has the customer rows of both
+    sources, ``clusters`` the entity of each. Orders of customers without a name
+    belong to no entity.
+    """
+    entity = ["cluster_source", "cluster_load_seq"]
+    values = ["companyname", "region", "city", "country", "phone", "fax"]
+    rows = candidates.join(clusters, ["source", "load_seq"])
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("source_rank", "load_seq", F.col(c).alias("value"))))["value"].alias(c)
+    records = rows.groupBy(*entity).agg(F.max("cluster_size").alias("members"), *map(first, values))
+    # Every name lies in one entity.
+    names = rows.where("company_norm <> ''").groupBy("company_norm").agg(F.min(F.struct(*entity)).alias("entity"))
+    orders = fact.where("customer_key is not null").groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.sum("delivered").alias("delivered"))
+    orders = orders.join(dim_customers.select("customer_key", "company_norm"), "customer_key").join(names, "company_norm") \
+        .groupBy(F.col("entity.cluster_source").alias("cluster_source"),
+                 F.col("entity.cluster_load_seq").alias("cluster_load_seq")) \
+        .agg(F.sum("total_orders").alias("total_orders"), F.sum("delivered").alias("delivered"))
+    return records.join(orders, entity, "left").select(
+        *entity, "members", *values, F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
+        F.coalesce("delivered", F.lit(0)).cast("long").alias("delivered"))

@@ -15,6 +15,7 @@ from oracle import assert_same, duck
 from ordermart import jobs, refresh_sql
 from ordermart.plans import (
     audits_sql,
+    behaviour_sql,
     current_orders_sql,
     entities_sql,
     kpis_sql,
@@ -27,7 +28,7 @@ from ordermart.plans import (
 
 STATEMENTS = {}
 for module in (warehouse_sql, kpis_sql, reporting_sql, audits_sql, staging_sql, names_sql, resolve_sql,
-               refresh_sql, entities_sql, current_orders_sql):
+               refresh_sql, entities_sql, behaviour_sql, current_orders_sql):
     for attr in dir(module):
         if attr.endswith("_SQL") and not attr.startswith("_"):
             STATEMENTS[attr[: -len("_SQL")].lower()] = getattr(module, attr)
