@@ -452,6 +452,45 @@ def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _dashboard_frames(wh: Warehouse) -> dict[str, DataFrame]:
+    """The tables behind the dashboard, by name."""
+    fact, customers, employees, days = wh.fact_orders, wh.dim_customers, wh.dim_employees, wh.dim_temps
+    return {
+        "kpi_global": kpis.kpi_global(fact),
+        "orders_per_day": reporting.orders_per_day(fact, days),
+        "orders_per_employee": reporting.orders_per_employee(fact, employees),
+        "orders_per_customer": reporting.orders_per_customer(fact, customers),
+        "status_share": reporting.status_share(fact),
+        "region_share": reporting.region_share(fact, customers),
+        "status_counts": reporting.status_counts(fact),
+        "region_employee_counts": reporting.region_employee_counts(fact, customers, employees),
+        "cube_points": reporting.cube_points(reporting.star_view(fact, customers, employees, days)),
+    }
+
+
+# Columns that name a group in each counted figure of the dashboard.
+FIGURES = {
+    "orders_per_day": ["date"], "orders_per_employee": ["employee_name"], "orders_per_customer": ["customer_and_company"],
+    "status_share": ["status"], "region_share": ["region"], "status_counts": ["status"],
+    "region_employee_counts": ["region", "employee_name"],
+}
+
+
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Write the nine dashboard tables from one state of the warehouse, publish them together and return the counted figures stacked."""
+    wh, folder = built_warehouse(spark, root), run_folder(spark, root)
+    written = {}
+    for name, df in _dashboard_frames(wh).items():
+        _write(df, f"{folder}/{name}")
+        written[name] = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    publish(spark, root, "dashboard", folder)
+    figures = [written[name].select(
+        F.lit(name).alias("figure"), F.col(group[0]).cast("string").alias("category"),
+        (F.col(group[1]) if len(group) > 1 else F.lit(None).cast("string")).alias("series"), F.col("orders").cast("long").alias("orders"))
+        for name, group in FIGURES.items()]
+    return columns.union_sources(*figures)
+
+
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved summary back with its measures as long."""
     df = scan_csv_strings(spark, path)
@@ -575,6 +614,10 @@ def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.open_orders_by_day(wh.fact_orders, wh.dim_customers, *warehouse.calendar_bounds(wh.dim_temps))
 
 
+def late_shipment_risk(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.late_shipment_risk(RawTables(spark, root).db_orders)
+
+
 def order_history(spark: SparkSession, root: str) -> DataFrame:
     """Write every state of every database order as the table order_history."""
     return _written(spark, behaviour.order_history(RawTables(spark, root).db_orders), root, "order_history")

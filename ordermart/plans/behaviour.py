@@ -1,4 +1,4 @@
-"""How customers and orders develop over time: retention, open orders, order states.
+"""How customers and orders develop over time: retention, open orders, order states, late shipments.
 
 Each report first counts per customer, so that a customer with a large share of
 all orders is one row per month or pair of days before anything is joined.
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import percent_rate
+from ordermart.session import materialize
 
 # What an order's state consists of; when and where it landed is no part of it.
 ORDER_STATE = ["customerid", "employeeid", "orderdate", "requireddate", "shippeddate", "shipvia", "freight",
@@ -83,3 +84,39 @@ def order_history(db_orders: DataFrame) -> DataFrame:
     return rows.select(
         "orderid", F.row_number().over(per_order).alias("version"), F.col("loaded_at").alias("valid_from"),
         F.lead("loaded_at").over(per_order).alias("valid_to"), "state.*")
+
+
+# Orders that a group's own late share must outweigh before it counts more than that of the wider group.
+PRIOR_ORDERS = 50
+
+
+def late_shipment_risk(db_orders: DataFrame) -> DataFrame:
+    """How likely each order of the latest year is to ship after its required day.
+
+    Learned from all earlier orders that have shipped, by what is known when an
+    order is placed: the days left until it is required, then its shipper, then
+    its country. Each narrower group's late share is drawn towards that of the
+    wider one, the more so the fewer orders it has. Orders without an order or a
+    required date are left out. Without earlier shipped orders there is no result.
+    """
+    late = F.when(F.col("shippeddate").isNotNull(), (F.to_date("shippeddate") > F.to_date("requireddate")).cast("int"))
+    orders = db_orders.where("orderdate is not null and requireddate is not null").dropDuplicates(["load_seq"]).select(
+        "load_seq", "orderid", F.year("orderdate").alias("year"), F.datediff(F.to_date("requireddate"), F.to_date("orderdate")).alias("days"),
+        F.coalesce("shipvia", F.lit(-1)).alias("shipvia"), F.coalesce("shipcountry", F.lit("")).alias("shipcountry"), late.alias("late"))
+    latest = orders.agg(F.max("year")).first()[0]
+    known = ["days", "shipvia", "shipcountry"]
+    counts = materialize(orders.where((F.col("year") < F.lit(latest)) & F.col("late").isNotNull()).groupBy(*known).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("late").alias("late")), "late-counts")
+    total = counts.agg(F.sum("late") / F.sum("n")).first()[0]
+    if total is None:
+        return orders.where(F.lit(False)).select("load_seq", "orderid", "late", F.lit(0.0).alias("risk"))
+    scored = orders.where(F.col("year") == F.lit(latest)).withColumn("risk", F.lit(float(total)))
+    for width in range(1, len(known) + 1):
+        group = known[:width]
+        # Written, as Spark does not split a join with a table that was just grouped by the same key.
+        shares = materialize(counts.groupBy(*group).agg(F.sum("n").alias("_n"), F.sum("late").alias("_late")), "late-shares")
+        # Days alone say most; their share needs no wider one to lean on.
+        prior = F.lit(PRIOR_ORDERS if width > 1 else 0)
+        share = (F.col("_late") + prior * F.col("risk")) / (F.col("_n") + prior)
+        scored = scored.join(shares, group, "left").withColumn("risk", F.coalesce(share, "risk")).drop("_n", "_late")
+    return scored.select("load_seq", "orderid", "late", "risk")

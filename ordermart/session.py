@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import atexit
 import contextlib
+import datetime as dt
 import hashlib
 import os
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -89,6 +91,25 @@ def published(spark: SparkSession, source_root: str, name: str) -> str | None:
     return spark.read.text(pointer).first()[0]
 
 
+def superseded_runs(spark: SparkSession, source_root: str, older_than: dt.timedelta) -> list[str]:
+    """Folders of runs that ended at least ``older_than`` ago and that no published output uses.
+
+    Builds never remove the tables of earlier runs, as readers may still use
+    them. The caller decides when to delete these folders.
+    """
+    root = output_root(spark, source_root)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    runs = jvm.org.apache.hadoop.fs.Path(_join(root, "runs"))
+    fs = runs.getFileSystem(conf)
+    if not fs.exists(runs):
+        return []
+    used = [published(spark, source_root, p.getPath().getName().removesuffix(".current"))
+            for p in fs.listStatus(runs.getParent()) if p.getPath().getName().endswith(".current") and not p.getPath().getName().startswith(".")]
+    latest = time.time() - older_than.total_seconds()
+    old = [s.getPath() for s in fs.listStatus(runs) if s.getModificationTime() / 1000 <= latest]
+    return sorted(p.toString() for p in old if not any(p.getName() in folder.split("/") for folder in used))
+
+
 _scopes = threading.local()
 
 
