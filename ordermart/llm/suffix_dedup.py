@@ -22,6 +22,7 @@ different contexts has its suffixes counted by hash instead of sorted in one tas
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -337,7 +338,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     repeated string covers only in part stay. Null texts stay null; a text
     that is all repeats becomes empty. Columns keep their names and order.
     """
-    spans = repeated_spans(docs, length)
+    taken = {c.lower() for c in docs.columns}
+    key, found_spans = (next(n for i in itertools.count() if (n := f"{name}{i}") not in taken) for name in ("_key", "_spans"))
+    spans = repeated_spans(docs, length).select(F.col("key").alias(key), F.col("spans").alias(found_spans))
 
     @F.pandas_udf(docs.schema["text"].dataType)
     def remaining(texts: pd.Series, found: pd.Series) -> pd.Series:
@@ -348,9 +351,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 text = _kept(raw, _whole_characters(raw, _merged(spans_of, len(raw)))).decode("utf-8", "surrogatepass")
             out.append(text)
         return pd.Series(out, dtype=object)
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("key"))  # column names cannot clash
-    joined = packed.join(spans, "key", "left")
-    return joined.select(*[remaining("doc.text", "spans").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(spans, key, "left")
+    return joined.withColumn("text", remaining("text", found_spans)).select(*docs.columns)
 
 
 def repeat_digests(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
