@@ -75,7 +75,7 @@ class ByteBpe:
     """Encoder and decoder columns for one vocabulary."""
 
     def __init__(self, spark: SparkSession, rank_file: str):
-        """``rank_file`` is read on the driver through Spark, so any store works."""
+        """``rank_file`` is read by Spark's executors, so all of them must reach it."""
         lines = [r[0] for r in spark.read.text(rank_file).collect()]
         self._model = spark.sparkContext.broadcast(model_from_ranks(lines))
 

@@ -96,7 +96,7 @@ def _fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, lab
 
 
 def train(labelled: DataFrame) -> ToxicityModel:
-    """Fit on at most FIT_ROWS rows of ``text`` and ``toxic`` (0 or 1).
+    """Fit on all given rows of ``text`` and ``toxic`` (0 or 1); ``training_rows`` bounds their number.
 
     Rows without a label are ignored. Without labelled rows every text scores
     one half; with one class only, every text scores near that class.
