@@ -6,7 +6,8 @@ so only suffixes that start around the same anchor can share ``length`` bytes.
 Neighbouring strings mostly share an anchor and travel together as one context.
 
 1. Anchors that occur once are dropped; nothing around them repeats.
-2. Contexts that occur twice or more as a whole repeat in full.
+2. Contexts that occur twice or more as a whole repeat in full. A 128-bit digest
+   of their bytes tells them apart.
 3. The others differ somewhere around a repeated anchor, as at the ends of a
    shared passage. One copy of each such context is cut from its text, and the
    suffixes around each anchor are sorted: a merge sort whose comparisons find
@@ -14,9 +15,9 @@ Neighbouring strings mostly share an anchor and travel together as one context.
    polynomial hashes. Neighbours in that order that share ``length`` bytes are
    repeats, once their bytes are compared, too.
 
-What is shuffled are hashes, about one context in 80 bytes, and each text once
-or twice. Copies are counted before they meet, and an anchor with very many
-different contexts has its suffixes counted by hash instead of sorted in one task.
+What is shuffled are hashes, about one context in 80 bytes, and each text twice.
+Copies are counted before they meet, and an anchor with very many different
+contexts has its suffixes counted by digest instead of sorted in one task.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +75,15 @@ class PrefixHashes:
         return (self.sums[start + length] - self.sums[start]) * self.inverse[start]
 
 
+def _digests(raw: np.ndarray | bytes, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 128-bit digest of each stretch of bytes, as two numbers."""
+    view, digest = memoryview(raw), xxhash.xxh3_128_digest
+    halves = np.frombuffer(b"".join([digest(view[a:b]) for a, b in zip(start.tolist(), stop.tolist())]), np.int64)
+    return halves[::2], halves[1::2]
+
+
 def contexts_of(raw: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor hash, context hash, start, number of strings and anchor offset of each context in a text.
+    """Anchor hash, both halves of the digest, start, number of strings and anchor offset of each context in a text.
 
     A context covers the strings of ``length`` bytes, one per start, that have
     the same anchor occurrence; which that is depends on a string's bytes only.
@@ -94,7 +103,7 @@ def contexts_of(raw: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndar
         anchor = (np.minimum(low[:n], low[choices - span:choices - span + n]) & _U(2 * TEXT_BLOCK - 1)).astype(np.int64)
         start = np.concatenate(([0], np.flatnonzero(np.diff(anchor)) + 1))
         count = np.diff(np.append(start, n))
-        yield grams[anchor[start]], _mix(hashes(start, count + length - 1)), start + at, count, anchor[start] - start
+        yield grams[anchor[start]], *_digests(part, start, start + count + length - 1), start + at, count, anchor[start] - start
 
 
 def _find_contexts(length: int) -> Callable:
@@ -102,8 +111,8 @@ def _find_contexts(length: int) -> Callable:
         for batch in batches:
             rows, size = [], 0
             for key, text in zip(batch["key"], batch["text"]):
-                for anchor, context, start, count, offset in contexts_of(_bytes(text), length):
-                    rows.append((anchor.view(np.int64), context.view(np.int64), np.full(len(start), key),
+                for anchor, context, check, start, count, offset in contexts_of(_bytes(text), length):
+                    rows.append((anchor.view(np.int64), context, check, np.full(len(start), key),
                                  start << 32 | count << 16 | offset))
                     size += len(start)
                     if size > 100_000:
@@ -115,7 +124,7 @@ def _find_contexts(length: int) -> Callable:
 
 
 def _frame(rows: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    return pd.DataFrame(dict(zip(("anchor", "context", "key", "place"), map(np.concatenate, zip(*rows)))))
+    return pd.DataFrame(dict(zip(("anchor", "context", "check", "key", "place"), map(np.concatenate, zip(*rows)))))
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -131,12 +140,12 @@ def _cut_contexts(length: int) -> Callable:
                 raw = (text or "").encode("utf-8", "surrogatepass")
                 for w in wanted:
                     start, count = w["place"] >> 32, w["place"] >> 16 & 0xFFFF
-                    rows.append((w["anchor"], w["copied"], key, w["place"], raw[start:start + count + length - 1]))
+                    rows.append((w["anchor"], w["full"], w["copied"], key, w["place"], raw[start:start + count + length - 1]))
                 if len(rows) > 20_000:
-                    yield pd.DataFrame(rows, columns=["anchor", "copied", "key", "place", "body"])
+                    yield pd.DataFrame(rows, columns=["anchor", "full", "copied", "key", "place", "body"])
                     rows = []
             if rows:
-                yield pd.DataFrame(rows, columns=["anchor", "copied", "key", "place", "body"])
+                yield pd.DataFrame(rows, columns=["anchor", "full", "copied", "key", "place", "body"])
     return cut
 
 
@@ -240,15 +249,14 @@ def _sort_around_anchors(length: int) -> Callable:
     return run
 
 
-def _suffix_hashes(length: int) -> Callable:
+def _suffix_digests(length: int) -> Callable:
     """One row per string of the contexts around crowded anchors."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for copied, key, place, body in zip(batch["copied"], batch["key"], batch["place"], batch["body"]):
-                count = place >> 16 & 0xFFFF
-                found = _mix(PrefixHashes(np.frombuffer(body, np.uint8))(np.arange(count), length))
-                yield pd.DataFrame({"string": found.view(np.int64), "uses": 2 if copied else 1, "key": key,
-                                    "start": (place >> 32) + np.arange(count)})
+                start = np.arange(place >> 16 & 0xFFFF)
+                string, check = _digests(body, start, start + length)
+                yield pd.DataFrame({"string": string, "check": check, "uses": 2 if copied else 1, "key": key, "start": (place >> 32) + start})
     return run
 
 
@@ -266,37 +274,34 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED
     keyed = _keyed(docs)
     with scratch_scope(docs.sparkSession):
         found = materialize(keyed.select("key", "text").mapInPandas(
-            _find_contexts(length), "anchor long, context long, key long, place long"), "contexts")
-        anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("a"), F.max("context").alias("b")) \
-            .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
-        repeated = materialize(found.join(anchors, "anchor"), "repeated", keep=True)
+            _find_contexts(length), "anchor long, context long, check long, key long, place long"), "contexts")
+        differ = F.min("context") != F.max("context"), F.min("check") != F.max("check")
+        # Written before the join, so that Spark can split the contexts of a very common anchor.
+        anchors = materialize(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (differ[0] | differ[1]).alias("mixed"))
+                              .where("n > 1").select("anchor", "mixed"), "anchors")
+        repeated = materialize(found.join(anchors.hint("merge"), "anchor"), "repeated", keep=True)
     # Contexts around one anchor that differ, each with one of its places.
-    different = repeated.where("mixed").groupBy("anchor", "context").agg(
+    different = repeated.where("mixed").groupBy("anchor", "context", "check").agg(
         (F.count(F.lit(1)) > 1).alias("copied"), F.min(F.struct("key", "place")).alias("one"))
-    different = materialize(different.select("anchor", "context", "copied", "one.key", "one.place"), "different")
+    different = materialize(different.select("anchor", "context", "check", "copied", "one.key", "one.place"), "different")
     # Around an anchor whose contexts are all copied, everything is known to repeat.
     open_anchors = materialize(different.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.every("copied").alias("known"))
-                               .where("not known").select("anchor", "n"), "open-anchors")
-    full = open_anchors.where(F.col("n") > crowded).select("anchor")
-
-    def bodies(wanted: DataFrame) -> DataFrame:
-        per_text = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "copied", "place")).alias("wanted"))
-        return keyed.join(per_text, "key").mapInPandas(
-            _cut_contexts(length), "anchor long, copied boolean, key long, place long, body binary")
-
-    no_crowds = full.isEmpty()
-    sorted_apart = different.join(open_anchors.where(F.col("n") <= crowded).select("anchor"), "anchor")
-    partial = bodies(sorted_apart).repartition("anchor").sortWithinPartitions("anchor") \
+                               .where("not known").select("anchor", (F.col("n") > crowded).alias("full")), "open-anchors")
+    wanted = different.join(open_anchors, "anchor").groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "full", "copied", "place")).alias("wanted"))
+    bodies = materialize(keyed.join(wanted, "key").mapInPandas(
+        _cut_contexts(length), "anchor long, full boolean, copied boolean, key long, place long, body binary"), "bodies")
+    partial = bodies.where("not full").drop("full").repartition("anchor").sortWithinPartitions("anchor") \
         .mapInPandas(_sort_around_anchors(length), "key long, start int, stop int")
-    if not no_crowds:
-        strings = materialize(bodies(different.join(full, "anchor")).mapInPandas(
-            _suffix_hashes(length), "string long, uses int, key long, start int"), "strings")
-        twice = strings.groupBy("string").agg(F.sum("uses").alias("n")).where("n > 1").select("string")
-        partial = partial.unionByName(strings.where("uses = 1").join(twice, "string").select(
+    if not open_anchors.where("full").isEmpty():
+        strings = materialize(bodies.where("full").mapInPandas(
+            _suffix_digests(length), "string long, check long, uses int, key long, start int"), "strings")
+        twice = materialize(strings.groupBy("string", "check").agg(F.sum("uses").alias("n")).where("n > 1").select("string", "check"), "twice")
+        partial = partial.unionByName(strings.where("uses = 1").join(twice, ["string", "check"]).select(
             "key", "start", (F.col("start") + length).alias("stop")))
     start = F.shiftright("place", 32).cast("int")
     stop = (start + F.shiftright("place", 16).bitwiseAND(F.lit(0xFFFF)).cast("int") + (length - 1)).cast("int")
-    copied = repeated.where("mixed").join(different.where("copied").select("anchor", "context"), ["anchor", "context"])
+    copied = repeated.where("mixed").join(different.where("copied").select("anchor", "context", "check"), ["anchor", "context", "check"])
     whole = repeated.where("not mixed").select("key", "place").unionByName(copied.select("key", "place")) \
         .select("key", start.alias("start"), stop.alias("stop"))
     return whole.unionByName(partial).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
