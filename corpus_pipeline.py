@@ -18,6 +18,15 @@ from ordermart.llm.suffix_dedup import remove_repeats
 from ordermart.session import materialize
 
 
+# Bytes of texts a Python worker takes at once. By default it may be 64 MB, several times over while they are converted.
+BATCH_BYTES = 8 << 20
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Keep the memory of Python workers low however long texts are; holds for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the current quality policy; null texts fail."""
     return keep_good(docs)
@@ -25,11 +34,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    _small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take long strings that occur more than once out of the texts, and count characters anew."""
+    _small_batches(spark)
     return remove_repeats(docs).withColumns({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
 
 
@@ -45,6 +56,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``part`` and ``part_row`` are the file of ``docs`` and the row in it that a
     text comes from. Sorted by them, the rows are in the order to train on.
     """
+    _small_batches(spark)
     place = [F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("part_row")]
     encoded = docs.select("doc_id", "lang", "source", *place, ByteBpe(spark, default_ranks()).encode_checked(F.col("text")).alias("found"))
     return encoded.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), "found.exact",
