@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import columns
 from ordermart.plans import audits, behaviour, conform, current_orders, entities, kpis, names, near_names, reporting, staging, teams, warehouse
-from ordermart.session import output_root, publish, published, run_folder, scratch_scope
+from ordermart.session import PARTS, PARTS_SCHEMA, output_root, publish, published, run_folder, scratch_scope
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.files import content_stamp
 from ordermart.sources.jdbc import land_database_tables
@@ -605,6 +605,11 @@ def customer_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_names.customer_near_duplicates(built_warehouse(spark, root).dim_customers)
 
 
+def suggest_order_customers(spark: SparkSession, root: str) -> DataFrame:
+    wh = built_warehouse(spark, root)
+    return near_names.suggest_order_customers(wh.fact_orders, wh.dim_customers)
+
+
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.customer_retention(built_warehouse(spark, root).fact_orders)
 
@@ -631,17 +636,35 @@ def golden_customers(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------- incremental orders
 
-def merge_order_load(spark: SparkSession, root: str, load: DataFrame, stored: str | None) -> str:
+def _order_parts(spark: SparkSession, stored: str | None) -> dict[int, str]:
+    """The folder of each part of the stored orders; a part holds a million order numbers."""
+    return dict(map(tuple, spark.read.schema(PARTS_SCHEMA).parquet(f"{stored}/{PARTS}").collect())) if stored else {}
+
+
+def _read_orders(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    found = list(folders)
+    return spark.read.schema(current_orders.ORDERS_SCHEMA).parquet(*found) if found else spark.createDataFrame([], current_orders.ORDERS_SCHEMA)
+
+
+def merge_order_load(spark: SparkSession, root: str, load: DataFrame, stored: str | None,
+                     part_orders: int = current_orders.PART_ORDERS) -> str:
     """Merge one load of named orders into the tables in folder ``stored`` and publish the result.
 
-    Orders and customer keys are written to a new folder and become current
-    together; its path is returned. A stop leaves the earlier version current.
+    The parts of orders that the load touches and all customer keys are written
+    to a new folder, with a list of where every part lies. They become current
+    together; the folder's path is returned. A stop leaves the earlier version
+    current. ``part_orders`` must stay the same from load to load.
     """
-    read = lambda name, schema: spark.read.schema(schema).parquet(f"{stored}/{name}") if stored else spark.createDataFrame([], schema)
-    folder = run_folder(spark, root)
+    folder, parts, part = run_folder(spark, root), _order_parts(spark, stored), current_orders.part_of("orderid", part_orders)
+    keys = spark.read.schema(current_orders.CUSTOMER_KEYS_SCHEMA).parquet(f"{stored}/customer_keys") if stored \
+        else spark.createDataFrame([], current_orders.CUSTOMER_KEYS_SCHEMA)
     with scratch_scope(spark):
-        _write(current_orders.merge_customer_keys(read("customer_keys", current_orders.CUSTOMER_KEYS_SCHEMA), load), f"{folder}/customer_keys")
-        _write(current_orders.merge_orders(read("orders_current", current_orders.ORDERS_SCHEMA), load), f"{folder}/orders_current")
+        _write(current_orders.merge_customer_keys(keys, load), f"{folder}/customer_keys")
+        touched = [n for (n,) in load.select(part).distinct().collect()]
+        merged = current_orders.merge_orders(_read_orders(spark, [parts[n] for n in touched if n in parts]), load)
+        merged.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(f"{folder}/orders_current")
+        parts |= {n: f"{folder}/orders_current/part={n}" for n in touched}
+        _write(spark.createDataFrame(list(parts.items()), PARTS_SCHEMA).coalesce(1), f"{folder}/{PARTS}")
     publish(spark, root, "orders_current", folder)
     return folder
 
@@ -655,5 +678,5 @@ def incremental_orders(spark: SparkSession, root: str) -> DataFrame:
         stored = merge_order_load(spark, root, orders.where(F.year("loaded_at") == year), stored)
     if stored is None:
         stored = merge_order_load(spark, root, orders, None)
-    return current_orders.current_orders(spark.read.schema(current_orders.ORDERS_SCHEMA).parquet(f"{stored}/orders_current"),
+    return current_orders.current_orders(_read_orders(spark, _order_parts(spark, stored).values()),
                                          spark.read.schema(current_orders.CUSTOMER_KEYS_SCHEMA).parquet(f"{stored}/customer_keys"))

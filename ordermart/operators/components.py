@@ -86,7 +86,8 @@ def connected_components(nodes: DataFrame, node_id: str, link_cols: Sequence[str
     links = []
     for attr in link_cols:
         members = nodes.where(F.col(attr).isNotNull()).select(F.col(node_id).alias("a"), F.col(attr).alias("_value"))
-        first = members.groupBy("_value").agg(F.min("a").alias("b"))
+        # Written before the join, so that Spark can split the members of a very common value.
+        first = materialize(members.groupBy("_value").agg(F.min("a").alias("b")), "first-members")
         links.append(members.join(first, "_value").select("a", "b"))
     labels = component_labels(reduce(lambda x, y: x.unionByName(y), links), "a", "b")
     return nodes.join(labels.withColumnRenamed("node", node_id), node_id, "left").withColumn(

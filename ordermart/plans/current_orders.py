@@ -4,11 +4,14 @@ Two tables are stored side by side: the standing row of every order, and the
 number of every customer name seen so far. A load is merged into both at once.
 Merging keeps the latest row and numbers only new names, so a load that is
 merged twice changes nothing.
+
+Orders are stored in parts by ranges of their numbers. A load rewrites the parts
+it has orders in; all others stay where earlier loads wrote them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import match_key
@@ -19,10 +22,17 @@ ORDERS_SCHEMA = (
     "orderid long, customerid string, company_norm string, employeeid long, orderdate timestamp_ntz, "
     "shippeddate timestamp_ntz, freight double, loaded_at timestamp_ntz, load_seq long"
 )
+# Order numbers per part: about 100 MB, which one task writes.
+PART_ORDERS = 1_000_000
 CUSTOMER_KEYS_SCHEMA = "company_norm string, customer_key long"
 _STORED = ["orderid", "customerid", "company_norm", "employeeid", "orderdate", "shippeddate", "freight", "loaded_at", "load_seq"]
 
 
+def part_of(orderid: str, size: int = PART_ORDERS) -> Column:
+    """The number of the part an order is stored in."""
+    return F.coalesce(F.expr(f"{orderid} div {size}"), F.lit(-1)).cast("long")
+
+
 def named_orders(db_orders: DataFrame, db_customers: DataFrame) -> DataFrame:
     """Database orders with the match key of their customer's name; '' without one."""
     names = reduce_to_last(db_customers, "customerid", "load_seq", ["companyname"]).select(

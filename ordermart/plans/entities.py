@@ -7,7 +7,7 @@ and follows those links transitively.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import month_bucket
@@ -20,8 +20,6 @@ from ordermart.plans.conform import SOURCE_EXCEL, SOURCE_RANK, SOURCE_SQL
 # Relative standard deviation asked of the distinct-customer sketch; the
 # estimate then stays well within 5% of the exact count.
 DISTINCT_RSD = 0.01
-# Rank accuracy of the quantile sketch: rank error at most rows / accuracy.
-QUANTILE_ACCURACY = 10_000
 
 
 def _nodes(db: DataFrame, wb: DataFrame, db_id: str, db_name: Column, wb_name: Column) -> DataFrame:
@@ -82,26 +80,20 @@ def approx_active_customers_by_month(fact: DataFrame) -> DataFrame:
 
 
 def approx_lead_time_quantiles(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Per customer country: orders, and median and 90th percentile of order-to-ship days."""
-    shipped = fact.where(
-        F.col("orderdate").isNotNull() & F.col("shippeddate").isNotNull() & F.col("customer_key").isNotNull()
-    ).select(
-        "customer_key",
-        F.datediff(F.to_date("shippeddate"), F.to_date("orderdate")).alias("lead_days"),
-    )
-    countries = dim_customers.select("customer_key", "country")
-    joined = lookup(shipped, countries, ["customer_key"], how="inner").where(F.col("country").isNotNull())
-    quantiles = F.percentile_approx("lead_days", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (
-        joined.groupBy("country")
-        .agg(F.count(F.lit(1)).alias("orders"), quantiles.alias("_q"))
-        .select(
-            "country",
-            "orders",
-            F.col("_q")[0].cast("double").alias("p50_days"),
-            F.col("_q")[1].cast("double").alias("p90_days"),
-        )
-    )
+    """Per customer country: orders, and median and 90th percentile of order-to-ship days.
+
+    Orders are counted per customer and number of days before they meet the
+    customers, and quantiles are read from the running counts of a country's
+    days, so they are exact; few different numbers of days occur.
+    """
+    days = fact.where("orderdate is not null and shippeddate is not null and customer_key is not null").groupBy(
+        "customer_key", F.datediff(F.to_date("shippeddate"), F.to_date("orderdate")).alias("days")).agg(F.count(F.lit(1)).alias("n"))
+    counts = lookup(days, dim_customers.select("customer_key", "country"), ["customer_key"], how="inner") \
+        .where("country is not null").groupBy("country", "days").agg(F.sum("n").alias("n"))
+    country = Window.partitionBy("country")
+    ranked = counts.select("country", "days", F.sum("n").over(country.orderBy("days")).alias("rank"), F.sum("n").over(country).alias("orders"))
+    reached = lambda tenths: F.min(F.when(10 * F.col("rank") >= tenths * F.col("orders"), F.col("days"))).cast("double")
+    return ranked.groupBy("country").agg(F.max("orders").alias("orders"), reached(5).alias("p50_days"), reached(9).alias("p90_days"))
 
 
 def golden_customers(candidates: DataFrame, clusters: DataFrame, fact: DataFrame, dim_customers: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "ordermart.output.root"
+# Table in a run's folder that lists where the parts of its output lie, some of them in folders of earlier runs.
+PARTS = "parts"
+PARTS_SCHEMA = "part long, folder string"
 
 
 def _warehouse_dir(spark: SparkSession) -> str:
@@ -105,6 +108,8 @@ def superseded_runs(spark: SparkSession, source_root: str, older_than: dt.timede
         return []
     used = [published(spark, source_root, p.getPath().getName().removesuffix(".current"))
             for p in fs.listStatus(runs.getParent()) if p.getPath().getName().endswith(".current") and not p.getPath().getName().startswith(".")]
+    for folder in [f for f in used if f and fs.exists(jvm.org.apache.hadoop.fs.Path(_join(f, PARTS)))]:
+        used += [r.folder for r in spark.read.schema(PARTS_SCHEMA).parquet(_join(folder, PARTS)).collect()]
     latest = time.time() - older_than.total_seconds()
     old = [s.getPath() for s in fs.listStatus(runs) if s.getModificationTime() / 1000 <= latest]
     return sorted(p.toString() for p in old if not any(p.getName() in folder.split("/") for folder in used))

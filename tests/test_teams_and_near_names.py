@@ -8,8 +8,10 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.plans.near_names import customer_near_duplicates
+from ordermart.plans.current_orders import ORDERS_SCHEMA
+from ordermart.plans.near_names import customer_near_duplicates, suggest_order_customers
 from ordermart.plans.teams import manager_rollup
+from ordermart.session import superseded_runs
 
 
 def _distance(a: str, b: str) -> int:
@@ -50,6 +52,45 @@ def test_near_names_equal_all_pairs(spark, data_dir):
     assert len(want) > 20 and sorted(map(tuple, got)) == sorted(want)
 
 
+def test_suggested_customers_equal_all_pairs(spark, data_dir):
+    known = [r[0] for r in jobs.dim_customers(spark, f"{data_dir}/sf0.001").select("company_norm").collect()] + ["", "abcdefg", "abcdefh", "éa漢字 gmbh"]
+    known = list(dict.fromkeys(known))
+    # Made-up misspellings; the last ones are near nothing or near several customers.
+    lost = {n[1:] for n in known[::3]} | {n[:5] + "x" + n[5:-1] for n in known[::4]} | {"éa漢 gmbh", "abcdefi", "nobody near this one", "ab"}
+    lost = sorted(lost - set(known) - {""})
+    rows = [(None, n) for i, n in enumerate(lost) for _ in range(i % 3 + 1)] + [(None, ""), (None, None), (1, known[0])]
+    fact = spark.createDataFrame(rows, "customer_key long, company_norm string")
+    dim = spark.createDataFrame(list(enumerate(known, 1)), "customer_key long, company_norm string")
+    want = []
+    for i, name in enumerate(lost):
+        near = sorted((d, k, n) for k, n in enumerate(known, 1)
+                      if n and 20 * abs(len(n) - len(name)) <= 3 * max(len(n), len(name))
+                      and 20 * (d := _distance(n, name)) <= 3 * max(len(n), len(name)))
+        best = near[0] if near else (None, None, None)
+        want.append((name, i % 3 + 1, len(near), best[1], best[2], best[0]))
+    assert sorted(map(tuple, suggest_order_customers(fact, dim).collect())) == want
+    assert {w[2] for w in want} >= {0, 1, 2}
+    assert suggest_order_customers(fact.limit(0), dim).count() == 0
+
+
+def test_a_load_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    spark.conf.set("ordermart.output.root", str(tmp_path))
+    try:
+        day = dt.datetime(2006, 1, 9)
+        load = lambda *rows: spark.createDataFrame([(i, "c", name, 1, day, None, freight, day + dt.timedelta(late), 1)
+                                                    for i, name, freight, late in rows], ORDERS_SCHEMA)
+        first = jobs.merge_order_load(spark, "made-up", load((1, "a", 1.0, 0), (12, "b", 2.0, 0), (None, "b", 3.0, 0)), None, 10)
+        second = jobs.merge_order_load(spark, "made-up", load((12, "a", 4.0, 1), (13, "c", 5.0, 1), (12, "b", 6.0, 0)), first, 10)
+        parts = {r.part: r.folder for r in spark.read.parquet(f"{second}/parts").collect()}
+        assert {n: f.startswith(second) for n, f in parts.items()} == {-1: False, 0: False, 1: True}
+        stored = spark.read.schema(ORDERS_SCHEMA).parquet(*parts.values())
+        assert {(r.orderid, r.freight) for r in stored.collect()} == {(1, 1.0), (12, 4.0), (13, 5.0), (None, 3.0)}
+        # The first run's folder still holds parts in use.
+        assert superseded_runs(spark, "made-up", dt.timedelta(0)) == []
+    finally:
+        spark.conf.unset("ordermart.output.root")
+
+
 def test_merging_loads_again_changes_nothing(spark, data_dir, tmp_path):
     spark.conf.set("ordermart.output.root", str(tmp_path))
     try:
