@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.plans.current_orders import ORDERS_SCHEMA
-from ordermart.plans.near_names import customer_near_duplicates, suggest_order_customers
+from ordermart.plans.near_names import _letters, customer_near_duplicates, suggest_order_customers
 from ordermart.plans.teams import manager_rollup
 from ordermart.session import superseded_runs
 
@@ -40,6 +41,14 @@ def test_teams_follow_long_lines_and_cycles(spark):
     assert manager_rollup(employees.limit(0), orders).count() == 0
 
 
+def test_letters_never_differ_by_more_than_the_edits():
+    rng = random.Random(5)
+    for _ in range(5_000):
+        a, b = ("".join(rng.choices("aabbcz éß商 7", k=rng.randrange(12))) for _ in range(2))
+        x, y = _letters(a), _letters(b)
+        assert max((x & ~y).bit_count(), (y & ~x).bit_count()) <= _distance(a, b), (a, b)
+
+
 def test_near_names_equal_all_pairs(spark, data_dir):
     some = [r[0] for r in jobs.dim_customers(spark, f"{data_dir}/sf0.001").select("company_norm").collect()]
     made_up = ["", "abcdef", "abcdeg", "abcdefg", "abcdefh", "bcdefg", "éa漢字 gmbh", "éa漢 gmbh", "a" * 60, "a" * 54, "a" * 52]
