@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.plans.current_orders import ORDERS_SCHEMA
-from ordermart.plans.near_names import _letters, customer_near_duplicates, suggest_order_customers
+from ordermart.plans.near_names import _filed, _keys, _letters, _meet, _sought, customer_near_duplicates, suggest_order_customers
 from ordermart.plans.teams import manager_rollup
 from ordermart.session import superseded_runs
 
@@ -109,3 +109,10 @@ def test_merging_loads_again_changes_nothing(spark, data_dir, tmp_path):
         assert first.where(F.col("customer_key").isNull()).isEmpty()
     finally:
         spark.conf.unset("ordermart.output.root")
+
+
+def test_keys_of_names_are_never_collected_for_a_broadcast(spark):
+    dim = spark.createDataFrame([(1, "abcdefgh"), (2, "abcdefgi")], "customer_key long, company_norm string")
+    met = _meet(_keys(dim, _filed, "customer_key", "x"), _keys(dim, _sought, "customer_key", "y"))
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
