@@ -24,11 +24,19 @@ from ordermart.functions.parsing import month_bucket, parse_workbook_datetime
 from ordermart.sources.tables import RAW_SCHEMAS
 
 
-def read_order_files(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of one raw order table, oldest file first."""
+# Bytes of Parquet files taken into one batch.
+BATCH_BYTES = 1 << 30
+
+
+def read_order_files(spark: SparkSession, path: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream over the Parquet files of one raw order table, oldest file first.
+
+    Every batch reads and writes the whole running result, so batches follow the
+    size of what has arrived, not the number of files.
+    """
     return (
         spark.readStream.schema(StructType.fromDDL(RAW_SCHEMAS[table]))
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
         .parquet(path)
     )

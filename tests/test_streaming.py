@@ -69,3 +69,14 @@ def test_daily_counts(spark, tmp_path):
     streams.publish_running_table(streams.daily_orders(db), table, ckpt).awaitTermination()
     got = {r.date: (r.orders, r.delivered) for r in spark.read.parquet(table).collect()}
     assert got == {dt.date(2006, 1, 5): (2, 1)}
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    incoming, table, ckpt = str(tmp_path / "in"), str(tmp_path / "by_day"), str(tmp_path / "ckpt")
+    for i in range(4):
+        _drop(spark, incoming, f"batch_{i:04d}", [_db_order(i, D(2006, 1, 5), None, D(2006, 1, 6))])
+    db = streams.read_order_files(spark, f"{incoming}/*", "db_orders")
+    query = streams.publish_running_table(streams.daily_orders(db), table, ckpt)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [4]
+    assert [tuple(r) for r in spark.read.parquet(table).collect()] == [(dt.date(2006, 1, 5), 4, 0)]
