@@ -28,6 +28,8 @@ NULL_TOKENS = [
 ]
 INTEGER_TEXT = r"^[+-]?\d+$"
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# Rows per written file: a reader takes each file whole, as fields may hold line breaks.
+ROWS_PER_FILE = 250_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The CSV parser reports an unquoted empty field as this marker, which then
 # reads as null, while a quoted empty field stays ''.
@@ -124,12 +126,14 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     Null is an empty field and '' a quoted empty field; values are written
     untrimmed and quoted where a comma, quote, line break or edge space needs it.
-    ``single_file`` is for small summaries meant to be opened by hand.
+    A file holds at most ``ROWS_PER_FILE`` rows, unless ``single_file`` asks for one
+    file, which is for small summaries meant to be opened by hand.
     """
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .options(**_COMMON)
+        .option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("quoteAll", "false")

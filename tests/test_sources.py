@@ -150,3 +150,11 @@ def test_column_operators(spark):
     left = spark.createDataFrame([(1, "x")], "k int, City string")
     right = spark.createDataFrame([(2, "y")], "k int, city_excel string")
     assert union_sources(left, right).columns == ["k", "City", "city_excel"]
+
+
+def test_csv_is_written_in_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_source, "ROWS_PER_FILE", 2)
+    rows = [(str(i), "two\nlines") for i in range(5)]
+    csv_source.sink_csv(spark.createDataFrame(rows, "a string, b string").coalesce(1), str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert sorted(map(tuple, csv_source.scan_csv_strings(spark, str(tmp_path / "csv")).collect())) == rows
