@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import columns
 from ordermart.plans import audits, behaviour, conform, current_orders, entities, kpis, names, near_names, reporting, staging, teams, warehouse
-from ordermart.session import PARTS, PARTS_SCHEMA, output_root, publish, published, run_folder, scratch_scope
+from ordermart.session import PARTS, PARTS_SCHEMA, materialize, output_root, publish, published, run_folder, scratch_scope
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.files import content_stamp
 from ordermart.sources.jdbc import land_database_tables
@@ -672,11 +672,13 @@ def merge_order_load(spark: SparkSession, root: str, load: DataFrame, stored: st
 def incremental_orders(spark: SparkSession, root: str) -> DataFrame:
     """Merge the database orders into the stored current orders, one load per year of arrival, oldest first."""
     raw = RawTables(spark, root)
-    orders = current_orders.named_orders(raw.db_orders, raw.db_customers)
     stored = published(spark, root, "orders_current")
-    for (year,) in sorted(raw.db_orders.select(F.year("loaded_at")).distinct().collect()):
-        stored = merge_order_load(spark, root, orders.where(F.year("loaded_at") == year), stored)
-    if stored is None:
-        stored = merge_order_load(spark, root, orders, None)
+    with scratch_scope(spark):
+        # Written once: each load is read several times, and naming orders sends the customers to all tasks.
+        orders = materialize(current_orders.named_orders(raw.db_orders, raw.db_customers), "named-orders")
+        for (year,) in sorted(orders.select(F.year("loaded_at")).distinct().collect()):
+            stored = merge_order_load(spark, root, orders.where(F.year("loaded_at") == year), stored)
+        if stored is None:
+            stored = merge_order_load(spark, root, orders, None)
     return current_orders.current_orders(_read_orders(spark, _order_parts(spark, stored).values()),
                                          spark.read.schema(current_orders.CUSTOMER_KEYS_SCHEMA).parquet(f"{stored}/customer_keys"))

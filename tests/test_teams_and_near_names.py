@@ -116,3 +116,19 @@ def test_keys_of_names_are_never_collected_for_a_broadcast(spark):
     met = _meet(_keys(dim, _filed, "customer_key", "x"), _keys(dim, _sought, "customer_key", "y"))
     plan = met._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_loads_read_orders_that_are_named_already(spark, data_dir, tmp_path, monkeypatch):
+    plans, merge = [], jobs.merge_order_load
+
+    def noted(spark, root, load, stored):
+        plans.append(load._jdf.queryExecution().optimizedPlan().toString())
+        return merge(spark, root, load, stored)
+
+    monkeypatch.setattr(jobs, "merge_order_load", noted)
+    spark.conf.set("ordermart.output.root", str(tmp_path))
+    try:
+        jobs.incremental_orders(spark, f"{data_dir}/sf0.001")
+    finally:
+        spark.conf.unset("ordermart.output.root")
+    assert plans and not any("Join" in plan for plan in plans)
