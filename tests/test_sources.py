@@ -15,7 +15,7 @@ from ordermart.operators.columns import clean_headers, header_report, resolve_co
 from ordermart.sources import csv as csv_source
 from ordermart.sources.jdbc import land_database_tables
 from ordermart.sources.optional import find_source, read_optional_csv
-from ordermart.sources.workbooks import land_workbooks, sheet_rows
+from ordermart.sources.workbooks import decode_workbooks, land_workbooks, sheet_rows
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -152,6 +152,13 @@ def test_column_operators(spark):
     assert union_sources(left, right).columns == ["k", "City", "city_excel"]
 
 
+def test_each_workbook_is_a_task_of_its_own(spark, tmp_path):
+    for office in range(5):
+        _xlsx(str(tmp_path / f"office_{office}" / "Customers.xlsx"), CUSTOMERS_SHEET, CUSTOMERS_STRINGS)
+    plan = decode_workbooks(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition 5, true" in plan
+
+
 def test_csv_is_written_in_files_of_bounded_length(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_source, "ROWS_PER_FILE", 2)
     rows = [(str(i), "two\nlines") for i in range(5)]
