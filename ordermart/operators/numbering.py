@@ -18,7 +18,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.session import materialize
@@ -64,10 +64,26 @@ def number_rows(
     )
 
 
+def even_cuts(df: DataFrame, column: str, count: int) -> list[float]:
+    """Values that cut ``column`` into ``count`` ranges of about equally many rows of ``df``.
+
+    A value held by more rows than a few such ranges is listed repeatedly.
+    """
+    return df.approxQuantile(column, [i / count for i in range(1, count)], 1 / (2 * count))
+
+
+def _slices(cuts: Sequence[float], column: str, out: str) -> Bucketizer:
+    return Bucketizer(splits=[-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf], inputCol=column, outputCol=out)
+
+
 def even_slices(df: DataFrame, column: str, count: int, out: str) -> Bucketizer:
     """Cuts the values of ``column`` into at most ``count`` ranges that hold about equally many rows of ``df``."""
-    cuts = df.approxQuantile(column, [i / count for i in range(1, count)], 1 / (2 * count))
-    return Bucketizer(splits=[-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf], inputCol=column, outputCol=out)
+    return _slices(even_cuts(df, column, count), column, out)
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Slices of landing positions that are numbered side by side."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def number_by_position(
@@ -78,6 +94,7 @@ def number_by_position(
     key: str,
     buckets: int | None = None,
     positions: DataFrame | None = None,
+    cuts: Sequence[float] | None = None,
 ) -> DataFrame:
     """Number rows ordered by (``rank_col``, ``seq_col``), each row taking ``weight_col`` keys.
 
@@ -91,15 +108,16 @@ def number_by_position(
 
     ``positions``, when given, holds (rank, seq) once per unit of weight - for
     example the landing positions of the raw rows - so slice bounds and
-    offsets come from a narrow scan instead of recomputing ``df``.
+    offsets come from a narrow scan instead of recomputing ``df``. ``cuts``, when
+    given, are the ``even_cuts`` of these positions.
     """
-    spark = df.sparkSession
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     if positions is None:
         positions = df.select(rank_col, seq_col, weight_col)
     else:
         positions = positions.select(rank_col, seq_col, F.lit(1).cast("long").alias(weight_col))
-    slices = even_slices(positions, seq_col, n, "_slot")
+    if cuts is None:
+        cuts = even_cuts(positions, seq_col, buckets or slice_count(df.sparkSession))
+    slices = _slices(cuts, seq_col, "_slot")
     slotted, slotted_positions = slices.transform(df), slices.transform(positions)
     # Weight per (rank, slot): at most ranks * n rows; a global running sum over them is safe.
     offsets = (

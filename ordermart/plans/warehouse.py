@@ -14,6 +14,8 @@ per-partition counts ever reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from ordermart.functions.parsing import (
 from ordermart.functions.text import concat_filled, match_key
 from ordermart.operators.dedup import keep_first
 from ordermart.operators.lookup import lookup, reduce_to_last
-from ordermart.operators.numbering import number_by_position, number_rows
+from ordermart.operators.numbering import even_cuts, number_by_position, number_rows, slice_count
 from ordermart.session import materialize
 from ordermart.plans.conform import (
     SOURCE_EXCEL,
@@ -145,76 +147,52 @@ def order_party_names(db_orders: DataFrame, db_customers: DataFrame, db_employee
                         F.coalesce("employee_norm", F.lit("")).alias("employee_norm"))
 
 
-def order_rows(db_orders: DataFrame, wb_orders: DataFrame) -> DataFrame:
-    """Distinct landed order rows of both sources, with the number of copies of each.
+def order_rows(db_orders: DataFrame, wb_orders: DataFrame, crowded: Sequence[int] = ()) -> DataFrame:
+    """Landed order rows of both sources in one shape, with the number of copies each stands for.
 
-    A row landed twice repeats whole, so (source, load_seq) identifies a
-    distinct row. Copies are collapsed by a hash aggregate with a map-side
-    partial step, so even a group of copies holding a large share of all rows
-    never reaches one task whole; ``copies`` restores them at the end.
+    Each source is brought into shape by itself, so that database rows never
+    pass the parsers of workbook cells. A row landed twice repeats whole, so rows
+    with equal (source, load_seq) are copies. Those at the positions ``crowded``
+    become one row, by an aggregate that first counts inside each task, so that
+    even copies that make up a large share of all rows never reach one task
+    whole. All others stay rows of their own, which saves grouping every order.
     """
-    db = (
-        db_orders.select(
-            F.col("orderid").cast("string").alias("orderid"), "customerid",
-            F.col("employeeid").cast("string").alias("employeeid"),
-            F.col("orderdate").cast("timestamp_ntz").alias("orderdate"),
-            F.col("shippeddate").cast("timestamp_ntz").alias("shippeddate"),
-            "freight", "load_seq",
-        )
-        .groupBy("orderid", "customerid", "employeeid", "orderdate", "shippeddate", "freight", "load_seq")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .select(
-            "orderid", F.lit(SOURCE_SQL).alias("source"),
-            F.lit(SOURCE_RANK[SOURCE_SQL]).cast("int").alias("source_rank"), "load_seq", "copies",
-            "customerid", "employeeid", "orderdate", "shippeddate", "freight",
-            *[F.lit(None).cast("string").alias(c) for c in _WB_ORDER_TEXT],
-        )
+    db = db_orders.select(
+        F.col("orderid").cast("string").alias("orderid"), F.lit(SOURCE_SQL).alias("source"),
+        F.lit(SOURCE_RANK[SOURCE_SQL]).cast("int").alias("source_rank"), "load_seq",
+        F.col("orderdate").cast("timestamp_ntz").alias("orderdate"), F.col("shippeddate").cast("timestamp_ntz").alias("shippeddate"),
+        clean_amount("freight").alias("freight"), _id_probe("customerid").alias("_customer"), _id_probe("employeeid").alias("_employee"),
     )
-    wb = (
-        wb_orders.select(F.col("order_id").alias("orderid"), *_WB_ORDER_TEXT, "load_seq")
-        .groupBy("orderid", *_WB_ORDER_TEXT, "load_seq")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .select(
-            "orderid", F.lit(SOURCE_EXCEL).alias("source"),
-            F.lit(SOURCE_RANK[SOURCE_EXCEL]).cast("int").alias("source_rank"), "load_seq", "copies",
-            F.lit(None).cast("string").alias("customerid"), F.lit(None).cast("string").alias("employeeid"),
-            F.lit(None).cast("timestamp_ntz").alias("orderdate"),
-            F.lit(None).cast("timestamp_ntz").alias("shippeddate"),
-            F.lit(None).cast("double").alias("freight"),
-            *_WB_ORDER_TEXT,
-        )
+    wb = wb_orders.select(
+        F.col("order_id").alias("orderid"), F.lit(SOURCE_EXCEL).alias("source"),
+        F.lit(SOURCE_RANK[SOURCE_EXCEL]).cast("int").alias("source_rank"), "load_seq",
+        parse_workbook_datetime("order_date").alias("orderdate"), parse_workbook_datetime("shipped_date").alias("shippeddate"),
+        parse_amount_text("shipping_fee").alias("freight"), _name_probe("customer").alias("_customer"), _name_probe("employee").alias("_employee"),
     )
-    return db.unionByName(wb)
-
-
-# Workbook order cells the fact reads.
-_WB_ORDER_TEXT = ["customer", "employee", "order_date", "shipped_date", "shipping_fee"]
+    rows, one = db.unionByName(wb), F.lit(1).cast("long")
+    if not crowded:
+        return rows.withColumn("copies", one)
+    is_crowded = F.col("load_seq").isin(list(crowded))
+    return rows.where(~is_crowded).withColumn("copies", one).unionByName(
+        rows.where(is_crowded).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")))
 
 
 def _is_sql() -> Column:
     return F.col("source") == SOURCE_SQL
 
 
-def _party_probe(id_col: str, name_col: str) -> Column:
-    """What an order is looked up by in ``party_keys``: an ID or a name.
+def _id_probe(id_col: str) -> Column:
+    """What a database order is looked up by in ``party_keys``.
 
     Orders without an ID get a probe of their own each, which matches nothing
     and spreads them over all tasks.
     """
-    by_id = F.coalesce(F.concat(F.lit("i"), id_col), F.concat(F.lit("?"), F.col("load_seq").cast("string")))
-    return F.when(_is_sql(), by_id).otherwise(F.concat(F.lit("n"), match_key(name_col)))
-
-
-def conform_order_rows(rows: DataFrame) -> DataFrame:
-    """Dates and freight of both sources in one shape, and by what each order's parties are looked up."""
-    return rows.select(
-        "orderid", "source", "source_rank", "load_seq", "copies", "_first_key",
-        F.when(_is_sql(), F.col("orderdate")).otherwise(parse_workbook_datetime("order_date")).alias("orderdate"),
-        F.when(_is_sql(), F.col("shippeddate")).otherwise(parse_workbook_datetime("shipped_date")).alias("shippeddate"),
-        F.when(_is_sql(), clean_amount("freight")).otherwise(parse_amount_text("shipping_fee")).alias("freight"),
-        _party_probe("customerid", "customer").alias("_customer"),
-        _party_probe("employeeid", "employee").alias("_employee"),
-    )
+    return F.coalesce(F.concat(F.lit("i"), F.col(id_col).cast("string")), F.concat(F.lit("?"), F.col("load_seq").cast("string")))
+
+
+def _name_probe(name_col: str) -> Column:
+    """What a workbook order is looked up by in ``party_keys``."""
+    return F.concat(F.lit("n"), match_key(name_col))
 
 
 def party_keys(listed: DataFrame, dim: DataFrame, dim_norm: str, dim_key: str, dim_id: str,
@@ -298,26 +276,31 @@ def resolve_orders(db_orders: DataFrame, wb_orders: DataFrame, db_customers: Dat
     """Every landed order row with customer, employee and day keys and how each was found.
 
     fact_key numbers the rows 1..N: database rows in input order, then
-    workbook rows in input order. Distinct rows are numbered once, taking as
-    many keys as they have copies; rows landed once (nearly all) go straight
-    through, rows with copies are expanded on a separate, rebalanced path.
+    workbook rows in input order. Where copies of one row fill whole slices of
+    the input order, they are numbered as one row that takes as many keys, and
+    expanded on a separate, rebalanced path.
     """
     first_day, last_day = calendar_bounds(dim_temps_df)
     positions = db_orders.select(F.lit(SOURCE_RANK[SOURCE_SQL]).alias("source_rank"), "load_seq").unionByName(
         wb_orders.select(F.lit(SOURCE_RANK[SOURCE_EXCEL]).alias("source_rank"), "load_seq"))
-    numbered = number_by_position(order_rows(db_orders, wb_orders), "source_rank", "load_seq", "copies",
-                                  "_first_key", positions=positions)
-    # Written once: both the single-copy and the repeated path read it.
-    rows = materialize(numbered, "fact-rows")
+    cuts = even_cuts(positions, "load_seq", slice_count(db_orders.sparkSession))
+    crowded = [int(cut) for cut, times in Counter(cuts).items() if times > 1]
+    rows = number_by_position(order_rows(db_orders, wb_orders, crowded), "source_rank", "load_seq", "copies",
+                              "_first_key", positions=positions, cuts=cuts)
+    if crowded:
+        # Written once: both the single-copy and the repeated path read it.
+        rows = materialize(rows, "fact-rows")
     customers, employees = _party_name_tables(db_customers, db_employees)
     customer_keys = party_keys(customers, dim_customers_df, "company_norm", "customer_key", "customerid", id_fallback)
     employee_keys = party_keys(employees, dim_employees_df, "emp_norm", "employee_key", "employeeid", id_fallback)
-    resolved = _resolve_party(conform_order_rows(rows), customer_keys, "_customer", "company_norm", "customer_key", "customer_via")
+    resolved = _resolve_party(rows, customer_keys, "_customer", "company_norm", "customer_key", "customer_via")
     resolved = _resolve_party(resolved, employee_keys, "_employee", "employee_norm", "employee_key", "employee_via").withColumns({
         "orderdate_key": _day_key("orderdate", first_day, last_day),
         "shippeddate_key": _day_key("shippeddate", first_day, last_day),
         "delivered": F.col("shippeddate").isNotNull().cast("int"),
     })
+    if not crowded:
+        return resolved.withColumnRenamed("_first_key", "fact_key").drop("copies")
     # Each path reads only its own rows: the copies filter reaches the scan.
     single = resolved.where(F.col("copies") == 1).withColumn("fact_key", F.col("_first_key"))
     repeated = _expand_copies(resolved.where(F.col("copies") > 1))

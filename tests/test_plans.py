@@ -70,3 +70,11 @@ def test_numbering_windows_see_only_aggregated_rows(spark, data_dir):
     below = _single_partition_inputs(plan)
     assert below and all("Aggregate" in line for line in below)
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_orders_are_shuffled_once_to_be_numbered(spark, data_dir):
+    raw = RawTables(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(warehouse.order_rows(raw.db_orders, raw.wb_orders))
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    # Copies that fill whole slices are the only rows that are grouped.
+    assert "Aggregate" in _plan(warehouse.order_rows(raw.db_orders, raw.wb_orders, [5]))

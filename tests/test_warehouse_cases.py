@@ -226,3 +226,11 @@ def test_build_leaves_no_scratch_tables(build, spark):
            "db_customers": [cust(0, "AAAAA", "Acme")]})
     after = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     assert not {p for p in after - before if p.startswith(("numbering-", "fact-rows-", "lookup-"))}
+
+
+def test_few_copies_among_many_orders_get_keys_of_their_own(build):
+    rows = [order(i, i) for i in range(400) for _ in range(1 + (i % 50 == 0))]
+    wh, _ = build({"db_orders": rows[::-1]})
+    fact = sorted(wh.fact_orders.collect(), key=lambda r: r.fact_key)
+    assert [r.fact_key for r in fact] == list(range(1, len(rows) + 1))
+    assert [r.orderid for r in fact] == [str(r["orderid"]) for r in rows]
