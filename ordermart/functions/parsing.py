@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.text import WHITESPACE_CLASS
 
 # Accepted workbook date shapes: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss and M/d/yyyy.
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:[0-5]\d)?\z"
 US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 # A plain decimal number: optional sign, digits with at most one point, and
@@ -22,33 +21,14 @@ US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
-
-
-def _ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)"))
-
-
 def parse_workbook_datetime(c: Column | str) -> Column:
     """Parse a workbook date cell to timestamp_ntz; other text gives null.
 
     Impossible calendar values such as 2006-02-30 or 25:00:00 give null too.
     """
     c = F.col(c) if isinstance(c, str) else c
-    zero = F.lit(0)
-    iso_dt = _ts(
-        _part(c, ISO_DATETIME, 1), _part(c, ISO_DATETIME, 2), _part(c, ISO_DATETIME, 3),
-        _part(c, ISO_DATETIME, 4), _part(c, ISO_DATETIME, 5), _part(c, ISO_DATETIME, 6),
-    )
-    iso_d = _ts(_part(c, ISO_DATE, 1), _part(c, ISO_DATE, 2), _part(c, ISO_DATE, 3), zero, zero, zero)
-    us_d = _ts(_part(c, US_DATE, 3), _part(c, US_DATE, 1), _part(c, US_DATE, 2), zero, zero, zero)
-    return (
-        F.when(c.rlike(ISO_DATETIME), iso_dt)
-        .when(c.rlike(ISO_DATE), iso_d)
-        .when(c.rlike(US_DATE), us_d)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    iso = F.when(c.rlike(ISO_DATETIME), c).when(c.rlike(US_DATE), F.regexp_replace(c, US_DATE, "$3-$1-$2"))
+    return iso.try_cast("timestamp_ntz")
 
 
 def workbook_date_fails(c: Column | str) -> Column:
