@@ -21,7 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import materialize
+from ordermart.session import materialize, shuffle_partitions
 
 # monotonically_increasing_id puts the partition index above bit 33 and the
 # row position inside the partition below it.
@@ -83,7 +83,7 @@ def even_slices(df: DataFrame, column: str, count: int, out: str) -> Bucketizer:
 
 def slice_count(spark: SparkSession) -> int:
     """Slices of landing positions that are numbered side by side."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(spark)
 
 
 def number_by_position(

@@ -24,6 +24,10 @@ OUTPUT_ROOT_CONF = "ordermart.output.root"
 # Table in a run's folder that lists where the parts of its output lie, some of them in folders of earlier runs.
 PARTS = "parts"
 PARTS_SCHEMA = "part long, folder string"
+# Spark's setting for the number of partitions that a shuffle starts with; small ones are merged again.
+FIRST_PARTITIONS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Stored input per shuffle partition; sorting one then takes a task some hundred MB of memory.
+BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
 def _warehouse_dir(spark: SparkSession) -> str:
@@ -47,6 +51,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(spark.conf.get(FIRST_PARTITIONS_CONF, None) or 0))
+
+
+def spread_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Let the session's shuffles start with enough partitions for ``input_bytes`` of stored tables.
+
+    With a fixed number, each task sorts a share that grows with the tables,
+    until it no longer fits in memory and is written to disk. A larger number
+    that is already set stays.
+    """
+    needed = -(-input_bytes // BYTES_PER_PARTITION)
+    if needed > shuffle_partitions(spark):
+        spark.conf.set(FIRST_PARTITIONS_CONF, str(needed))
+
+
 def output_root(spark: SparkSession, source_root: str) -> str:
     """The folder for everything jobs over ``source_root`` write.
 

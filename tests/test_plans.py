@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from ordermart import jobs
+from ordermart import jobs, session
+from ordermart.operators.numbering import slice_count
 from ordermart.plans import conform, warehouse
 from ordermart.sources.tables import RawTables
 
@@ -78,3 +79,15 @@ def test_orders_are_shuffled_once_to_be_numbered(spark, data_dir):
     assert "Exchange" not in plan and "Aggregate" not in plan
     # Copies that fill whole slices are the only rows that are grouped.
     assert "Aggregate" in _plan(warehouse.order_rows(raw.db_orders, raw.wb_orders, [5]))
+
+
+def test_shuffles_start_with_partitions_for_the_size_of_the_tables(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 2_000)
+    try:
+        jobs.write_warehouse(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "out"))
+        parts = session.shuffle_partitions(spark)
+        assert parts > int(spark.conf.get("spark.sql.shuffle.partitions")) and slice_count(spark) == 4 * parts
+        session.spread_shuffles(spark, 1)
+        assert session.shuffle_partitions(spark) == parts
+    finally:
+        spark.conf.unset(session.FIRST_PARTITIONS_CONF)
