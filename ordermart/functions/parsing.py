@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermart.functions.text import WHITESPACE_CLASS
+from ordermart.functions.text import trim_whitespace
 
 # Accepted workbook date shapes: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss and M/d/yyyy.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:[0-5]\d)?\z"
@@ -37,20 +37,16 @@ def workbook_date_fails(c: Column | str) -> Column:
     return c.isNotNull() & parse_workbook_datetime(c).isNull()
 
 
-def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
-
-
 def is_number_text(c: Column | str) -> Column:
     """True when the cell, edge whitespace trimmed, is a plain decimal number."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(_trimmed(c).rlike(NUMBER_TEXT), F.lit(False))
+    return F.coalesce(trim_whitespace(c).rlike(NUMBER_TEXT), F.lit(False))
 
 
 def parse_amount_text(c: Column | str) -> Column:
     """Amount from a text cell; junk such as NaN, 1,5, 5d or $20, or null, gives 0."""
     c = F.col(c) if isinstance(c, str) else c
-    value = F.when(is_number_text(c), _trimmed(c).try_cast("double"))
+    value = F.when(is_number_text(c), trim_whitespace(c).try_cast("double"))
     return F.coalesce(value, F.lit(0.0))
 
 

@@ -128,8 +128,9 @@ def _single_spaced(s: Column) -> Column:
     return F.trim(F.regexp_replace(s, " {2,}", " "))
 
 
-def _trim_ws(c: Column) -> Column:
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+def trim_whitespace(c: Column) -> Column:
+    """The text without whitespace at its ends."""
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def match_key(c: Column | str) -> Column:
@@ -149,7 +150,7 @@ def staging_key(c: Column | str) -> Column:
 def light_key(c: Column | str) -> Column:
     """Light key of a name: only folded, lower-cased and trimmed; null gives ''."""
     c = F.col(c) if isinstance(c, str) else c
-    return _trim_ws(F.lower(fold_latin(F.coalesce(c, F.lit("")))))
+    return trim_whitespace(F.lower(fold_latin(F.coalesce(c, F.lit("")))))
 
 
 def concat_strict(a: Column | str, sep: str, b: Column | str) -> Column:

@@ -90,6 +90,7 @@ def consolidate_orders(db_orders: DataFrame, staged_orders: DataFrame) -> DataFr
         "delivered": F.col("shippeddate").isNotNull().cast("int"),
         "source": F.lit(SOURCE_SQL),
         "customer_norm": light_key("customerid"),
-        "employee_norm": light_key(F.col("employeeid").cast("string")),
+        # A number's text is its own key.
+        "employee_norm": F.coalesce(F.col("employeeid").cast("string"), F.lit("")),
     })
     return union_sources(db, staged_orders.withColumn("source", F.lit(SOURCE_EXCEL)))

@@ -6,7 +6,7 @@ import os
 
 from ordermart import jobs, session
 from ordermart.operators.numbering import slice_count
-from ordermart.plans import conform, warehouse
+from ordermart.plans import conform, staging, warehouse
 from ordermart.sources.tables import RawTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -91,3 +91,9 @@ def test_shuffles_start_with_partitions_for_the_size_of_the_tables(spark, data_d
         assert session.shuffle_partitions(spark) == parts
     finally:
         spark.conf.unset(session.FIRST_PARTITIONS_CONF)
+
+
+def test_employee_numbers_pass_no_name_folding(spark, data_dir):
+    raw = RawTables(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(staging.consolidate_orders(raw.db_orders, staging.stage_orders(raw.wb_orders)))
+    assert "translate(coalesce(customerid" in plan and "translate(coalesce(cast(employeeid" not in plan
