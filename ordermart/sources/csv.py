@@ -61,14 +61,16 @@ def scan_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) ->
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
-    """Reload a CSV written by ``sink_csv`` with its declared schema."""
+    """Reload a CSV written by ``sink_csv`` with its declared schema.
+
+    Date-times are read without a pattern: Spark's parser of standard date-times
+    takes the written form too and is much faster than one made from a pattern.
+    """
     return (
         _reader(spark, multi_line)
         .schema(schema)
         .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
         .csv(path)

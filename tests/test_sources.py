@@ -9,7 +9,9 @@ import os
 import uuid
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermart.operators.columns import clean_headers, header_report, resolve_columns, select_existing, union_sources
 from ordermart.sources import csv as csv_source
@@ -92,6 +94,20 @@ def test_csv_round_trip_keeps_spaces_empty_text_and_nulls(spark, tmp_path):
     assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
 
 
+def test_typed_csv_reads_standard_date_times_and_stops_at_others(spark, tmp_path):
+    schema = StructType().add("at", "timestamp_ntz").add("seen", "timestamp")
+    rows = spark.sql("select timestamp_ntz'0987-01-02 03:04:05' at, timestamp'2024-02-29 23:59:59' seen union all select null, null")
+    csv_source.sink_csv(rows, str(tmp_path / "written"))
+    got = csv_source.scan_csv_typed(spark, str(tmp_path / "written"), schema)
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect()))
+    (tmp_path / "other.csv").write_text("at,seen\n2024-05-01T10:00:00.25,2024-05-01 10:00:00.5\n")
+    got = csv_source.scan_csv_typed(spark, str(tmp_path / "other.csv"), schema).first()
+    assert (got["at"].microsecond, got["seen"].microsecond) == (250_000, 500_000)
+    (tmp_path / "bad.csv").write_text("at,seen\n2024-13-01 10:00:00,\n")
+    with pytest.raises(Exception, match="2024-13-01"):
+        csv_source.scan_csv_typed(spark, str(tmp_path / "bad.csv"), schema).collect()
+
+
 def test_inferred_csv_turns_tokens_into_nulls_and_picks_types(spark, tmp_path):
     rows = [("1", "0012", "1.5", "NA", "x"), ("2", "0013", "n/a", "#N/A", "NaN"), ("3", None, "2", None, "y")]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
