@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import columns
 from ordermart.plans import audits, behaviour, conform, current_orders, entities, kpis, names, near_names, reporting, staging, teams, warehouse
-from ordermart.session import PARTS, PARTS_SCHEMA, materialize, output_root, publish, published, run_folder, scratch_scope, spread_shuffles
+from ordermart.session import (PARTS, PARTS_SCHEMA, hash_small_partitions, materialize, output_root, publish, published, run_folder,
+                               scratch_scope, spread_shuffles)
 from ordermart.sources.csv import scan_csv_strings, scan_csv_typed, sink_csv
 from ordermart.sources.files import content_stamp
 from ordermart.sources.jdbc import land_database_tables
@@ -96,6 +97,7 @@ def write_warehouse(spark: SparkSession, source_root: str, out_root: str,
     raw = RawTables(spark, source_root)
     wh = Warehouse(spark, out_root)
     spread_shuffles(spark, sum(table[1][0] for table in _raw_state(spark, source_root) if table))
+    hash_small_partitions(spark)
     # Intermediate tables live only until the four published tables exist.
     with scratch_scope(spark):
         dim_c = wh.write("dim_customers", warehouse.dim_customers(raw.db_customers, raw.wb_customers))

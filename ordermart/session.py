@@ -28,6 +28,9 @@ PARTS_SCHEMA = "part long, folder string"
 FIRST_PARTITIONS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Stored input per shuffle partition; sorting one then takes a task some hundred MB of memory.
 BYTES_PER_PARTITION = 16 * 1024 * 1024
+# Spark's setting for the largest shuffled partition that a join may hold as a hash table, and the size used when it is unset.
+HASHED_PARTITION_CONF = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+HASHED_PARTITION = "64m"
 
 
 def _warehouse_dir(spark: SparkSession) -> str:
@@ -68,6 +71,16 @@ def spread_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(FIRST_PARTITIONS_CONF, str(needed))
 
 
+def hash_small_partitions(spark: SparkSession) -> None:
+    """Let the session's shuffled joins hash the smaller table's partitions where all are small.
+
+    By default such a join sorts both tables, so looking up a short dimension
+    sorts every order. A size that is already set stays.
+    """
+    if spark.conf.get(HASHED_PARTITION_CONF, None) is None:
+        spark.conf.set(HASHED_PARTITION_CONF, HASHED_PARTITION)
+
+
 def output_root(spark: SparkSession, source_root: str) -> str:
     """The folder for everything jobs over ``source_root`` write.
 

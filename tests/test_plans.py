@@ -6,7 +6,7 @@ import os
 
 from ordermart import jobs, session
 from ordermart.operators.numbering import slice_count
-from ordermart.plans import conform, staging, warehouse
+from ordermart.plans import conform, reporting, staging, warehouse
 from ordermart.sources.tables import RawTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -93,6 +93,21 @@ def test_shuffles_start_with_partitions_for_the_size_of_the_tables(spark, data_d
         spark.conf.unset(session.FIRST_PARTITIONS_CONF)
 
 
+def test_labelling_orders_does_not_sort_them(spark, data_dir, tmp_path):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        wh = jobs.write_warehouse(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "out"))
+        view = reporting.star_view(wh.fact_orders, wh.dim_customers, wh.dim_employees, wh.dim_temps)
+        assert len(view.collect()) == wh.fact_orders.count()
+        final = _plan(view).split("Initial Plan")[0]
+        assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        spark.conf.unset(session.HASHED_PARTITION_CONF)
+        spark.conf.unset(session.FIRST_PARTITIONS_CONF)
+
+
 def test_employee_numbers_pass_no_name_folding(spark, data_dir):
     raw = RawTables(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(staging.consolidate_orders(raw.db_orders, staging.stage_orders(raw.wb_orders)))
